@@ -10,8 +10,10 @@ under the shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from papergraph.operators import cleaning, concepts, entities
+from papergraph.operators import cleaning, concepts, entities, network
+from papergraph.operators import graph as graph_ops
 from papergraph.operators.text import abstract_tokens, noun_tokens
 from papergraph.plans import graph_build
 from papergraph.runtime import work_path
@@ -164,3 +166,135 @@ def build_graph_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(
         sorted(counts.items()), "table_name string, row_count bigint"
     )
+
+
+# Graph views, checks and lookups --------------------------------------------
+
+
+def graph_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All nodes as one vertex table keyed by (label, id)."""
+    return graph_ops.vertices(_graph(spark, tables_dir))
+
+
+def graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All edge rows as one directed edge table."""
+    return graph_ops.edges(_graph(spark, tables_dir))
+
+
+def validate_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bulk-import checks of the seven tables, flagged per row (the run is not failed)."""
+    report = graph_ops.check_integrity(_graph(spark, tables_dir), fail=False)
+    return report.select("table_name", "rule", "violations")
+
+
+def _lookup(spark: SparkSession, tables_dir: str):
+    return _graph(spark, tables_dir), TableFolder(spark, tables_dir).lookup_requests()
+
+
+def papers_in_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph_ops.papers_in_category(*_lookup(spark, tables_dir))
+
+
+def authors_of_paper(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph_ops.authors_of_paper(*_lookup(spark, tables_dir))
+
+
+def other_papers_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph_ops.other_papers_by_author(*_lookup(spark, tables_dir))
+
+
+def papers_of_author(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph_ops.papers_of_author(*_lookup(spark, tables_dir))
+
+
+def related_papers_by_subcategory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph_ops.related_papers(*_lookup(spark, tables_dir), level="subcategory")
+
+
+def related_papers_by_field(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph_ops.related_papers(*_lookup(spark, tables_dir), level="field")
+
+
+def isolated_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph_ops.isolated_papers(_graph(spark, tables_dir))
+
+
+def vertex_degree_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph_ops.degree_summary(_graph(spark, tables_dir))
+
+
+# PageRank and coauthorship -------------------------------------------------------
+
+
+def _paper_graph(graph: graph_build.GraphTables):
+    papers = graph.papers.select(F.lit("").alias(network.GROUP), F.col("id").alias("paper"))
+    edges = network.paper_graph_edges(graph.wrote, graph.has_concept).withColumn(
+        network.GROUP, F.lit("")
+    )
+    return papers, edges
+
+
+def paper_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of every paper over the paper-author-concept graph, 20 rounds."""
+    papers, edges = _paper_graph(_graph(spark, tables_dir))
+    ranks = network.bipartite_pagerank(papers, edges)
+    return ranks.select(F.col("paper").alias("paper_id"), "score")
+
+
+def paper_pagerank_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of every paper at the rule's fixed point."""
+    papers, edges = _paper_graph(_graph(spark, tables_dir))
+    ranks = network.bipartite_pagerank_converged(papers, edges)
+    return ranks.select(F.col("paper").alias("paper_id"), "score")
+
+
+def subject_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested category, PageRank of its papers over the category's own subgraph."""
+    graph, requests = _lookup(spark, tables_dir)
+    subjects = (
+        graph_ops.seeds(requests, "category")
+        .select(F.col("value").alias("category"))
+        .distinct()
+    )
+    members = (
+        graph.contains.select(F.col("category").alias(network.GROUP), F.col("id").alias("paper"))
+        .join(subjects.withColumnRenamed("category", network.GROUP), on=network.GROUP)
+        .distinct()
+    )
+    edges = members.join(
+        network.paper_graph_edges(graph.wrote, graph.has_concept), on="paper"
+    ).select(network.GROUP, "paper", "other")
+    ranks = network.bipartite_pagerank(members, edges)
+    return ranks.select(
+        F.col(network.GROUP).alias("category"), F.col("paper").alias("paper_id"), "score"
+    )
+
+
+def _authorship(graph: graph_build.GraphTables) -> DataFrame:
+    return graph.wrote.select("author_id", "paper_id").distinct()
+
+
+def coauthor_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every coauthor pair with the number of papers they share."""
+    return network.coauthor_pairs(_authorship(_graph(spark, tables_dir)))
+
+
+def author_collaboration_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of the coauthorship graph."""
+    graph = _graph(spark, tables_dir)
+    return network.connected_components(_authorship(graph), graph.authors)
+
+
+def collaboration_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coauthorship distance of every reachable author from the author 'tamsin orveld'."""
+    graph = _graph(spark, tables_dir)
+    source = graph.authors.where(F.col("full_name_normalised") == "tamsin orveld")
+    return network.hop_distances(_authorship(graph), source.select("author_id"))
+
+
+def author_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of authors over the unweighted coauthorship graph, 20 rounds."""
+    graph = _graph(spark, tables_dir)
+    links = network.undirected(network.coauthor_pairs(_authorship(graph)))
+    ranks = network.pagerank(graph.authors.select(F.col("author_id").alias("id")), links)
+    return ranks.select(F.col("id").alias("author_id"), "score")
