@@ -142,3 +142,113 @@ def has_concept(paper_concepts: DataFrame) -> DataFrame:
     return paper_concepts.select(
         "paper_id", md5_id(F.col("concept")).alias("concept_id"), "tfidf_score"
     )
+
+
+def _reference_ctes() -> str:
+    from papergraph.operators.concepts import CONCEPT_MINING_CTE
+
+    return CONCEPT_MINING_CTE + r""",
+entries AS (
+    SELECT paper_id, position, entry, entry[1] AS family, entry[2] AS given,
+           CASE WHEN coalesce(len(entry), 0) < 2 THEN 'short'
+                WHEN entry[1] IS NULL OR entry[2] IS NULL THEN 'null_part'
+                WHEN entry[1] = '' OR entry[2] = '' THEN 'empty_part'
+                WHEN NOT regexp_matches(entry[1], '[a-zA-Z]')
+                  OR NOT regexp_matches(entry[2], '[a-zA-Z]') THEN 'no_letter'
+           END AS reason
+    FROM (SELECT id AS paper_id,
+                 unnest(authors_parsed_cleaned) AS entry,
+                 CAST(generate_subscripts(authors_parsed_cleaned, 1) AS INTEGER) AS position
+          FROM cleaned)
+),
+pairs AS (
+    SELECT paper_id, family, given, name AS full_name_normalised, md5(name) AS author_id
+    FROM (SELECT *, lower(trim(regexp_replace(
+                     given || ' ' || family,
+                     '^[^A-Z\n\r\x{85}\x{2028}\x{2029}]*([A-Z])', '\1'))) AS name
+          FROM entries WHERE reason IS NULL)
+),
+authors AS (SELECT DISTINCT author_id, full_name_normalised FROM pairs),
+wrote AS (SELECT full_name_normalised, paper_id, author_id FROM pairs),
+authorship AS (SELECT DISTINCT author_id, paper_id FROM pairs),
+cmap AS (
+    SELECT category, field, subcategory
+    FROM (SELECT *, row_number() OVER (PARTITION BY category
+                                       ORDER BY field ASC NULLS LAST,
+                                                subcategory ASC NULLS LAST) AS r
+          FROM category_map WHERE category IS NOT NULL)
+    WHERE r = 1
+),
+cpairs AS (SELECT id, unnest(categories) AS category FROM cleaned),
+contains AS (
+    SELECT id, category, md5(category) AS category_id
+    FROM cpairs WHERE category IN (SELECT category FROM cmap)
+),
+categories AS (
+    SELECT category, md5(category) AS category_id, field, subcategory
+    FROM cmap WHERE category IN (SELECT category FROM cpairs)
+),
+labels AS (
+    SELECT DISTINCT c.id AS paper_id, c.category, m.field, m.subcategory
+    FROM contains c JOIN cmap m USING (category)
+),
+concepts AS (SELECT DISTINCT concept, md5(concept) AS concept_id FROM paper_concepts),
+has_concept AS (SELECT paper_id, md5(concept) AS concept_id, tfidf_score FROM paper_concepts),
+papers AS (SELECT id, abstract, title, pub_year FROM cleaned)"""
+
+
+# Reference SQL (DuckDB dialect) for the normalised tables, their exports and
+# the reports built on them, over views paper_records and category_map.
+GRAPH_TABLES_CTE = _reference_ctes()
+
+_SCRUB = "regexp_replace({}, '[\\r\\n]+', ' ', 'g')"
+
+REJECTED_AUTHOR_ENTRIES_SQL = f"""
+WITH {GRAPH_TABLES_CTE}
+SELECT paper_id, position, family, given, reason FROM entries WHERE reason IS NOT NULL
+"""
+EXPORT_PAPER_NODES_SQL = f"""
+WITH {GRAPH_TABLES_CTE}
+SELECT id, {_SCRUB.format('abstract')} AS abstract, {_SCRUB.format('title')} AS title,
+       pub_year, 'Paper' AS label
+FROM papers
+"""
+EXPORT_AUTHOR_NODES_SQL = f"""
+WITH {GRAPH_TABLES_CTE}
+SELECT author_id, {_SCRUB.format('full_name_normalised')} AS full_name_normalised,
+       'Author' AS label
+FROM authors
+"""
+EXPORT_CATEGORY_NODES_SQL = f"""
+WITH {GRAPH_TABLES_CTE}
+SELECT category_id, field, subcategory, {_SCRUB.format('category')} AS category,
+       'Category' AS label
+FROM categories
+"""
+EXPORT_CONCEPT_NODES_SQL = f"""
+WITH {GRAPH_TABLES_CTE}
+SELECT concept_id, {_SCRUB.format('concept')} AS concept, 'Concept' AS label FROM concepts
+"""
+EXPORT_WROTE_EDGES_SQL = f"""
+WITH {GRAPH_TABLES_CTE}
+SELECT author_id AS start_id, paper_id AS end_id, 'WROTE' AS type FROM wrote
+"""
+EXPORT_CONTAINS_EDGES_SQL = f"""
+WITH {GRAPH_TABLES_CTE}
+SELECT category_id AS start_id, id AS end_id, 'CONTAINS' AS type FROM contains
+"""
+EXPORT_HAS_CONCEPT_EDGES_SQL = f"""
+WITH {GRAPH_TABLES_CTE}
+SELECT paper_id AS start_id, concept_id AS end_id, tfidf_score, 'HAS_CONCEPT' AS type
+FROM has_concept
+"""
+BUILD_GRAPH_EXPORTS_SQL = f"""
+WITH {GRAPH_TABLES_CTE}
+SELECT 'authors' AS table_name, count(*) AS row_count FROM authors
+UNION ALL SELECT 'categories', count(*) FROM categories
+UNION ALL SELECT 'concepts', count(*) FROM concepts
+UNION ALL SELECT 'contains', count(*) FROM contains
+UNION ALL SELECT 'has_concept', count(*) FROM has_concept
+UNION ALL SELECT 'papers', count(*) FROM papers
+UNION ALL SELECT 'wrote', count(*) FROM wrote
+"""

@@ -304,3 +304,146 @@ def degree_summary(graph) -> DataFrame:
         .groupBy("label", "type", "degree")
         .agg(F.count(F.lit(1)).alias("vertices"))
     )
+
+
+def _graph_cte() -> str:
+    from papergraph.operators.entities import GRAPH_TABLES_CTE
+
+    return GRAPH_TABLES_CTE
+
+
+# Reference SQL (DuckDB dialect) for the graph views and lookups, over views
+# paper_records, category_map and lookup_requests.
+GRAPH_VERTICES_SQL = f"""
+WITH {_graph_cte()}
+SELECT 'Paper' AS label, id, title AS name FROM papers
+UNION ALL SELECT 'Author', author_id, full_name_normalised FROM authors
+UNION ALL SELECT 'Category', category_id, category FROM categories
+UNION ALL SELECT 'Concept', concept_id, concept FROM concepts
+"""
+GRAPH_EDGES_SQL = f"""
+WITH {_graph_cte()}
+SELECT 'Author' AS src_label, author_id AS src, 'Paper' AS dst_label, paper_id AS dst,
+       'WROTE' AS type, CAST(NULL AS DOUBLE) AS tfidf_score FROM wrote
+UNION ALL SELECT 'Category', category_id, 'Paper', id, 'CONTAINS', NULL FROM contains
+UNION ALL SELECT 'Paper', paper_id, 'Concept', concept_id, 'HAS_CONCEPT', tfidf_score
+FROM has_concept
+"""
+VALIDATE_GRAPH_SQL = f"""
+WITH {_graph_cte()},
+node_ids AS (
+    SELECT 'papers' AS table_name, id FROM papers
+    UNION ALL SELECT 'authors', author_id FROM authors
+    UNION ALL SELECT 'categories', category_id FROM categories
+    UNION ALL SELECT 'concepts', concept_id FROM concepts
+),
+node_rules AS (
+    SELECT table_name, 'null_id' AS rule, count(*) FILTER (WHERE id IS NULL) AS violations
+    FROM node_ids GROUP BY table_name
+    UNION ALL
+    SELECT table_name, 'duplicate_id', count(id) - count(DISTINCT id)
+    FROM node_ids GROUP BY table_name
+),
+edge_ends AS (
+    SELECT 'wrote' AS table_name, author_id AS s, paper_id AS e,
+           author_id IN (SELECT author_id FROM authors) AS s_ok,
+           paper_id IN (SELECT id FROM papers) AS e_ok
+    FROM wrote
+    UNION ALL
+    SELECT 'contains', category_id, id, category_id IN (SELECT category_id FROM categories),
+           id IN (SELECT id FROM papers)
+    FROM contains
+    UNION ALL
+    SELECT 'has_concept', paper_id, concept_id, paper_id IN (SELECT id FROM papers),
+           concept_id IN (SELECT concept_id FROM concepts)
+    FROM has_concept
+)
+SELECT * FROM node_rules
+UNION ALL
+SELECT table_name, 'missing_start', count(*) FILTER (WHERE NOT coalesce(s_ok, false))
+FROM edge_ends GROUP BY table_name
+UNION ALL
+SELECT table_name, 'missing_end', count(*) FILTER (WHERE NOT coalesce(e_ok, false))
+FROM edge_ends GROUP BY table_name
+"""
+PAPERS_IN_CATEGORY_SQL = f"""
+WITH {_graph_cte()}
+SELECT DISTINCT r.request_id, r.value AS category, c.id AS paper_id, p.title, p.pub_year
+FROM lookup_requests r
+JOIN contains c ON c.category = r.value
+JOIN papers p ON p.id = c.id
+WHERE r.kind = 'category'
+"""
+AUTHORS_OF_PAPER_SQL = f"""
+WITH {_graph_cte()}
+SELECT DISTINCT r.request_id, r.value AS paper_id, w.author_id, w.full_name_normalised
+FROM lookup_requests r JOIN wrote w ON w.paper_id = r.value
+WHERE r.kind = 'paper'
+"""
+OTHER_PAPERS_BY_AUTHOR_SQL = f"""
+WITH {_graph_cte()}
+SELECT DISTINCT r.request_id, r.value AS paper_id, w.author_id, o.paper_id AS other_paper_id
+FROM lookup_requests r
+JOIN wrote w ON w.paper_id = r.value
+JOIN wrote o ON o.author_id = w.author_id AND o.paper_id <> r.value
+WHERE r.kind = 'paper'
+"""
+PAPERS_OF_AUTHOR_SQL = f"""
+WITH {_graph_cte()}
+SELECT DISTINCT r.request_id, a.author_id, w.paper_id, p.pub_year
+FROM lookup_requests r
+JOIN authors a ON a.full_name_normalised = r.value
+JOIN wrote w ON w.author_id = a.author_id
+JOIN papers p ON p.id = w.paper_id
+WHERE r.kind = 'author'
+"""
+RELATED_PAPERS_BY_SUBCATEGORY_SQL = f"""
+WITH {_graph_cte()}
+SELECT DISTINCT r.request_id, r.value AS paper_id, o.paper_id AS other_paper_id
+FROM lookup_requests r
+JOIN labels s ON s.paper_id = r.value
+JOIN labels o ON o.field = s.field AND o.subcategory = s.subcategory
+WHERE r.kind = 'paper' AND o.paper_id <> r.value
+"""
+RELATED_PAPERS_BY_FIELD_SQL = f"""
+WITH {_graph_cte()}
+SELECT DISTINCT r.request_id, r.value AS paper_id, o.paper_id AS other_paper_id
+FROM lookup_requests r
+JOIN labels s ON s.paper_id = r.value
+JOIN labels o ON o.field = s.field
+WHERE r.kind = 'paper' AND o.paper_id <> r.value
+"""
+ISOLATED_PAPERS_SQL = f"""
+WITH {_graph_cte()}
+SELECT id AS paper_id, title, pub_year FROM papers
+WHERE id NOT IN (SELECT paper_id FROM wrote)
+  AND id NOT IN (SELECT id FROM contains)
+  AND id NOT IN (SELECT paper_id FROM has_concept)
+"""
+VERTEX_DEGREE_SUMMARY_SQL = f"""
+WITH {_graph_cte()},
+nodes AS (
+    SELECT 'Paper' AS label, id FROM papers
+    UNION ALL SELECT 'Author', author_id FROM authors
+    UNION ALL SELECT 'Category', category_id FROM categories
+    UNION ALL SELECT 'Concept', concept_id FROM concepts
+),
+label_types(label, type) AS (
+    VALUES ('Author', 'WROTE'), ('Paper', 'WROTE'), ('Category', 'CONTAINS'),
+           ('Paper', 'CONTAINS'), ('Paper', 'HAS_CONCEPT'), ('Concept', 'HAS_CONCEPT')
+),
+ends AS (
+    SELECT 'Author' AS label, author_id AS id, 'WROTE' AS type FROM wrote
+    UNION ALL SELECT 'Paper', paper_id, 'WROTE' FROM wrote
+    UNION ALL SELECT 'Category', category_id, 'CONTAINS' FROM contains
+    UNION ALL SELECT 'Paper', id, 'CONTAINS' FROM contains
+    UNION ALL SELECT 'Paper', paper_id, 'HAS_CONCEPT' FROM has_concept
+    UNION ALL SELECT 'Concept', concept_id, 'HAS_CONCEPT' FROM has_concept
+),
+degrees AS (SELECT label, id, type, count(*) AS degree FROM ends GROUP BY ALL)
+SELECT n.label, lt.type, coalesce(d.degree, 0) AS degree, count(*) AS vertices
+FROM nodes n
+JOIN label_types lt USING (label)
+LEFT JOIN degrees d ON d.label = n.label AND d.id = n.id AND d.type = lt.type
+GROUP BY ALL
+"""

@@ -269,3 +269,55 @@ def hop_distances(authorship: DataFrame, sources: DataFrame) -> DataFrame:
             break
         visited = cut_lineage(visited.unionByName(frontier))
     return visited
+
+
+def _graph_cte() -> str:
+    from papergraph.operators.entities import GRAPH_TABLES_CTE
+
+    return GRAPH_TABLES_CTE
+
+
+def _unrolled_pagerank_sql(rounds: int, damping: float) -> str:
+    """Synchronous rounds over ``links(src, dst)`` and ``deg(v, d)``, one CTE per round."""
+    steps = ["rank0 AS (SELECT v, 1.0::DOUBLE AS r FROM deg)"]
+    for k in range(1, rounds + 1):
+        steps.append(
+            f"rank{k} AS (SELECT l.dst AS v, {1 - damping} + {damping} * sum(p.r / dg.d) AS r "
+            f"FROM links l JOIN rank{k - 1} p ON p.v = l.src JOIN deg dg ON dg.v = l.src "
+            f"GROUP BY l.dst)"
+        )
+    return ",\n".join(steps)
+
+
+# Reference SQL (DuckDB dialect) for the coauthorship and PageRank jobs, over
+# views paper_records, category_map and lookup_requests.
+COAUTHOR_PAIRS_SQL = f"""
+WITH {_graph_cte()}
+SELECT a.author_id AS author_a, b.author_id AS author_b, count(*) AS papers
+FROM authorship a JOIN authorship b ON a.paper_id = b.paper_id AND a.author_id < b.author_id
+GROUP BY ALL
+"""
+PAPER_PAGERANK_SQL = f"""
+WITH {_graph_cte()},
+links0 AS (
+    SELECT DISTINCT paper_id AS p, 'Author:' || author_id AS o FROM wrote
+    UNION SELECT DISTINCT paper_id, 'Concept:' || concept_id FROM has_concept
+),
+links AS (SELECT p AS src, o AS dst FROM links0 UNION ALL SELECT o, p FROM links0),
+deg AS (SELECT src AS v, count(*) AS d FROM links GROUP BY src),
+{_unrolled_pagerank_sql(ROUNDS, DAMPING)}
+SELECT p.id AS paper_id, coalesce(r.r, {1 - DAMPING}) AS score
+FROM papers p LEFT JOIN rank{ROUNDS} r ON r.v = p.id
+"""
+AUTHOR_PAGERANK_SQL = f"""
+WITH {_graph_cte()},
+coauthors AS (
+    SELECT DISTINCT a.author_id AS x, b.author_id AS y
+    FROM authorship a JOIN authorship b ON a.paper_id = b.paper_id AND a.author_id < b.author_id
+),
+links AS (SELECT x AS src, y AS dst FROM coauthors UNION ALL SELECT y, x FROM coauthors),
+deg AS (SELECT src AS v, count(*) AS d FROM links GROUP BY src),
+{_unrolled_pagerank_sql(ROUNDS, DAMPING)}
+SELECT a.author_id, coalesce(r.r, {1 - DAMPING}) AS score
+FROM authors a LEFT JOIN rank{ROUNDS} r ON r.v = a.author_id
+"""
