@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papergraph.operators import cleaning, concepts, entities, network
+from papergraph.operators import analytics, cleaning, concepts, entities, network
 from papergraph.operators import graph as graph_ops
 from papergraph.operators.text import abstract_tokens, noun_tokens
 from papergraph.plans import graph_build
@@ -298,3 +298,81 @@ def author_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     links = network.undirected(network.coauthor_pairs(_authorship(graph)))
     ranks = network.pagerank(graph.authors.select(F.col("author_id").alias("id")), links)
     return ranks.select(F.col("id").alias("author_id"), "score")
+
+
+# Reports ---------------------------------------------------------------------------
+
+
+def concept_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.concept_cooccurrence(_graph(spark, tables_dir).paper_concepts)
+
+
+def concept_trends_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cleaned = _cleaned(spark, tables_dir)
+    return analytics.concept_trends_by_year(graph_build.paper_concepts(cleaned), cleaned)
+
+
+def emerging_concepts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cleaned = _cleaned(spark, tables_dir)
+    return analytics.emerging_concepts(graph_build.paper_concepts(cleaned), cleaned)
+
+
+def category_top_concepts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    graph = _graph(spark, tables_dir)
+    return analytics.category_top_concepts(graph.paper_concepts, graph.contains)
+
+
+def author_top_concepts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    graph = _graph(spark, tables_dir)
+    return analytics.author_top_concepts(graph.paper_concepts, _authorship(graph))
+
+
+def paper_similarity_by_concepts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.paper_similarity_by_concepts(_graph(spark, tables_dir).paper_concepts)
+
+
+def category_cross_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.category_cross_listing(_graph(spark, tables_dir).contains)
+
+
+def papers_per_category_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    graph = _graph(spark, tables_dir)
+    return analytics.papers_per_category_year(graph.contains, graph.papers)
+
+
+def field_year_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    graph = _graph(spark, tables_dir)
+    return analytics.field_year_rollup(graph.contains, graph.mapping, graph.papers)
+
+
+def journal_publication_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = TableFolder(spark, tables_dir)
+    return analytics.journal_publication_share(
+        cleaning.clean_records(tables.paper_records()), tables.category_map()
+    )
+
+
+def unmapped_category_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = TableFolder(spark, tables_dir)
+    return analytics.unmapped_category_codes(
+        cleaning.clean_records(tables.paper_records()), tables.category_map()
+    )
+
+
+def category_map_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = TableFolder(spark, tables_dir)
+    return analytics.category_map_quality(
+        tables.category_map(), cleaning.clean_records(tables.paper_records())
+    )
+
+
+def namesake_merge_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.namesake_merge_report(entities.author_pairs(_cleaned(spark, tables_dir)))
+
+
+def author_publication_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    graph = _graph(spark, tables_dir)
+    authorship = _authorship(graph)
+    return analytics.author_publication_summary(
+        graph.authors, authorship, graph.papers, network.coauthor_pairs(authorship)
+    )
