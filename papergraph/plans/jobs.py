@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papergraph.operators import analytics, cleaning, concepts, entities, network
+from papergraph.operators import changes as change_ops
 from papergraph.operators import graph as graph_ops
 from papergraph.operators.text import abstract_tokens, noun_tokens
 from papergraph.plans import graph_build
-from papergraph.runtime import work_path
+from papergraph.runtime import cut_lineage, fresh_work_path, work_path
 from papergraph.sinks import csv_export
+from papergraph.streaming import changefeed
 from papergraph.sources import TableFolder, read_staged_records
 
 
@@ -376,3 +378,64 @@ def author_publication_summary(spark: SparkSession, tables_dir: str) -> DataFram
     return analytics.author_publication_summary(
         graph.authors, authorship, graph.papers, network.coauthor_pairs(authorship)
     )
+
+
+# Change feed -----------------------------------------------------------------------
+
+
+def late_change_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes that arrived more than two days late, also written to a side table."""
+    return change_ops.quarantine_late_changes(
+        TableFolder(spark, tables_dir).record_changes(),
+        side_path=work_path(spark, "quarantine", "late_changes"),
+    )
+
+
+def _merged_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = TableFolder(spark, tables_dir)
+    merged = change_ops.merge_changes(
+        cleaning.clean_records(tables.paper_records()), tables.record_changes()
+    )
+    return cut_lineage(merged)
+
+
+def merge_record_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upserts the change feed into the cleaned paper table and stores the result."""
+    path = work_path(spark, "tables", "papers")
+    _merged_papers(spark, tables_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def incremental_graph_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-exports the seven graph tables from the merged paper table."""
+    tables = TableFolder(spark, tables_dir)
+    graph = graph_build.materialized_graph(
+        _merged_papers(spark, tables_dir), tables.category_map()
+    )
+    counts = graph_build.export_graph(graph, work_path(spark, "exports", "merged_graph"))
+    return spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint")
+
+
+def stream_record_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the change feed into a stored paper table; returns the final table."""
+    tables = TableFolder(spark, tables_dir)
+    run = fresh_work_path(spark, "streams", "record_upserts")
+    return changefeed.run_record_upserts(
+        spark,
+        tables.path("record_changes"),
+        cleaning.clean_records(tables.paper_records()),
+        table_root=f"{run}/table",
+        checkpoint_path=f"{run}/checkpoint",
+    )
+
+
+def stream_category_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily on-time change counts per category code from the change stream."""
+    run = fresh_work_path(spark, "streams", "category_daily_counts")
+    return changefeed.run_category_daily_counts(
+        spark,
+        TableFolder(spark, tables_dir).path("record_changes"),
+        counts_root=f"{run}/counts",
+        quarantine_path=f"{run}/late_changes",
+        checkpoint_root=f"{run}/checkpoints",
+    )
