@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papergraph.operators import analytics, cleaning, concepts, entities, network
+from papergraph.operators import analytics, cleaning, concepts, embeddings, entities, network
 from papergraph.operators import changes as change_ops
 from papergraph.operators import graph as graph_ops
 from papergraph.operators.text import abstract_tokens, noun_tokens
@@ -439,3 +439,41 @@ def stream_category_daily_counts(spark: SparkSession, tables_dir: str) -> DataFr
         quarantine_path=f"{run}/late_changes",
         checkpoint_root=f"{run}/checkpoints",
     )
+
+
+# Embeddings --------------------------------------------------------------------------
+
+
+def papers_with_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = TableFolder(spark, tables_dir)
+    return embeddings.papers_with_embeddings(
+        cleaning.clean_records(tables.paper_records()), tables.paper_vectors()
+    )
+
+
+def embedding_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flags malformed, orphaned and repeated vectors; writes them to a side table."""
+    tables = TableFolder(spark, tables_dir)
+    issues = embeddings.embedding_issues(
+        tables.paper_vectors(), cleaning.clean_records(tables.paper_records())
+    )
+    path = work_path(spark, "quarantine", "embedding_issues")
+    issues.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = TableFolder(spark, tables_dir)
+    return embeddings.usable_vectors(
+        tables.paper_vectors(), cleaning.clean_records(tables.paper_records())
+    )
+
+
+def embedding_nearest_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact five nearest papers by embedding cosine."""
+    return embeddings.nearest_neighbours(_units(spark, tables_dir))
+
+
+def approximate_embedding_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About five nearest papers by embedding cosine, via hyperplane hashing."""
+    return embeddings.approximate_neighbours(_units(spark, tables_dir))
