@@ -12,7 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papergraph.operators import analytics, cleaning, concepts, embeddings, entities, network
+from papergraph.operators import (
+    analytics,
+    approximate,
+    cleaning,
+    concepts,
+    embeddings,
+    entities,
+    learning,
+    network,
+    similarity,
+)
 from papergraph.operators import changes as change_ops
 from papergraph.operators import graph as graph_ops
 from papergraph.operators.text import abstract_tokens, noun_tokens
@@ -477,3 +487,49 @@ def embedding_nearest_neighbors(spark: SparkSession, tables_dir: str) -> DataFra
 def approximate_embedding_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About five nearest papers by embedding cosine, via hyperplane hashing."""
     return embeddings.approximate_neighbours(_units(spark, tables_dir))
+
+
+# Learning ----------------------------------------------------------------------------
+
+
+def field_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trains a field classifier on title and abstract and labels held-out papers."""
+    tables = TableFolder(spark, tables_dir)
+    run = learning.train_field_classifier(
+        cleaning.clean_records(tables.paper_records()),
+        tables.category_map(),
+        work_path(spark, "models", "field_classifier"),
+    )
+    return run.predictions
+
+
+def embedding_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """K-means clusters of abstract embeddings, as many as there are fields."""
+    tables = TableFolder(spark, tables_dir)
+    k = learning.field_count(tables.category_map())
+    return learning.topic_clusters(_units(spark, tables_dir), k)
+
+
+# Approximate statistics --------------------------------------------------------------
+
+
+def approx_distinct_authors_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    graph = _graph(spark, tables_dir)
+    return approximate.distinct_authors_per_category(graph.contains, _authorship(graph))
+
+
+def approx_abstract_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = TableFolder(spark, tables_dir)
+    cleaned = cleaning.clean_records(tables.paper_records())
+    mapping = entities.broadcast_category_map(tables.category_map())
+    contains = entities.contains(entities.category_pairs(cleaned), mapping)
+    return approximate.length_quantiles_per_field(contains, mapping, abstract_tokens(cleaned))
+
+
+def approx_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.heavy_terms(concepts.term_counts(abstract_tokens(_cleaned(spark, tables_dir))))
+
+
+def near_duplicate_abstracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of papers whose abstracts are nearly the same, by MinHash banding."""
+    return similarity.near_duplicates(abstract_tokens(_cleaned(spark, tables_dir)))
