@@ -128,7 +128,10 @@ def mine_concepts(
 
     ``papers`` is the table whose row count is N (every cleaned paper).
     """
-    counts = term_counts(tokens, tokens_col)
+    # Both the vocabulary and the scores read the term counts. Routing them
+    # through one exchange (partitioned by paper, as the ranking needs anyway)
+    # lets Spark reuse its output instead of tokenising every abstract twice.
+    counts = term_counts(tokens, tokens_col).repartition("paper_id")
     vocab = vocabulary(counts, paper_count(papers), vocab_size)
     scores = term_scores(counts, vocab)
     return ConceptMining(counts, vocab, scores, top_concepts(scores, top_n))

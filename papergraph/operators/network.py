@@ -202,38 +202,58 @@ def undirected(pairs: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(authorship: DataFrame, authors: DataFrame) -> DataFrame:
-    """``(author_id, component_id, component_size)`` of the coauthorship graph.
-
-    Labels propagate over the author-paper graph instead of the coauthor pairs,
-    so a large collaboration costs its author count, not its square: a paper
-    takes the least label of its authors, an author the least label of its
-    papers. Starting from each author's own id, the labels settle on the least
-    author id of each component. Stops when a round changes no label.
+def min_label_components(links: DataFrame) -> DataFrame:
+    """``(member, component)`` of a bipartite member-connector graph.
+
+    ``links`` is ``(member, via)``: members are connected when they share a
+    connector. Labels propagate over the bipartite graph itself, so a
+    connector shared by many members costs its member count, not its square:
+    a connector takes the least label of its members, a member the least label
+    of its connectors. Starting from each member's own value, labels settle on
+    the least member of each component; iteration stops when a round changes
+    no label. Members without connectors are not returned.
     """
-    links = cut_lineage(authorship.select("author_id", "paper_id").distinct())
-    labels = cut_lineage(authors.select("author_id", F.col("author_id").alias("label")))
+    links = cut_lineage(links.select("member", "via").distinct())
+    labels = cut_lineage(links.select("member").distinct().withColumn("label", F.col("member")))
     while True:
-        paper_labels = links.join(labels, on="author_id").groupBy("paper_id").agg(
-            F.min("label").alias("plabel")
+        via_labels = links.join(labels, on="member").groupBy("via").agg(
+            F.min("label").alias("vlabel")
         )
-        proposed = links.join(paper_labels, on="paper_id").groupBy("author_id").agg(
-            F.min("plabel").alias("proposed")
+        proposed = links.join(via_labels, on="via").groupBy("member").agg(
+            F.min("vlabel").alias("proposed")
         )
         updated = cut_lineage(
-            labels.join(proposed, on="author_id", how="left").select(
-                "author_id",
+            labels.join(proposed, on="member", how="left").select(
+                "member",
                 F.least(F.col("label"), F.coalesce("proposed", F.col("label"))).alias("label"),
                 (F.col("proposed") < F.col("label")).alias("changed"),
             )
         )
         changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.select("author_id", "label")
+        labels = updated.select("member", "label")
         if not changed:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, on="label").select(
-        "author_id", F.col("label").alias("component_id"), "component_size"
+    return labels.select("member", F.col("label").alias("component"))
+
+
+def connected_components(authorship: DataFrame, authors: DataFrame) -> DataFrame:
+    """``(author_id, component_id, component_size)`` of the coauthorship graph.
+
+    Components are found on the author-paper graph (see
+    :func:`min_label_components`), so a large collaboration never expands into
+    its coauthor pairs. ``component_id`` is the least author id of the
+    component; every author in ``authors`` gets a row.
+    """
+    links = authorship.select(F.col("author_id").alias("member"), F.col("paper_id").alias("via"))
+    found = min_label_components(links)
+    labels = authors.select(F.col("author_id").alias("member")).join(found, on="member", how="left")
+    labels = labels.select(
+        F.col("member").alias("author_id"),
+        F.coalesce("component", F.col("member")).alias("component_id"),
+    )
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, on="component_id").select(
+        "author_id", "component_id", "component_size"
     )
 
 

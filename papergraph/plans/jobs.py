@@ -16,11 +16,13 @@ from papergraph.operators import (
     analytics,
     approximate,
     cleaning,
+    communities,
     concepts,
     embeddings,
     entities,
     learning,
     network,
+    refresh,
     similarity,
 )
 from papergraph.operators import changes as change_ops
@@ -37,11 +39,14 @@ def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_records(TableFolder(spark, tables_dir).paper_records())
 
 
-def _graph(spark: SparkSession, tables_dir: str) -> graph_build.GraphTables:
+def _graph(
+    spark: SparkSession, tables_dir: str, materialize: bool = False
+) -> graph_build.GraphTables:
+    """The graph tables; ``materialize`` checkpoints cleaned papers and concepts first,
+    for jobs that read several tables and would otherwise recompute them."""
     tables = TableFolder(spark, tables_dir)
-    return graph_build.build_graph(
-        cleaning.clean_records(tables.paper_records()), tables.category_map()
-    )
+    build = graph_build.materialized_graph if materialize else graph_build.build_graph
+    return build(cleaning.clean_records(tables.paper_records()), tables.category_map())
 
 
 # Cleaning and staging -----------------------------------------------------
@@ -185,17 +190,17 @@ def build_graph_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def graph_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All nodes as one vertex table keyed by (label, id)."""
-    return graph_ops.vertices(_graph(spark, tables_dir))
+    return graph_ops.vertices(_graph(spark, tables_dir, materialize=True))
 
 
 def graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All edge rows as one directed edge table."""
-    return graph_ops.edges(_graph(spark, tables_dir))
+    return graph_ops.edges(_graph(spark, tables_dir, materialize=True))
 
 
 def validate_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bulk-import checks of the seven tables, flagged per row (the run is not failed)."""
-    report = graph_ops.check_integrity(_graph(spark, tables_dir), fail=False)
+    report = graph_ops.check_integrity(_graph(spark, tables_dir, materialize=True), fail=False)
     return report.select("table_name", "rule", "violations")
 
 
@@ -228,11 +233,11 @@ def related_papers_by_field(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def isolated_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph_ops.isolated_papers(_graph(spark, tables_dir))
+    return graph_ops.isolated_papers(_graph(spark, tables_dir, materialize=True))
 
 
 def vertex_degree_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph_ops.degree_summary(_graph(spark, tables_dir))
+    return graph_ops.degree_summary(_graph(spark, tables_dir, materialize=True))
 
 
 # PageRank and coauthorship -------------------------------------------------------
@@ -248,14 +253,14 @@ def _paper_graph(graph: graph_build.GraphTables):
 
 def paper_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of every paper over the paper-author-concept graph, 20 rounds."""
-    papers, edges = _paper_graph(_graph(spark, tables_dir))
+    papers, edges = _paper_graph(_graph(spark, tables_dir, materialize=True))
     ranks = network.bipartite_pagerank(papers, edges)
     return ranks.select(F.col("paper").alias("paper_id"), "score")
 
 
 def paper_pagerank_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of every paper at the rule's fixed point."""
-    papers, edges = _paper_graph(_graph(spark, tables_dir))
+    papers, edges = _paper_graph(_graph(spark, tables_dir, materialize=True))
     ranks = network.bipartite_pagerank_converged(papers, edges)
     return ranks.select(F.col("paper").alias("paper_id"), "score")
 
@@ -533,3 +538,29 @@ def approx_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_abstracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of papers whose abstracts are nearly the same, by MinHash banding."""
     return similarity.near_duplicates(abstract_tokens(_cleaned(spark, tables_dir)))
+
+
+# Communities and incremental refresh ---------------------------------------------------
+
+
+def concept_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communities of the concept co-occurrence graph by weighted label propagation."""
+    mined = cut_lineage(graph_build.paper_concepts(_cleaned(spark, tables_dir)))
+    return communities.concept_communities(analytics.concept_cooccurrence(mined))
+
+
+def author_disambiguation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Splits each author node into identities linked by coauthors and topics."""
+    cleaned = cut_lineage(_cleaned(spark, tables_dir))
+    return communities.split_namesakes(
+        entities.author_pairs(cleaned), cleaned, graph_build.paper_concepts(cleaned)
+    )
+
+
+def incremental_concept_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Concepts after applying the change feed, re-mining only the changed papers."""
+    tables = TableFolder(spark, tables_dir)
+    cleaned = cut_lineage(cleaning.clean_records(tables.paper_records()))
+    state = refresh.initial_state(cleaned)
+    updated = refresh.refresh(state, cleaned, tables.record_changes())
+    return updated.paper_concepts
