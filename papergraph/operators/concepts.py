@@ -141,10 +141,11 @@ def _sql_list(words: list[str]) -> str:
     return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in words) + "]"
 
 
-def _reference_ctes() -> str:
+def _reference_ctes(nouns_only: bool = False) -> str:
     from papergraph.functions.columns import STOP_WORDS
     from papergraph.operators.cleaning import CLEANED_PAPERS_CTE
 
+    source = "nouns" if nouns_only else "tokens"
     return f"""{CLEANED_PAPERS_CTE},
 tokens AS (
     SELECT id AS paper_id,
@@ -153,9 +154,24 @@ tokens AS (
                     []::VARCHAR[]) AS tokens
     FROM cleaned
 ),
+non_nouns AS (
+    SELECT term FROM tag_lexicon GROUP BY term HAVING NOT bool_or(starts_with(tag, 'NN'))
+),
+token_positions AS (
+    SELECT paper_id, unnest(tokens) AS term, generate_subscripts(tokens, 1) AS pos FROM tokens
+),
+nouns AS (
+    SELECT t.paper_id,
+           coalesce(list(k.term ORDER BY k.pos) FILTER (WHERE k.term IS NOT NULL),
+                    []::VARCHAR[]) AS tokens
+    FROM tokens t
+    LEFT JOIN (SELECT * FROM token_positions
+               WHERE term NOT IN (SELECT term FROM non_nouns)) k USING (paper_id)
+    GROUP BY t.paper_id
+),
 counts AS (
     SELECT paper_id, term, count(*) AS tf
-    FROM (SELECT paper_id, unnest(tokens) AS term FROM tokens)
+    FROM (SELECT paper_id, unnest(tokens) AS term FROM {source})
     GROUP BY paper_id, term
 ),
 n_papers AS (SELECT count(*) AS n FROM cleaned),
@@ -193,6 +209,8 @@ ABSTRACT_TOKENS_SQL = f"WITH {CONCEPT_MINING_CTE} SELECT paper_id, tokens FROM t
 CORPUS_VOCABULARY_SQL = f"WITH {CONCEPT_MINING_CTE} SELECT * FROM vocab"
 PAPER_TERM_SCORES_SQL = f"WITH {CONCEPT_MINING_CTE} SELECT * FROM scores"
 MINE_PAPER_CONCEPTS_SQL = f"WITH {CONCEPT_MINING_CTE} SELECT * FROM paper_concepts"
+NOUN_TOKENS_SQL = f"WITH {CONCEPT_MINING_CTE} SELECT paper_id, tokens AS nouns FROM nouns"
+NOUN_CONCEPTS_SQL = f"WITH {_reference_ctes(nouns_only=True)} SELECT * FROM paper_concepts"
 ABOVE_MEAN_CONCEPTS_SQL = f"""
 WITH {CONCEPT_MINING_CTE},
 above AS (
