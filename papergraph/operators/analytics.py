@@ -257,7 +257,7 @@ def category_map_quality(category_map: DataFrame, cleaned: DataFrame) -> DataFra
     )
     used = (
         entities.category_pairs(cleaned)
-        .join(F.broadcast(stats.select("category")), on="category", how="left_semi")
+        .join(stats.select("category"), on="category", how="left_semi")
         .select("category")
         .distinct()
         .withColumn("used", F.lit(True))
