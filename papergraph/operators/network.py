@@ -25,7 +25,7 @@ from papergraph.runtime import cut_lineage
 DAMPING = 0.85
 ROUNDS = 20
 TOLERANCE = 1e-7
-CHECKPOINT_EVERY = 4
+CHECKPOINT_EVERY = 10
 MAX_SWEEPS = 10_000
 
 GROUP = "grp"

@@ -267,7 +267,8 @@ def paper_pagerank_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subject_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per requested category, PageRank of its papers over the category's own subgraph."""
-    graph, requests = _lookup(spark, tables_dir)
+    graph = _graph(spark, tables_dir, materialize=True)
+    requests = TableFolder(spark, tables_dir).lookup_requests()
     subjects = (
         graph_ops.seeds(requests, "category")
         .select(F.col("value").alias("category"))
