@@ -6,7 +6,6 @@ from collections import defaultdict, deque
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from compare import data_dir
 from papergraph.operators import embeddings, learning, similarity
