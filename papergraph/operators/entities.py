@@ -25,7 +25,7 @@ def papers(cleaned: DataFrame) -> DataFrame:
 
 
 def author_entries(cleaned: DataFrame) -> DataFrame:
-    """Every author entry of every cleaned paper with its 1-based position and verdict.
+    """Every author entry of every cleaned paper with its 1-based position and validity.
 
     Columns: ``paper_id, position, family, given, reason`` where ``reason`` is
     null for a valid entry.
