@@ -63,7 +63,9 @@ def _half_step(weights: DataFrame, edges: DataFrame, source: str, target: str, d
         .agg(F.sum("w").alias("s"), F.count(F.lit(1)).alias("deg"))
     )
     rank = F.lit(1.0 - damping) + F.lit(damping) * F.col("s")
-    return spread.select(GROUP, target, rank.alias("rank"), (rank / F.col("deg")).alias("w"))
+    return spread.select(
+        GROUP, target, rank.alias("rank"), (rank / F.col("deg")).alias("w"), "deg"
+    )
 
 
 def _initial_weights(edges: DataFrame, side: str) -> DataFrame:
@@ -117,10 +119,15 @@ def bipartite_pagerank_converged(
 
     Sweeps update the non-paper side from the papers, then the papers from that
     (Gauss-Seidel over the two sides), which reaches the same fixed point as
-    synchronous rounds in half the sweeps. Every ``check_every`` sweeps the
-    largest change of any paper over one sweep is measured; iteration stops
-    once it is at most ``tolerance``.
+    synchronous rounds in half the sweeps. A sweep maps the paper scores
+    ``P`` to ``c + d^2 T P`` with ``T`` column-stochastic, so the slowest error
+    component shrinks by exactly ``rho = d^2`` per sweep. Every
+    ``check_every`` sweeps the largest change of any paper over one sweep is
+    measured; iteration stops once it is at most ``tolerance``, and otherwise
+    that component is removed by extrapolating
+    ``P + rho / (1 - rho) * (P - P_previous)`` before sweeping on.
     """
+    rho = damping * damping
     edges = cut_lineage(edges.repartition(GROUP, "paper"))
     weights = _initial_weights(edges, "paper")
     previous = None
@@ -139,6 +146,12 @@ def bipartite_pagerank_converged(
             )
             if change is None or change <= tolerance:
                 break
+            jump = F.col("rank") + F.lit(rho / (1.0 - rho)) * (F.col("rank") - F.col("prev_rank"))
+            ranks = cut_lineage(
+                ranks.join(previous, on=[GROUP, "paper"]).select(
+                    GROUP, "paper", jump.alias("rank"), (jump / F.col("deg")).alias("w"), "deg"
+                )
+            )
         previous = ranks.select(GROUP, "paper", F.col("rank").alias("prev_rank"))
         weights = ranks.select(GROUP, "paper", "w")
     return _finish(papers, ranks, damping)
