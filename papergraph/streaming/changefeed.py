@@ -270,7 +270,7 @@ WITH changes AS (
       AND change_kind <> 'withdraw'
 ),
 codes AS (
-    SELECT change_id, CAST(changed_at AS DATE) AS day,
+    SELECT change_id, CAST(changed_at AT TIME ZONE 'UTC' AS DATE) AS day,
            unnest(list_distinct(list_filter(string_split(categories, ' '), lambda c: c <> '')))
                AS category
     FROM changes
