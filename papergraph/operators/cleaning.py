@@ -99,19 +99,23 @@ def clean_staged(spark, path: str, min_year: int | None = None) -> DataFrame:
     return clean_dated(staged)
 
 
-def stage_by_year(raw: DataFrame, path: str) -> None:
+def stage_by_year(raw: DataFrame, path: str, files_per_year: int | None = None) -> None:
     """Writes the raw dump, unchanged, as Parquet partitioned by ``pub_year``.
 
     Rows without a year go to the null partition. Repeats and null ids are kept;
     nothing is cleaned here. Earlier output at ``path`` is replaced.
+
+    By default every task writes the years it holds, so no shuffle happens but
+    a large dump yields up to one file per task and year. ``files_per_year``
+    instead shuffles rows by (year, hash of id into that many buckets): each
+    year is spread evenly over that many files, and a year holding most of the
+    rows still splits into equal tasks.
     """
-    (
-        with_pub_year(raw)
-        .select(*schemas.RAW_COLUMNS, "pub_year")
-        .write.mode("overwrite")
-        .partitionBy("pub_year")
-        .parquet(path)
-    )
+    dated = with_pub_year(raw).select(*schemas.RAW_COLUMNS, "pub_year")
+    if files_per_year:
+        bucket = F.pmod(F.xxhash64("id", "title", "update_date"), F.lit(files_per_year))
+        dated = dated.repartition(F.col("pub_year"), bucket)
+    dated.write.mode("overwrite").partitionBy("pub_year").parquet(path)
 
 
 def quarantine_reasons(raw: DataFrame) -> DataFrame:

@@ -66,3 +66,14 @@ def test_staged_year_filter_prunes_partitions(spark, tmp_path):
     assert sorted(r["id"] for r in recent.collect()) == expected
     plan = recent._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(pub_year" in plan
+
+
+def test_staging_with_bounded_files_per_year(spark, tmp_path):
+    tables = TableFolder(spark, data_dir("sf0.001"))
+    path = str(tmp_path / "staged")
+    cleaning.stage_by_year(tables.paper_records(), path, files_per_year=2)
+    for year in os.listdir(path):
+        if year.startswith("pub_year="):
+            files = [f for f in os.listdir(os.path.join(path, year)) if f.endswith(".parquet")]
+            assert 1 <= len(files) <= 2
+    assert spark.read.parquet(path).count() == tables.paper_records().count()
