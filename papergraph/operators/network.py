@@ -26,6 +26,8 @@ DAMPING = 0.85
 ROUNDS = 20
 TOLERANCE = 1e-7
 CHECKPOINT_EVERY = 10
+# Sweeps between convergence checks (each check also extrapolates).
+CHECK_EVERY = 5
 MAX_SWEEPS = 10_000
 
 GROUP = "grp"
@@ -113,7 +115,7 @@ def bipartite_pagerank_converged(
     edges: DataFrame,
     tolerance: float = TOLERANCE,
     damping: float = DAMPING,
-    check_every: int = CHECKPOINT_EVERY,
+    check_every: int = CHECK_EVERY,
 ) -> DataFrame:
     """Paper scores at the fixed point of the PageRank rule, per group.
 
