@@ -9,6 +9,8 @@ under the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,9 @@ from papergraph.streaming import changefeed
 from papergraph.sources import TableFolder, read_staged_records
 
 
+LOG = logging.getLogger(__name__)
+
+
 def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_records(TableFolder(spark, tables_dir).paper_records())
 
@@ -201,6 +206,9 @@ def graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bulk-import checks of the seven tables, flagged per row (the run is not failed)."""
     report = graph_ops.check_integrity(_graph(spark, tables_dir, materialize=True), fail=False)
+    failed = report.where("violations > 0").collect()
+    if failed:
+        LOG.warning("graph fails %d bulk-import checks: %s", len(failed), failed)
     return report.select("table_name", "rule", "violations")
 
 
@@ -506,6 +514,7 @@ def field_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.category_map(),
         work_path(spark, "models", "field_classifier"),
     )
+    LOG.info("field classifier test accuracy %.4f, model at %s", run.accuracy, run.model_path)
     return run.predictions
 
 
