@@ -556,7 +556,9 @@ def near_duplicate_abstracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def concept_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Communities of the concept co-occurrence graph by weighted label propagation."""
     mined = cut_lineage(graph_build.paper_concepts(_cleaned(spark, tables_dir)))
-    return communities.concept_communities(analytics.concept_cooccurrence(mined))
+    return communities.concept_communities(
+        analytics.concept_cooccurrence(mined), all_concepts=mined.select("concept")
+    )
 
 
 def author_disambiguation(spark: SparkSession, tables_dir: str) -> DataFrame:
