@@ -47,7 +47,7 @@ class SortedLists:
         most_unread = query @ ends
         worst = np.where(down, self.values[:, 0], self.values[:, -1]) * query
         sorted_worst = np.concatenate([worst[down], worst[~down]])[:, None]
-        lower, read, i, barred = np.full(n, worst.sum()), 0, 0, bar > -np.inf
+        lower, read, i, barred = np.full(n, float(worst.sum())), 0, 0, bar > -np.inf
         # Read on until no vector that is in none of the lists so far can qualify, and further while
         # unread entries can still raise a score, which leaves fewer scores to resolve.
         while i < len(self.depths) - 1 and most_unread[i] >= min(bar, 0):
