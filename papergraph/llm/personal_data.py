@@ -182,6 +182,12 @@ def redact(text: Column) -> Column:
     return let(personal_data(text), cut)
 
 
+def redact_documents(docs: DataFrame) -> DataFrame:
+    """The documents with redacted texts, and ``n_chars`` to match where there is such a column."""
+    clean = docs.withColumn("text", redact(F.col("text")))
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
