@@ -146,14 +146,14 @@ def cut_ids(unit: str, cuts: int | None, pieces: Pieces) -> list[int]:
 
 
 def _new_words(batches: Iterator[pa.RecordBatch], numbers: dict[str, int]) -> Iterator[pa.RecordBatch]:
-    """Each file's words once, by the file's number; the empty word stands for the file itself."""
+    """Each file's words of more than one character, once, by the file's number."""
     seen: dict[str, set[str]] = {}
     for batch in batches:
         new: dict[str, set[str]] = {}
         for file, text in zip(batch["file"].to_pylist(), batch["text"].to_pylist(), strict=True):
-            new.setdefault(file, {""}).update(units(text))
+            new.setdefault(file, set()).update(units(text))
         for file, found in new.items():
-            fresh = [u for u in found - seen.get(file, set()) if len(u) <= LATTICE_CHARS]
+            fresh = [u for u in found - seen.get(file, set()) if 1 < len(u) <= LATTICE_CHARS]
             seen = {file: seen.get(file, set()) | found}
             if fresh:
                 yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(numbers[file]), len(fresh)), pa.array(fresh)], ["file", "unit"])
@@ -175,9 +175,12 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     numbers = {p.rpartition("/")[2]: i for i, p in enumerate(paths)}
     named = texts.select("text", F.col("_metadata.file_name").alias("file"))
     named.mapInArrow(lambda b: _new_words(b, numbers), "file long, unit string").write.parquet(f"{folder}/words")
-    found = spark.read.parquet(f"{folder}/words")
-    several = found.filter("length(unit) > 1").select("unit").distinct()
-    words = found.join(cut_words(several, pieces), "unit", "left").select("file", "unit", "cuts")
+    found = spark.read.parquet(f"{folder}/words").repartition("unit")
+    # Both uses of the found words need both columns, so that Spark can shuffle them once for both.
+    distinct = found.groupBy("unit").agg(F.min("file").alias("first")).filter("first >= 0").select("unit")
+    cut = found.join(cut_words(distinct, pieces), "unit").select("file", "unit", "cuts")
+    # Words without a row are encoded in place; the empty word makes every file appear.
+    words = cut.union(spark.range(len(paths)).select("id", F.lit(""), F.lit(None).cast("long")))
     id_type = dict(docs.dtypes)["doc_id"]
     shared = spark.sparkContext.broadcast(pieces)
 
