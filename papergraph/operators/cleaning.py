@@ -24,6 +24,11 @@ def with_pub_year(raw: DataFrame) -> DataFrame:
     return raw.withColumn("pub_year", pub_year(F.col("versions")))
 
 
+def cleaned_order() -> list[Column]:
+    """The part of :func:`survivor_order` that tells cleaned records apart."""
+    return survivor_order()[:6]
+
+
 def survivor_order(year_col: str = "pub_year") -> list[Column]:
     """Total order that picks the one record kept for a repeated id.
 
@@ -71,8 +76,16 @@ def ranked_records(dated: DataFrame) -> DataFrame:
 
 def clean_dated(dated: DataFrame) -> DataFrame:
     """One cleaned record per non-null id from raw rows that already carry ``pub_year``."""
+    # Records that tie on these columns clean to the same row, so no other column is read.
+    window = Window.partitionBy("id").orderBy(*cleaned_order())
     return (
-        ranked_records(dated)
+        dated.where(F.col("id").isNotNull())
+        .select(
+            "id", "title", "abstract", "journal_ref", "pub_year",
+            split_codes(F.col("categories")).alias("categories"),
+            first_two_parts(F.col("authors_parsed")).alias("authors_parsed_cleaned"),
+        )
+        .withColumn(SURVIVOR_RANK, F.row_number().over(window))
         .where(F.col(SURVIVOR_RANK) == 1)
         .select(*schemas.CLEANED_COLUMNS)
     )

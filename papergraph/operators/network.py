@@ -156,6 +156,8 @@ def bipartite_pagerank_converged(
             )
         previous = ranks.select(GROUP, "paper", F.col("rank").alias("prev_rank"))
         weights = ranks.select(GROUP, "paper", "w")
+    else:
+        raise RuntimeError(f"PageRank did not converge to {tolerance} in {MAX_SWEEPS} sweeps")
     return _finish(papers, ranks, damping)
 
 

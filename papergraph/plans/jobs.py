@@ -9,6 +9,7 @@ under the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ from papergraph.operators import changes as change_ops
 from papergraph.operators import graph as graph_ops
 from papergraph.operators.text import abstract_tokens, noun_tokens
 from papergraph.plans import graph_build
-from papergraph.runtime import cut_lineage, fresh_work_path, work_path
+from papergraph.runtime import cut_lineage, work_path
 from papergraph.sinks import csv_export
 from papergraph.streaming import changefeed
 from papergraph.sources import TableFolder, read_staged_records
@@ -39,6 +40,15 @@ from papergraph.sources import TableFolder, read_staged_records
 
 LOG = logging.getLogger(__name__)
 
+FILES_PER_YEAR = 4
+
+
+def _output_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """Where a job over these inputs writes: the same folder on every run, another for other inputs."""
+    folder = tables_dir.rstrip("/")
+    name = f"{folder.rpartition('/')[2]}-{hashlib.sha256(folder.encode()).hexdigest()[:10]}"
+    return work_path(spark, name, *parts)
+
 
 def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_records(TableFolder(spark, tables_dir).paper_records())
@@ -64,15 +74,15 @@ def clean_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stage_records_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the raw dump partitioned by year and returns what reading it back gives."""
-    path = work_path(spark, "staged", "paper_records")
-    cleaning.stage_by_year(TableFolder(spark, tables_dir).paper_records(), path)
+    path = _output_path(spark, tables_dir, "staged", "paper_records")
+    cleaning.stage_by_year(TableFolder(spark, tables_dir).paper_records(), path, FILES_PER_YEAR)
     return read_staged_records(spark, path)
 
 
 def clean_staged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stages the dump, then cleans the staged copy using its partition column as the year."""
-    path = work_path(spark, "staged", "paper_records")
-    cleaning.stage_by_year(TableFolder(spark, tables_dir).paper_records(), path)
+    path = _output_path(spark, tables_dir, "staged", "paper_records")
+    cleaning.stage_by_year(TableFolder(spark, tables_dir).paper_records(), path, FILES_PER_YEAR)
     return cleaning.clean_staged(spark, path)
 
 
@@ -80,7 +90,7 @@ def quarantine_rejected_records(spark: SparkSession, tables_dir: str) -> DataFra
     """Raw rows cleaning drops or cannot date; full rows go to a side folder."""
     return cleaning.quarantine_rejected_records(
         TableFolder(spark, tables_dir).paper_records(),
-        side_path=work_path(spark, "quarantine", "rejected_records"),
+        side_path=_output_path(spark, tables_dir, "quarantine", "rejected_records"),
     )
 
 
@@ -184,7 +194,7 @@ def build_graph_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     graph = graph_build.materialized_graph(
         cleaning.clean_records(tables.paper_records()), tables.category_map()
     )
-    counts = graph_build.export_graph(graph, work_path(spark, "exports", "graph"))
+    counts = graph_build.export_graph(graph, _output_path(spark, tables_dir, "exports", "graph"))
     return spark.createDataFrame(
         sorted(counts.items()), "table_name string, row_count bigint"
     )
@@ -411,7 +421,7 @@ def late_change_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes that arrived more than two days late, also written to a side table."""
     return change_ops.quarantine_late_changes(
         TableFolder(spark, tables_dir).record_changes(),
-        side_path=work_path(spark, "quarantine", "late_changes"),
+        side_path=_output_path(spark, tables_dir, "quarantine", "late_changes"),
     )
 
 
@@ -425,25 +435,25 @@ def _merged_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_record_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upserts the change feed into the cleaned paper table and stores the result."""
-    path = work_path(spark, "tables", "papers")
+    path = _output_path(spark, tables_dir, "tables", "papers")
     _merged_papers(spark, tables_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def incremental_graph_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Re-exports the seven graph tables from the merged paper table."""
+    """Replaces the exported graph tables by those of the merged paper table."""
     tables = TableFolder(spark, tables_dir)
     graph = graph_build.materialized_graph(
         _merged_papers(spark, tables_dir), tables.category_map()
     )
-    counts = graph_build.export_graph(graph, work_path(spark, "exports", "merged_graph"))
+    counts = graph_build.export_graph(graph, _output_path(spark, tables_dir, "exports", "graph"))
     return spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint")
 
 
 def stream_record_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the change feed into a stored paper table; returns the final table."""
     tables = TableFolder(spark, tables_dir)
-    run = fresh_work_path(spark, "streams", "record_upserts")
+    run = _output_path(spark, tables_dir, "streams", "record_upserts")
     return changefeed.run_record_upserts(
         spark,
         tables.path("record_changes"),
@@ -455,7 +465,7 @@ def stream_record_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_category_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily on-time change counts per category code from the change stream."""
-    run = fresh_work_path(spark, "streams", "category_daily_counts")
+    run = _output_path(spark, tables_dir, "streams", "category_daily_counts")
     return changefeed.run_category_daily_counts(
         spark,
         TableFolder(spark, tables_dir).path("record_changes"),
@@ -481,7 +491,7 @@ def embedding_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     issues = embeddings.embedding_issues(
         tables.paper_vectors(), cleaning.clean_records(tables.paper_records())
     )
-    path = work_path(spark, "quarantine", "embedding_issues")
+    path = _output_path(spark, tables_dir, "quarantine", "embedding_issues")
     issues.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -512,7 +522,7 @@ def field_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = learning.train_field_classifier(
         cleaning.clean_records(tables.paper_records()),
         tables.category_map(),
-        work_path(spark, "models", "field_classifier"),
+        _output_path(spark, tables_dir, "models", "field_classifier"),
     )
     LOG.info("field classifier test accuracy %.4f, model at %s", run.accuracy, run.model_path)
     return run.predictions

@@ -10,7 +10,7 @@ an older one: redelivered or late changes never overwrite newer state, and the
 result does not depend on arrival order or batch boundaries.
 
 ``run_category_daily_counts`` counts on-time new and replaced records per
-category code and UTC day with an event-time window and a two-day watermark,
+category code and UTC day with an event-time window,
 and routes late changes to a quarantine sink. Both queries keep their progress
 in a checkpoint folder, so a restart resumes after the last committed batch.
 """
@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 from papergraph import schemas
 from papergraph.operators import changes as change_ops
 
-DEDUP_HORIZON = "1 day"
-LATENESS_BOUND = "2 days"
 VERSION = "_version"
 DELETED = "_deleted"
 
@@ -51,13 +49,6 @@ def read_change_stream(
     return reader.parquet(path)
 
 
-def _deduplicated(stream: DataFrame) -> DataFrame:
-    """Drops redelivered change ids; copies arrive next to their original."""
-    return stream.withWatermark("received_at", DEDUP_HORIZON).dropDuplicatesWithinWatermark(
-        ["change_id"]
-    )
-
-
 class Snapshots:
     """A table stored as numbered snapshot folders ``v=<n>`` under one root."""
 
@@ -138,7 +129,9 @@ def run_record_upserts(
 ) -> DataFrame:
     """Streams the change feed into the stored paper table until the feed is drained.
 
-    Returns the current table: one row per live paper, with cleaned columns.
+    Returns the current table: one row per live paper, with cleaned columns. Files may be
+    delivered in any order and at any delay: row versions decide which change wins, and make
+    redelivered ones harmless.
     """
     snapshots = Snapshots(spark, table_root)
     if not snapshots.versions():
@@ -151,7 +144,7 @@ def run_record_upserts(
         snapshots.write(upserted, target)
 
     query = (
-        _deduplicated(read_change_stream(spark, changes_path, max_files_per_trigger))
+        read_change_stream(spark, changes_path, max_files_per_trigger)
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
@@ -170,14 +163,12 @@ def current_table(spark: SparkSession, table_root: str) -> DataFrame:
 
 def daily_category_counts(stream: DataFrame) -> DataFrame:
     """Streaming ``(category, day, changes)`` of on-time new and replaced records."""
-    # The watermark on change time both bounds the window state and dedups
-    # redelivered copies (which carry the same change time as the original).
-    # A change made within two days of its arrival is never behind it, because
-    # changes arrive in order of arrival time.
+    # Whether a change is late depends on its own times alone, so there is no watermark, which
+    # would drop on-time changes of files that are delivered late. State holds the ids of counted
+    # changes and one count per category and day.
     counted = (
-        stream.withWatermark("changed_at", LATENESS_BOUND)
-        .dropDuplicatesWithinWatermark(["change_id"])
-        .where(~change_ops.is_late() & (F.col("change_kind") != "withdraw"))
+        stream.where(~change_ops.is_late() & (F.col("change_kind") != "withdraw"))
+        .dropDuplicates(["change_id"])
         .select(
             "changed_at",
             F.explode(
@@ -238,8 +229,9 @@ def run_category_daily_counts(
         .start()
     )
     late_query = (
-        _deduplicated(read_change_stream(spark, changes_path, max_files_per_trigger))
+        read_change_stream(spark, changes_path, max_files_per_trigger)
         .where(change_ops.is_late())
+        .dropDuplicates(["change_id"])
         .select(
             "change_id",
             "id",

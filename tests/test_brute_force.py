@@ -167,10 +167,11 @@ def test_exact_neighbours_match_numpy(spark):
     assert {(r["paper_id"], r["rank"], r["neighbor_id"]) for r in got} == expected
 
 
-def test_approximate_neighbours_recall(spark, folder):
+@pytest.mark.parametrize("bits", [None, 10])
+def test_approximate_neighbours_recall(spark, folder, bits):
     units = jobs._units(spark, folder).cache()
     exact = embeddings.nearest_neighbours(units).collect()
-    approx = embeddings.approximate_neighbours(units).collect()
+    approx = embeddings.approximate_neighbours(units, bits=bits).collect()
     fifth = {r["paper_id"]: round(r["cosine"], 6) for r in exact if r["rank"] == 5}
     wanted = defaultdict(int)
     for r in exact:

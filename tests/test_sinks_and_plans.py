@@ -52,8 +52,8 @@ def test_concept_plan_stays_on_the_jvm(spark):
 def test_scan_prunes_columns(spark):
     df = jobs.papers_per_category_year(spark, data_dir("sf0.001"))
     df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "Cartesian" not in plan
+    read = [line for line in _plan(df).splitlines() if "submitter" in line or "license" in line or "doi" in line]
+    assert not read
 
 
 def test_staged_year_filter_prunes_partitions(spark, tmp_path):

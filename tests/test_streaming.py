@@ -5,7 +5,7 @@ import os
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from compare import data_dir, normalise
+from compare import assert_same, data_dir, normalise
 from papergraph.operators import changes, cleaning
 from papergraph.sources import TableFolder, read_record_changes
 from papergraph.streaming import changefeed
@@ -55,6 +55,29 @@ def test_upserts_resume_after_restart(spark, tmp_path):
     assert normalise(again.collect()) == normalise(expected.collect())
 
 
+def test_files_delivered_in_reverse_lose_no_change(spark, tmp_path):
+    """Newest changes first, a stop halfway, then the older files."""
+    tables = TableFolder(spark, data_dir("sf0.01"))
+    cleaned = cleaning.clean_records(tables.paper_records())
+    staging, feed = tmp_path / "staging", tmp_path / "feed"
+    staging.mkdir()
+    feed.mkdir()
+    files = _split_feed(tables.path("record_changes"), str(staging), 4)
+    for part in (files[2:], files[:2]):
+        for path in part:
+            os.rename(path, feed / os.path.basename(path))
+        result = changefeed.run_record_upserts(
+            spark, str(feed), cleaned, str(tmp_path / "table"), str(tmp_path / "checkpoint"), max_files_per_trigger=1
+        )
+        changefeed_counts = changefeed.run_category_daily_counts(
+            spark, str(feed), str(tmp_path / "counts"), str(tmp_path / "late"), str(tmp_path / "progress")
+        )
+    expected = changes.merge_changes(cleaned, read_record_changes(spark, str(feed)))
+    assert normalise(result.collect()) == normalise(expected.collect())
+    assert_same(changefeed_counts, data_dir("sf0.01"), changefeed.STREAM_CATEGORY_DAILY_COUNTS_SQL)
+    assert_same(spark.read.parquet(str(tmp_path / "late")), data_dir("sf0.01"), changes.LATE_CHANGE_QUARANTINE_SQL)
+
+
 def test_upsert_ignores_older_and_repeated_changes(spark):
     # Made-up changes for one paper: a newer withdrawal, then a late older replace
     # and a redelivered copy of the withdrawal.
@@ -94,8 +117,6 @@ def _ts(day):
 
 
 def test_daily_counts_match_batch_definition(spark, tmp_path):
-    from compare import assert_same
-
     folder = data_dir("sf0.01")
     result = changefeed.run_category_daily_counts(
         spark,
