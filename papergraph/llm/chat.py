@@ -23,6 +23,8 @@ TURN = re.compile(r"<\|im_start\|>(.*?)<\|im_sep\|>(.*?)<\|im_end\|>", re.S)
 #: A conversation longer than this many characters comes in several parts, each of whole turns.
 PART_CHARS = 1 << 20
 
+ID_TYPES = {"bigint": pa.int64(), "int": pa.int32()}
+
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
@@ -58,7 +60,7 @@ def format_conversations(turns: DataFrame, template: str = TEMPLATE, part_chars:
         spans = [{"start": a, "end": b} for a, b in out.spans]
         return pa.RecordBatch.from_pylist([{"conv_id": conv, "part": part, "text": "".join(out.parts), "generated": spans}], schema)
 
-    ids = pa.int64() if conv_type == "bigint" else pa.int32() if conv_type == "int" else pa.string()
+    ids = ID_TYPES.get(conv_type, pa.string())
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     schema = pa.schema([("conv_id", ids), ("part", pa.int32()), ("text", pa.string()), ("generated", pa.list_(span))])
     ordered = turns.select("conv_id", "turn", "role", "text").repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
@@ -82,9 +84,10 @@ def read_back(formatted: DataFrame) -> DataFrame:
                     loss_chars += len(learnt)
                     loss.update(learnt.encode())
             row = [conv, n, turns.hexdigest(), loss_chars, loss.hexdigest(), chars]
-            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], names)
+            yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, schema.types, strict=True)], schema=schema)
 
-    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    fields = [("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())]
+    schema = pa.schema([("conv_id", ID_TYPES.get(conv_type, pa.string())), *fields])
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return ordered.mapInArrow(
         read, f"conv_id {conv_type}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"

@@ -95,7 +95,8 @@ def licenses(spark: SparkSession, text: Column) -> Column:
         return let(sentence_ids(source, known), lambda ids: F.when(F.size(ids) > 0, matched(ids)).otherwise(F.array().cast("array<string>")))
 
     by_line = F.regexp_replace(text, r"[^\S\n]*\n\s*", ".\n")
-    wrapped = F.regexp_replace(text, r"\s*\n\s*(?:[*#/]+\s+)?", " ")
+    paragraphs = F.regexp_replace(text, r"\n[^\S\n]*\n\s*", ".\r")
+    wrapped = F.regexp_replace(paragraphs, r"[^\S\n]*\n\s*(?:[*#/]+\s+)?", " ")
     return F.array_sort(F.array_distinct(F.concat(of(by_line), of(wrapped))))
 
 

@@ -195,13 +195,15 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
             return table[unit]
 
         store, path = fs.FileSystem.from_uri(paths[words["file"][0].as_py()])
-        out = []
         with store.open_input_file(path) as source:
-            for batch in pq.ParquetFile(source).iter_batches(1000):
+            file = pq.ParquetFile(source)
+            schema = pa.schema([("doc_id", file.schema_arrow.field("doc_id").type), ("tokens", pa.list_(pa.int32()))])
+            out = [schema.empty_table()]
+            for batch in file.iter_batches(1000):
                 rows = [b"".join(map(tokens, units(t))) for t in batch["text"].to_pylist()]
                 offsets = np.cumsum([0, *map(len, rows)]) // 4
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(rows), dtype=np.int32)))
-                out.append(pa.Table.from_arrays([batch["doc_id"], lists], ["doc_id", "tokens"]))
+                out.append(pa.Table.from_arrays([batch["doc_id"], lists], schema=schema))
         return pa.concat_tables(out)
 
     return words.groupBy("file").applyInArrow(apply, f"doc_id {id_type}, tokens array<int>")
