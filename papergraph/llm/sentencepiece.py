@@ -7,6 +7,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,10 @@ UNIT = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 #: Cut positions of a word are the bits of one 64-bit number.
 LATTICE_CHARS = 60
-FILE_ROWS = 10_000
+
+#: The bit beside the cuts that says that an edge came up too early.
+EARLY = 1 << 62
+FILE_ROWS = 5_000
 
 
 @dataclass(frozen=True)
@@ -102,19 +106,18 @@ def lattice(words: DataFrame, pieces: Pieces) -> DataFrame:
     return cut.join(F.broadcast(table), "piece").selectExpr("unit", f"rank * {1 << 12} + start * {1 << 6} + end as edge")
 
 
-def fold(edges: Column, length: Column) -> Column:
-    """Where a word is cut into pieces, as a bit for each position.
+def _bit(at: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int"))
 
-    Starts with a cut around every character. Each step takes the best-scored edge, leftmost first,
-    that joins two neighbouring parts, and removes the cut between them, until none is left. This
-    is the order in which a BPE model merges, which a path of highest total score does not
-    reproduce.
-    """
-    bit = lambda at: F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int"))
 
-    def ends(edge: Column) -> Column:
-        start, end = F.shiftright(edge, 6) % 64, edge % 64
-        return F.struct((bit(start) + bit(end)).alias("outer"), (bit(end) - bit(start + 1)).alias("inner"))
+def _borders(edge: Column) -> tuple[Column, Column]:
+    """The cuts at both ends of an edge, and those between them."""
+    start, end = F.shiftright(edge, 6) % 64, edge % 64
+    return _bit(start) + _bit(end), _bit(end) - _bit(start + 1)
+
+
+def merge_in_turn(edges: Column, length: Column) -> Column:
+    """``fold`` for any order of edges: looks for the best one that fits again after each merge."""
 
     def merge(joins: Column) -> Column:
         def step(state: Column, _: Column) -> Column:
@@ -124,10 +127,36 @@ def fold(edges: Column, length: Column) -> Column:
             removed = F.when(state["last"] != 0, F.coalesce(best(), F.lit(0).cast("long"))).otherwise(F.lit(0).cast("long"))
             return let(removed, lambda r: F.struct(cuts.bitwiseAND(F.bitwise_not(r)).alias("cuts"), r.alias("last")))
 
-        start = F.struct((bit(length + 1) - 1).alias("cuts"), F.lit(1).cast("long").alias("last"))
+        start = F.struct((_bit(length + 1) - 1).alias("cuts"), F.lit(1).cast("long").alias("last"))
         return F.aggregate(F.sequence(F.lit(2), length), start, step)["cuts"]
 
-    return let(F.transform(F.sort_array(edges), ends), merge)
+    def ends(edge: Column) -> Column:
+        outer, inner = _borders(edge)
+        return F.struct(outer.alias("outer"), inner.alias("inner"))
+
+    return let(F.transform(edges, ends), merge)
+
+
+def fold(edges: Column, length: Column) -> Column:
+    """Where a word is cut into pieces, as a bit for each position.
+
+    Starts with a cut around every character. Takes the edges by score, leftmost first, and removes
+    the cut within each that joins two neighbouring parts. This is the order in which a BPE model
+    merges, which a path of highest total score does not reproduce. An edge whose end has no cut any
+    more can never fit again, so one pass is enough, unless an edge comes up while it still holds
+    more than two parts; such rare words are merged in turn.
+    """
+
+    def step(cuts: Column, edge: Column) -> Column:
+        outer, inner = _borders(edge)
+        joined = F.when(F.bit_count(cuts.bitwiseAND(inner)) <= 1, cuts.bitwiseAND(F.bitwise_not(inner))).otherwise(cuts.bitwiseOR(F.lit(EARLY)))
+        return F.when(cuts.bitwiseAND(outer) == outer, joined).otherwise(cuts)
+
+    def merge(ordered: Column) -> Column:
+        once = F.aggregate(ordered, _bit(length + 1) - 1, step)
+        return let(once, lambda cuts: F.when(cuts < EARLY, cuts).otherwise(merge_in_turn(ordered, length)))
+
+    return let(F.sort_array(edges), merge)
 
 
 def cut_words(words: DataFrame, pieces: Pieces) -> DataFrame:
@@ -136,13 +165,30 @@ def cut_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     return edges.select("unit", fold(F.col("edges"), F.length("unit")).alias("cuts"))
 
 
-def cut_ids(unit: str, cuts: int | None, pieces: Pieces) -> list[int]:
-    """Piece ids of a word that is cut at these positions; at every character for None."""
-    if cuts is None:
-        return [i for c in unit for i in pieces.of_char(c)]
-    at = [i for i in range(len(unit) + 1) if cuts >> i & 1]
-    parts = [unit[a:b] for a, b in zip(at, at[1:])]
-    return [i for p in parts for i in ((pieces.ids[p],) if p in pieces.ids else pieces.of_char(p))]
+@lru_cache(maxsize=1 << 16)
+def _parts(cuts: int) -> tuple[slice, ...]:
+    at = [i for i in range(cuts.bit_length()) if cuts >> i & 1]
+    return tuple(map(slice, at, at[1:]))
+
+
+class PackedWords(dict[str, bytes]):
+    """The ids of words as 32-bit numbers in a row; words that it lacks are merged when asked for."""
+
+    def __init__(self, words: pa.Table, pieces: Pieces) -> None:
+        self.pieces = pieces
+        packed = {p: pack([i]) for p, i in pieces.ids.items()}
+        for unit, cuts in zip(words["unit"].to_pylist(), words["cuts"].to_pylist(), strict=True):
+            if cuts is not None:
+                parts = [unit[p] for p in _parts(cuts)]
+                self[unit] = b"".join([packed[p] if p in packed else pack(pieces.of_char(p)) for p in parts])
+
+    def __missing__(self, unit: str) -> bytes:
+        self[unit] = pack(merge_long(unit, self.pieces))
+        return self[unit]
+
+
+def pack(ids: list[int]) -> bytes:
+    return np.array(ids, dtype=np.int32).tobytes()
 
 
 def _new_words(batches: Iterator[pa.RecordBatch], numbers: dict[str, int]) -> Iterator[pa.RecordBatch]:
@@ -185,15 +231,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     shared = spark.sparkContext.broadcast(pieces)
 
     def apply(words: pa.Table) -> pa.Table:
-        model = shared.value
-        packed = lambda ids: np.array(ids, dtype=np.int32).tobytes()
-        table = {u: packed(cut_ids(u, c, model)) for u, c in zip(words["unit"].to_pylist(), words["cuts"].to_pylist(), strict=True)}
-
-        def tokens(unit: str) -> bytes:
-            if unit not in table:
-                table[unit] = packed(merge_long(unit, model))
-            return table[unit]
-
+        tokens = PackedWords(words, shared.value).__getitem__
         store, path = fs.FileSystem.from_uri(paths[words["file"][0].as_py()])
         with store.open_input_file(path) as source:
             file = pq.ParquetFile(source)
