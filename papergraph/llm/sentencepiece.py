@@ -220,8 +220,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     paths = sorted(texts.inputFiles())
     numbers = {p.rpartition("/")[2]: i for i, p in enumerate(paths)}
     named = texts.select("text", F.col("_metadata.file_name").alias("file"))
-    named.mapInArrow(lambda b: _new_words(b, numbers), "file long, unit string").write.parquet(f"{folder}/words")
-    found = spark.read.parquet(f"{folder}/words").repartition("unit")
+    found = named.mapInArrow(lambda b: _new_words(b, numbers), "file long, unit string").repartition("unit")
     # Both uses of the found words need both columns, so that Spark can shuffle them once for both.
     distinct = found.groupBy("unit").agg(F.min("file").alias("first")).filter("first >= 0").select("unit")
     cut = found.join(cut_words(distinct, pieces), "unit").select("file", "unit", "cuts")
