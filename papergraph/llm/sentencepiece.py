@@ -8,6 +8,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ LATTICE_CHARS = 60
 #: The bit beside the cuts that says that an edge came up too early.
 EARLY = 1 << 62
 FILE_ROWS = 5_000
+SLICE_ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -191,17 +193,24 @@ def pack(ids: list[int]) -> bytes:
     return np.array(ids, dtype=np.int32).tobytes()
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, so few at a time that their Python objects take little memory."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def _new_words(batches: Iterator[pa.RecordBatch], numbers: dict[str, int]) -> Iterator[pa.RecordBatch]:
     """Each file's words of more than one character, once, by the file's number."""
-    seen: dict[str, set[str]] = {}
-    for batch in batches:
-        new: dict[str, set[str]] = {}
-        for file, text in zip(batch["file"].to_pylist(), batch["text"].to_pylist(), strict=True):
-            new.setdefault(file, set()).update(units(text))
-        for file, found in new.items():
-            fresh = [u for u in found - seen.get(file, set()) if 1 < len(u) <= LATTICE_CHARS]
-            seen = {file: seen.get(file, set()) | found}
-            if fresh:
+    name, seen = None, set()
+    for batch in _slices(batches):
+        rows = zip(batch["file"].to_pylist(), batch["text"].to_pylist(), strict=True)
+        for file, texts in groupby(rows, key=lambda r: r[0]):
+            if file != name:
+                name, seen = file, set()
+            new = set().union(*(units(t) for _, t in texts)) - seen
+            seen |= new
+            if fresh := [u for u in new if 1 < len(u) <= LATTICE_CHARS]:
                 yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(numbers[file]), len(fresh)), pa.array(fresh)], ["file", "unit"])
 
 
@@ -236,7 +245,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
             file = pq.ParquetFile(source)
             schema = pa.schema([("doc_id", file.schema_arrow.field("doc_id").type), ("tokens", pa.list_(pa.int32()))])
             out = [schema.empty_table()]
-            for batch in file.iter_batches(1000):
+            for batch in file.iter_batches(SLICE_ROWS):
                 rows = [b"".join(map(tokens, units(t))) for t in batch["text"].to_pylist()]
                 offsets = np.cumsum([0, *map(len, rows)]) // 4
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(rows), dtype=np.int32)))
@@ -254,7 +263,7 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(raw)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             lists = batch["tokens"]
             flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
             texts = [b"".join(map(shared.value.__getitem__, flat[a:b].tolist())).decode(errors="replace")[1:] for a, b in zip(ends, ends[1:])]
