@@ -97,8 +97,8 @@ def abstract_words(abstract: Column) -> Column:
 
 
 def parse_created(created: Column) -> Column:
-    """Instant of a version date, or null when it does not parse."""
-    dated = F.when(created.rlike(CREATED_DAY_PREFIX), created)
+    """Instant of a version date in GMT, or null when it does not parse or names another zone."""
+    dated = F.when(created.rlike(CREATED_DAY_PREFIX) & created.endswith(" GMT"), created)
     return F.try_to_timestamp(
         F.regexp_replace(dated, CREATED_DAY_PREFIX, ""), F.lit(CREATED_FORMAT)
     )

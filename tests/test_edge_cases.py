@@ -1,11 +1,14 @@
 """Edge cases of cleaning and mining, each on its own small made-up input."""
 
 import math
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from fixture import write_jsonl
-from papergraph.operators import cleaning, concepts, entities
+from papergraph.functions.columns import parse_created
+from papergraph.operators import cleaning, concepts, entities, graph
 from papergraph.operators.text import abstract_tokens
 from papergraph.sources import read_metadata_json
 
@@ -100,3 +103,29 @@ def test_more_equal_scores_than_slots_keep_lowest_indexes(spark):
     kept = [r["concept"] for r in concepts.top_concepts(scores, 10).collect()]
     assert sorted(kept) == [f"t{i:02d}" for i in range(10)]
     assert concepts.above_mean_concepts(scores, 10).count() == 0
+
+
+def test_version_dates_must_be_in_gmt(spark):
+    rows = [("Mon, 2 Apr 2007 19:18:42 GMT",), ("Mon, 2 Apr 2007 19:18:42 EST",), ("2 Apr 2007 19:18:42 GMT",), (None,)]
+    parsed = spark.createDataFrame(rows, "created string").select(parse_created(F.col("created")).isNotNull()).collect()
+    assert [r[0] for r in parsed] == [True, False, False, False]
+
+
+def test_broken_graph_is_reported(spark):
+    # Made-up graph with a null id, a repeated id and edges that lack an end.
+    broken = SimpleNamespace(
+        papers=spark.createDataFrame([("p",), ("p",), (None,)], "id string"),
+        authors=spark.createDataFrame([("a",)], "author_id string"),
+        categories=spark.createDataFrame([("c",)], "category_id string"),
+        concepts=spark.createDataFrame([("k",)], "concept_id string"),
+        wrote=spark.createDataFrame([("a", "p"), ("x", "p"), ("a", None)], "author_id string, paper_id string"),
+        contains=spark.createDataFrame([("c", "q")], "category_id string, id string"),
+        has_concept=spark.createDataFrame([("p", "k")], "paper_id string, concept_id string"),
+    )
+    found = {(r["table_name"], r["rule"]): r["violations"] for r in graph.integrity(broken).collect() if r["violations"]}
+    assert found == {
+        ("papers", "null_id"): 1, ("papers", "duplicate_id"): 1,
+        ("wrote", "missing_start"): 1, ("wrote", "missing_end"): 1, ("contains", "missing_end"): 1,
+    }
+    with pytest.raises(graph.GraphIntegrityError):
+        graph.check_integrity(broken)
