@@ -8,12 +8,13 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -32,9 +33,17 @@ LATTICE_CHARS = 60
 
 #: The bit beside the cuts that says that an edge came up too early.
 EARLY = 1 << 62
-FILE_ROWS = 5_000
+
+#: Texts are handled in blocks of about this size, and within them so many rows at a time.
+BLOCK_BYTES = 32 << 20
 SLICE_ROWS = 500
 
+#: A task has fewer blocks than this.
+TASK_BLOCKS = 1 << 20
+
+#: Stands between words while a batch of texts is split.
+BORDER = "\x01"
+
 
 @dataclass(frozen=True)
 class Pieces:
@@ -94,7 +103,7 @@ def merge_long(unit: str, pieces: Pieces) -> list[int]:
 def lattice(words: DataFrame, pieces: Pieces) -> DataFrame:
     """``unit`` and ``edge`` for each piece of two or more characters that occurs in a word.
 
-    ``words`` has one row per distinct ``unit``. Its substrings, no longer than the longest piece,
+    ``words`` has one row per distinct ``unit`` of ``chars`` characters. Its substrings, no longer than the longest piece,
     are joined to the piece table, whose size the model bounds. An edge is one number: the piece's
     rank by score, then where it starts and ends.
     """
@@ -102,7 +111,7 @@ def lattice(words: DataFrame, pieces: Pieces) -> DataFrame:
     rows = [(p, order[score]) for p, score in pieces.scores.items() if len(p) > 1]
     table = words.sparkSession.createDataFrame(rows, "piece string, rank long")
     longest = max(map(len, pieces.ids))
-    starts = words.select("unit", F.explode(F.sequence(F.lit(0), F.length("unit") - 2)).alias("start"))
+    starts = words.select("unit", F.explode(F.sequence(F.lit(0), F.col("chars") - 2)).alias("start"))
     ends = F.explode(F.sequence(F.col("start") + 2, F.least(F.length("unit"), F.col("start") + longest)))
     cut = starts.select("unit", "start", ends.alias("end")).withColumn("piece", F.expr("substr(unit, start + 1, end - start)"))
     return cut.join(F.broadcast(table), "piece").selectExpr("unit", f"rank * {1 << 12} + start * {1 << 6} + end as edge")
@@ -173,86 +182,132 @@ def _parts(cuts: int) -> tuple[slice, ...]:
     return tuple(map(slice, at, at[1:]))
 
 
-class PackedWords(dict[str, bytes]):
-    """The ids of words as 32-bit numbers in a row; words that it lacks are merged when asked for."""
-
-    def __init__(self, words: pa.Table, pieces: Pieces) -> None:
-        self.pieces = pieces
-        packed = {p: pack([i]) for p, i in pieces.ids.items()}
-        for unit, cuts in zip(words["unit"].to_pylist(), words["cuts"].to_pylist(), strict=True):
-            if cuts is not None:
-                parts = [unit[p] for p in _parts(cuts)]
-                self[unit] = b"".join([packed[p] if p in packed else pack(pieces.of_char(p)) for p in parts])
-
-    def __missing__(self, unit: str) -> bytes:
-        self[unit] = pack(merge_long(unit, self.pieces))
-        return self[unit]
+def word_ids(unit: str, cuts: int | None, pieces: Pieces) -> list[int]:
+    """The ids of a word by its cuts; words without any are too long for the lattice or hold no longer piece."""
+    if cuts is None:
+        return merge_long(unit, pieces) if len(unit) > LATTICE_CHARS else [i for c in unit for i in pieces.of_char(c)]
+    parts = [unit[p] for p in _parts(cuts)]
+    return [i for p in parts for i in ((pieces.ids[p],) if p in pieces.ids else pieces.of_char(p))]
 
 
-def pack(ids: list[int]) -> bytes:
-    return np.array(ids, dtype=np.int32).tobytes()
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """``units`` of a whole batch of texts at once, with empty words in between."""
+    if pc.any(pc.match_substring(texts, BORDER)).as_py():
+        return pa.array(map(units, texts.to_pylist()), pa.list_(pa.large_string()))
+    texts = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), SPACE, " ")
+    begun = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), texts, pa.scalar(" ", pa.large_string()))
+    texts = pc.replace_substring(pc.if_else(pc.equal(texts, ""), texts, begun), " ", BORDER + SPACE)
+    while pc.any(pc.match_substring(texts, SPACE + BORDER + SPACE)).as_py():
+        texts = pc.replace_substring(texts, SPACE + BORDER + SPACE, SPACE + SPACE)
+    return pc.split_pattern(pc.replace_substring(texts, "\n", f"{BORDER}\n{BORDER}"), BORDER)
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, so few at a time that their Python objects take little memory."""
+    """The same rows, so few at a time that what is made of them takes little memory."""
     for batch in batches:
         for start in range(0, batch.num_rows, SLICE_ROWS):
             yield batch.slice(start, SLICE_ROWS)
 
 
-def _new_words(batches: Iterator[pa.RecordBatch], numbers: dict[str, int]) -> Iterator[pa.RecordBatch]:
-    """Each file's words of more than one character, once, by the file's number."""
-    name, seen = None, set()
+def _block(part: int, doc_ids: list[pa.Array], sizes: list[np.ndarray], words: list[pa.Array]) -> pa.RecordBatch:
+    """One row for a block of texts: its distinct words, and the texts as numbers of these words.
+
+    The empty word is always the first. The lowest bytes of all numbers come first, then the next
+    ones, which compresses better.
+    """
+    coded = pa.chunked_array([pa.array([""], pa.large_string()).dictionary_encode(), *words]).unify_dictionaries()
+    numbers = np.concatenate([c.indices.to_numpy() for c in coded.chunks[1:]]).astype("<u4")
+
+    def whole(values: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+    row = {
+        "task": pa.array([TaskContext.get().partitionId()], pa.int64()),
+        "part": pa.array([part], pa.int64()),
+        "doc_ids": whole(pa.concat_arrays(doc_ids)),
+        "ends": whole(pa.array(np.cumsum(np.concatenate(sizes)), pa.int64())),
+        "numbers": pa.array([numbers.view(np.uint8).reshape(-1, 4).T.tobytes()], pa.binary()),
+        "words": whole(coded.chunk(0).dictionary.cast(pa.string())),
+    }
+    return pa.RecordBatch.from_arrays(list(row.values()), list(row))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    part, size, rows = 0, 0, []
     for batch in _slices(batches):
-        rows = zip(batch["file"].to_pylist(), batch["text"].to_pylist(), strict=True)
-        for file, texts in groupby(rows, key=lambda r: r[0]):
-            if file != name:
-                name, seen = file, set()
-            new = set().union(*(units(t) for _, t in texts)) - seen
-            seen |= new
-            if fresh := [u for u in new if 1 < len(u) <= LATTICE_CHARS]:
-                yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(numbers[file]), len(fresh)), pa.array(fresh)], ["file", "unit"])
+        lists = split_words(batch["text"])
+        rows.append((batch["doc_id"], np.diff(lists.offsets.to_numpy()), lists.flatten().dictionary_encode()))
+        size += batch["text"].nbytes
+        if size >= BLOCK_BYTES:
+            yield _block(part, *map(list, zip(*rows, strict=True)))
+            part, size, rows = part + 1, 0, []
+    if rows:
+        yield _block(part, *map(list, zip(*rows, strict=True)))
 
 
 def encode(docs: DataFrame, model: str) -> DataFrame:
     """``doc_id`` and ``tokens``, the ids that the model's own encoder gives, for every row of ``docs``.
 
-    Documents are written to files once. Each distinct word of the corpus is encoded once, and
-    every file gets the ids of its own words, so that texts are never shuffled and a task holds
-    the words of one file. A null or empty text has no tokens.
+    Texts are written once, in blocks, as numbers of the block's words. Each distinct word of the
+    corpus is encoded once, and every block gets the ids of its own words, so that texts are never
+    shuffled and a task holds one block. A null or empty text has no tokens.
     """
     spark = docs.sparkSession
     pieces = Pieces.load(model)
-    folder = fresh_work_path(spark, "texts_to_encode")
-    docs.select("doc_id", "text").write.option("maxRecordsPerFile", FILE_ROWS).option("compression", "zstd").parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
-    paths = sorted(texts.inputFiles())
-    numbers = {p.rpartition("/")[2]: i for i, p in enumerate(paths)}
-    named = texts.select("text", F.col("_metadata.file_name").alias("file"))
-    found = named.mapInArrow(lambda b: _new_words(b, numbers), "file long, unit string").repartition("unit")
-    # Both uses of the found words need both columns, so that Spark can shuffle them once for both.
-    distinct = found.groupBy("unit").agg(F.min("file").alias("first")).filter("first >= 0").select("unit")
-    cut = found.join(cut_words(distinct, pieces), "unit").select("file", "unit", "cuts")
-    # Words without a row are encoded in place; the empty word makes every file appear.
-    words = cut.union(spark.range(len(paths)).select("id", F.lit(""), F.lit(None).cast("long")))
-    id_type = dict(docs.dtypes)["doc_id"]
     shared = spark.sparkContext.broadcast(pieces)
-
-    def apply(words: pa.Table) -> pa.Table:
-        tokens = PackedWords(words, shared.value).__getitem__
-        store, path = fs.FileSystem.from_uri(paths[words["file"][0].as_py()])
-        with store.open_input_file(path) as source:
-            file = pq.ParquetFile(source)
-            schema = pa.schema([("doc_id", file.schema_arrow.field("doc_id").type), ("tokens", pa.list_(pa.int32()))])
-            out = [schema.empty_table()]
-            for batch in file.iter_batches(SLICE_ROWS):
-                rows = [b"".join(map(tokens, units(t))) for t in batch["text"].to_pylist()]
-                offsets = np.cumsum([0, *map(len, rows)]) // 4
-                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(rows), dtype=np.int32)))
-                out.append(pa.Table.from_arrays([batch["doc_id"], lists], schema=schema))
-        return pa.concat_tables(out)
-
-    return words.groupBy("file").applyInArrow(apply, f"doc_id {id_type}, tokens array<int>")
+    id_type = dict(docs.dtypes)["doc_id"]
+    id_size = np.min_scalar_type(len(pieces.names))
+    folder = fresh_work_path(spark, "texts_to_encode")
+    row = f"task long, part long, doc_ids array<{id_type}>, ends array<long>, numbers binary, words array<string>"
+    blocks = docs.select("doc_id", "text").mapInArrow(_blocks, row)
+    blocks.write.partitionBy("task", "part").option("compression", "zstd").parquet(folder)
+
+    listed = spark.read.schema(row).parquet(folder)
+    first = listed.select("_metadata.file_path").head()
+    root = first["file_path"].partition("/task=")[0] if first else folder
+    block = (F.col("task") * TASK_BLOCKS + F.col("part")).alias("block")
+    found = listed.select(block, F.posexplode("words").alias("number", "unit")).filter("unit is not null").repartition("unit")
+    # Both uses of the found words need all rows and columns, so that Spark can shuffle them once for
+    # both: a filter on "chars" can't move below the shuffle, as it also needs "first".
+    distinct = found.groupBy("unit").agg(F.min(F.col("block") + F.col("number")).alias("first"))
+    sized = distinct.select("unit", F.when(F.col("first") >= 0, F.length("unit")).alias("chars"))
+    cut = cut_words(sized.filter(F.col("chars").between(2, LATTICE_CHARS)), pieces)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, ids = "", b""
+        for batch in batches:
+            packed = []
+            for unit, cuts in zip(batch["unit"].to_pylist(), batch["cuts"].to_pylist(), strict=True):
+                if unit != last:
+                    last, ids = unit, np.array(word_ids(unit, cuts, shared.value), dtype=id_size).tobytes()
+                packed.append(ids)
+            yield pa.RecordBatch.from_arrays([batch["block"], batch["number"], pa.array(packed, pa.binary())], ["block", "number", "ids"])
+
+    def apply(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = pa.Table.from_batches(found)
+        task, part = divmod(words["block"][0].as_py(), TASK_BLOCKS)
+        store, path = fs.FileSystem.from_uri(f"{root}/task={task}/part={part}")
+        texts = pq.read_table(path, filesystem=store, partitioning=None, columns=["doc_ids", "ends", "numbers"])
+        numbers = np.frombuffer(texts["numbers"][0].as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+        doc_ids, ends = texts["doc_ids"][0].values, texts["ends"][0].values.to_numpy()
+        by_number = words["ids"].cast(pa.large_binary()).combine_chunks().take(pa.array(np.argsort(words["number"].to_numpy())))
+        for start in range(0, len(ends), SLICE_ROWS):
+            stops = np.concatenate([ends[start - 1 : start] if start else [0], ends[start : start + SLICE_ROWS]]).astype(np.int64)
+            data, at = joined(by_number, numbers[stops[0] : stops[-1]])
+            tokens = np.frombuffer(data, id_size).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(at[stops - stops[0]] // id_size.itemsize, pa.int32()), pa.array(tokens))
+            yield pa.RecordBatch.from_arrays([doc_ids.slice(start, SLICE_ROWS), lists], ["doc_id", "tokens"])
+
+    packed = found.join(cut, "unit", "left").mapInArrow(pack, "block long, number int, ids binary")
+    return packed.groupBy("block").applyInArrow(apply, f"doc_id {id_type}, tokens array<int>")
+
+
+def joined(values: pa.Array, chosen: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The chosen byte strings in a row, and where each of them starts; the last number is the end."""
+    taken = values.take(pa.array(chosen))
+    _, offsets, data = taken.buffers()
+    at = np.frombuffer(offsets, np.int64, len(taken) + 1) if len(taken) else np.zeros(1, np.int64)
+    return (data.slice(at[0], at[-1] - at[0]).to_pybytes() if data else b""), at - at[0]
 
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:
@@ -263,10 +318,12 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(raw)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = pa.array(shared.value, pa.large_binary())
         for batch in _slices(batches):
-            lists = batch["tokens"]
-            flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-            texts = [b"".join(map(shared.value.__getitem__, flat[a:b].tolist())).decode(errors="replace")[1:] for a, b in zip(ends, ends[1:])]
+            ends = batch["tokens"].offsets.to_numpy()
+            data, at = joined(names, batch["tokens"].values.to_numpy()[ends[0] : ends[-1]])
+            cuts = at[ends - ends[0]].tolist()
+            texts = [data[a:b].decode(errors="replace")[1:] for a, b in zip(cuts, cuts[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     schema = ", ".join(f"`{c}` {t}" for c, t in encoded.dtypes)
