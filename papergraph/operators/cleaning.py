@@ -96,20 +96,24 @@ def clean_records(raw: DataFrame) -> DataFrame:
     return clean_dated(with_pub_year(raw))
 
 
-def clean_staged(spark, path: str, min_year: int | None = None) -> DataFrame:
+def clean_staged(
+    spark, path: str, min_year: int | None = None, max_year: int | None = None
+) -> DataFrame:
     """Cleans a staged copy written by :func:`stage_by_year`, trusting its year partitions.
 
     ``min_year`` keeps papers whose surviving record is from that year or later
     and prunes older partitions at the scan. A lower bound is the one year
     filter that may run before deduplication: the survivor is the newest row of
     its id, so rows older than the bound can never survive one that passes it.
+    ``max_year`` drops papers whose surviving record is newer, after that choice.
     """
     from papergraph.sources import read_staged_records
 
     staged = read_staged_records(spark, path)
     if min_year is not None:
         staged = staged.where(F.col("pub_year") >= min_year)
-    return clean_dated(staged)
+    cleaned = clean_dated(staged)
+    return cleaned if max_year is None else cleaned.where(F.col("pub_year") <= max_year)
 
 
 def stage_by_year(raw: DataFrame, path: str, files_per_year: int | None = None) -> None:
@@ -250,6 +254,11 @@ cleaned AS (
 )
 """
 
+CLEAN_SELECTED_YEARS_SQL = f"""
+WITH {CLEANED_PAPERS_CTE}
+SELECT * FROM cleaned WHERE pub_year BETWEEN 2015 AND 2019
+"""
+
 CLEAN_METADATA_SQL = f"WITH {CLEANED_PAPERS_CTE} SELECT * FROM cleaned"
 
 QUARANTINE_REJECTED_RECORDS_SQL = f"""

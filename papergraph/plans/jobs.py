@@ -43,7 +43,7 @@ LOG = logging.getLogger(__name__)
 FILES_PER_YEAR = 4
 
 
-def _output_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+def output_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """Where a job over these inputs writes: the same folder on every run, another for other inputs."""
     folder = tables_dir.rstrip("/")
     name = f"{folder.rpartition('/')[2]}-{hashlib.sha256(folder.encode()).hexdigest()[:10]}"
@@ -74,23 +74,32 @@ def clean_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stage_records_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the raw dump partitioned by year and returns what reading it back gives."""
-    path = _output_path(spark, tables_dir, "staged", "paper_records")
+    path = output_path(spark, tables_dir, "staged", "paper_records")
     cleaning.stage_by_year(TableFolder(spark, tables_dir).paper_records(), path, FILES_PER_YEAR)
     return read_staged_records(spark, path)
 
 
 def clean_staged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stages the dump, then cleans the staged copy using its partition column as the year."""
-    path = _output_path(spark, tables_dir, "staged", "paper_records")
+    path = output_path(spark, tables_dir, "staged", "paper_records")
     cleaning.stage_by_year(TableFolder(spark, tables_dir).paper_records(), path, FILES_PER_YEAR)
     return cleaning.clean_staged(spark, path)
 
 
+def clean_selected_years(
+    spark: SparkSession, tables_dir: str, first_year: int = 2015, last_year: int = 2019
+) -> DataFrame:
+    """Cleaned papers of a range of years, from the staged copy without its earlier years."""
+    path = output_path(spark, tables_dir, "staged", "selected_years")
+    cleaning.stage_by_year(TableFolder(spark, tables_dir).paper_records(), path, FILES_PER_YEAR)
+    return cleaning.clean_staged(spark, path, first_year, last_year)
+
+
 def quarantine_rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows cleaning drops or cannot date; full rows go to a side folder."""
     return cleaning.quarantine_rejected_records(
         TableFolder(spark, tables_dir).paper_records(),
-        side_path=_output_path(spark, tables_dir, "quarantine", "rejected_records"),
+        side_path=output_path(spark, tables_dir, "quarantine", "rejected_records"),
     )
 
 
@@ -194,7 +203,7 @@ def build_graph_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     graph = graph_build.materialized_graph(
         cleaning.clean_records(tables.paper_records()), tables.category_map()
     )
-    counts = graph_build.export_graph(graph, _output_path(spark, tables_dir, "exports", "graph"))
+    counts = graph_build.export_graph(graph, output_path(spark, tables_dir, "exports", "graph"))
     return spark.createDataFrame(
         sorted(counts.items()), "table_name string, row_count bigint"
     )
@@ -421,7 +430,7 @@ def late_change_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes that arrived more than two days late, also written to a side table."""
     return change_ops.quarantine_late_changes(
         TableFolder(spark, tables_dir).record_changes(),
-        side_path=_output_path(spark, tables_dir, "quarantine", "late_changes"),
+        side_path=output_path(spark, tables_dir, "quarantine", "late_changes"),
     )
 
 
@@ -435,7 +444,7 @@ def _merged_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_record_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upserts the change feed into the cleaned paper table and stores the result."""
-    path = _output_path(spark, tables_dir, "tables", "papers")
+    path = output_path(spark, tables_dir, "tables", "papers")
     _merged_papers(spark, tables_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -446,14 +455,14 @@ def incremental_graph_exports(spark: SparkSession, tables_dir: str) -> DataFrame
     graph = graph_build.materialized_graph(
         _merged_papers(spark, tables_dir), tables.category_map()
     )
-    counts = graph_build.export_graph(graph, _output_path(spark, tables_dir, "exports", "graph"))
+    counts = graph_build.export_graph(graph, output_path(spark, tables_dir, "exports", "graph"))
     return spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint")
 
 
 def stream_record_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the change feed into a stored paper table; returns the final table."""
     tables = TableFolder(spark, tables_dir)
-    run = _output_path(spark, tables_dir, "streams", "record_upserts")
+    run = output_path(spark, tables_dir, "streams", "record_upserts")
     return changefeed.run_record_upserts(
         spark,
         tables.path("record_changes"),
@@ -465,7 +474,7 @@ def stream_record_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_category_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily on-time change counts per category code from the change stream."""
-    run = _output_path(spark, tables_dir, "streams", "category_daily_counts")
+    run = output_path(spark, tables_dir, "streams", "category_daily_counts")
     return changefeed.run_category_daily_counts(
         spark,
         TableFolder(spark, tables_dir).path("record_changes"),
@@ -491,7 +500,7 @@ def embedding_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     issues = embeddings.embedding_issues(
         tables.paper_vectors(), cleaning.clean_records(tables.paper_records())
     )
-    path = _output_path(spark, tables_dir, "quarantine", "embedding_issues")
+    path = output_path(spark, tables_dir, "quarantine", "embedding_issues")
     issues.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -522,7 +531,7 @@ def field_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = learning.train_field_classifier(
         cleaning.clean_records(tables.paper_records()),
         tables.category_map(),
-        _output_path(spark, tables_dir, "models", "field_classifier"),
+        output_path(spark, tables_dir, "models", "field_classifier"),
     )
     LOG.info("field classifier test accuracy %.4f, model at %s", run.accuracy, run.model_path)
     return run.predictions

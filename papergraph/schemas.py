@@ -106,3 +106,12 @@ TAG_LEXICON = T.StructType(
         T.StructField("tag", T.StringType()),
     ]
 )
+
+PAPER_REFERENCE = T.StructType(
+    [
+        T.StructField("ref_id", T.LongType()),
+        T.StructField("citing_id", T.StringType()),
+        T.StructField("cited_id", T.StringType()),
+        T.StructField("cited_doi", T.StringType()),
+    ]
+)

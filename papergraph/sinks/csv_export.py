@@ -38,7 +38,9 @@ CONTAINS = ExportSpec("contains", (":START_ID(Category)", ":END_ID(Paper)", ":TY
 HAS_CONCEPT = ExportSpec(
     "has_concept", (":START_ID(Paper)", ":END_ID(Concept)", "tfidf_score", ":TYPE")
 )
+CITES = ExportSpec("cites", (":START_ID(Paper)", ":END_ID(Paper)", ":TYPE"))
 
+#: The tables built from the dump itself; citations come from another source.
 ALL_SPECS = (PAPERS, AUTHORS, CATEGORIES, CONCEPTS, WROTE, CONTAINS, HAS_CONCEPT)
 
 
@@ -103,6 +105,14 @@ def has_concept_edges(has_concept: DataFrame) -> DataFrame:
     )
 
 
+def cites_edges(citations: DataFrame) -> DataFrame:
+    return citations.select(
+        F.col("citing_id").alias("start_id"),
+        F.col("cited_id").alias("end_id"),
+        F.lit("CITES").alias("type"),
+    )
+
+
 def write_csv(df: DataFrame, spec: ExportSpec, path: str, single_file: bool = False) -> int:
     """Writes ``df`` (columns in header order) as a CSV folder and returns its row count."""
     if len(df.columns) != len(spec.headers):

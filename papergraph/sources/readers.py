@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from papergraph import schemas
@@ -37,6 +38,14 @@ def read_metadata_json(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*schemas.RAW_COLUMNS)
 
 
+def read_malformed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line``: the lines of a JSON dump that can't be parsed."""
+    schema = T.StructType([*_json_record_schema().fields, T.StructField("malformed", T.StringType())])
+    parsed = F.from_json("value", schema, {"columnNameOfCorruptRecord": "malformed"})
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    return lines.where(parsed["malformed"].isNotNull()).select(F.col("value").alias("line"))
+
+
 def read_paper_records(spark: SparkSession, path: str) -> DataFrame:
     """The metadata dump stored as Parquet, read with the declared schema."""
     return spark.read.schema(schemas.PAPER_RECORD).parquet(path)
@@ -77,6 +86,11 @@ def read_tag_lexicon(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.TAG_LEXICON).parquet(path)
 
 
+def read_paper_references(spark: SparkSession, path: str) -> DataFrame:
+    """Reference lists of papers, from another source than the dump."""
+    return spark.read.schema(schemas.PAPER_REFERENCE).parquet(path)
+
+
 def _is_json(path: str) -> bool:
     return path.rstrip("/").endswith((".json", ".jsonl", ".json.gz", ".jsonl.gz"))
 
@@ -109,13 +123,18 @@ class TableFolder:
     def tag_lexicon(self) -> DataFrame:
         return read_tag_lexicon(self.spark, self.path("tag_lexicon"))
 
+    def paper_references(self) -> DataFrame:
+        return read_paper_references(self.spark, self.path("paper_references"))
+
 
 __all__ = [
     "TableFolder",
     "read_category_map",
     "read_lookup_requests",
+    "read_malformed_lines",
     "read_metadata_json",
     "read_paper_records",
+    "read_paper_references",
     "read_paper_vectors",
     "read_record_changes",
     "read_staged_records",

@@ -15,6 +15,7 @@ TABLES = (
     "record_changes",
     "lookup_requests",
     "tag_lexicon",
+    "paper_references",
 )
 
 
