@@ -90,8 +90,19 @@ def _shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _least_reached(keys: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """For each text the smallest key that its links reach, directly or through other texts."""
+    least, left = keys.copy(), np.ones(len(keys), dtype=bool)
+    for start in np.argsort(keys):
+        front = (np.arange(len(keys)) == start) & left
+        while front.any():
+            least[front], left[front] = keys[start], False
+            front = linked[front].any(axis=0) & left
+    return least
+
+
 def _compare(rows: list[dict], same_block: bool) -> Iterator[dict]:
-    """Links of a pair of blocks: a count for each text, and one edge to its smallest similar text."""
+    """Links of a pair of blocks: a count for each text, and one edge to the smallest text of its group."""
     left = [r for r in rows if r["side"] == 0]
     right = left if same_block else [r for r in rows if r["side"] == 1]
     if not left or not right:
@@ -102,12 +113,14 @@ def _compare(rows: list[dict], same_block: bool) -> Iterator[dict]:
     linked = common >= SIMILARITY * (sizes[0][:, None] + sizes[1][None, :] - common) - 1e-6
     if same_block:
         np.fill_diagonal(linked, False)
-    sides = [(left, right, linked)] if same_block else [(left, right, linked), (right, left, linked.T)]
-    for own, others, links in sides:
-        keys, copies = np.array([r["text_key"] for r in others]), np.array([r["copies"] for r in others])
-        for row, hits in zip(own, links, strict=True):
-            if hits.any():
-                yield {"text_key": row["text_key"], "links": int(copies[hits].sum()), "near": int(keys[hits].min())}
+    if not same_block:
+        none = [np.zeros((len(side), len(side)), dtype=bool) for side in (left, right)]
+        linked = np.block([[none[0], linked], [linked.T, none[1]]])
+    texts = left if same_block else left + right
+    keys, copies = np.array([r["text_key"] for r in texts]), np.array([r["copies"] for r in texts])
+    for key, hits, near in zip(keys, linked, _least_reached(keys, linked), strict=True):
+        if hits.any():
+            yield {"text_key": int(key), "links": int(copies[hits].sum()), "near": int(near)}
 
 
 def similar_texts(texts: DataFrame) -> DataFrame:
@@ -116,7 +129,8 @@ def similar_texts(texts: DataFrame) -> DataFrame:
     ``texts`` has one row per distinct text: ``text_key``, ``text`` and ``copies``. Texts that share
     a band meet in a cluster. A cluster's n-gram sets are compared in pairs of blocks, each in a
     bounded piece of one task, and only counts and one edge per text and block leave it; so a group
-    of many near copies is compared in full without a row for each of its pairs.
+    of many near copies is compared in full without a row for each of its pairs. The edges lead to
+    the smallest text that links reach within the pair of blocks, which keeps all linked texts together.
     """
     bands, rows = bands_and_rows()
     hashes = F.transform(words(F.col("text")), lambda w: F.xxhash64(w))

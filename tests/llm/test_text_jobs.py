@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -91,6 +92,16 @@ def test_near_duplicates(spark, docs, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+@pytest.mark.parametrize("same_block", [True, False])
+def test_a_chain_of_similar_texts_stays_together(same_block):
+    for keys in permutations(range(4)):
+        # Each text shares 90 of its 100 n-grams with the next one only.
+        rows = [{"text_key": k, "copies": 1, "side": 0 if same_block else i % 2, "grams": np.arange(10 * i, 10 * i + 100)} for i, k in enumerate(keys)]
+        edges = list(near_duplicates._compare(rows, same_block))
+        assert {e["text_key"]: e["links"] for e in edges} == dict(zip(keys, (1, 2, 2, 1), strict=True))
+        assert {e["near"] for e in edges} == {0}
+
+
 def test_bands_reach_the_recall():
     bands, rows = near_duplicates.bands_and_rows(0.8, 0.99, 100)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.99 and bands * rows <= 100
