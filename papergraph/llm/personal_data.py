@@ -67,6 +67,28 @@ def _mod97(x: Column) -> Column:
     return let(F.regexp_replace(x, " ", ""), check)
 
 
+#: Countries by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Account numbers end where their country's do, whatever word follows; others take all that may belong to them."""
+    known = [f"(?:{'|'.join(c.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}+" for n, c in IBAN_COUNTRIES.items()]
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, '[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+'])})\b"
+
+
+def _card_pattern(prefixes: dict[str, int], *others: str) -> str:
+    """Card numbers end where their issuer's do, whatever number follows."""
+    known = [f"{prefix}(?:[ -]?[0-9]){{{more}}}+" for prefix, more in prefixes.items()]
+    return rf"(?=[0-9])(?<![0-9.-])(?:{'|'.join([*known, *others])})(?![0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data.
@@ -101,8 +123,17 @@ KINDS = (
         "phone", r"\+[0-9][ ().0-9-]+[0-9]",
         _phone, 0.6, "phone|call|tel|mobile|fax", needs="+", always=True,
     ),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+\b", _mod97, 0.7, "iban|account|bank"),
-    Kind("short_card", r"(?<![0-9.-])[0-9](?:[ -]?[0-9]){12,14}+(?![0-9])", _short_card, 0.4, "card|visa|credit|debit|amex"),
+    Kind("iban", _iban_pattern(), _mod97, 0.7, "iban|account|bank"),
+    # A number of 16 digits that a date or code follows, which the basic kind reads as one longer number.
+    Kind(
+        "long_card", _card_pattern({"4": 15, "(?:5[1-5]|2[2-7]|35|6[0-9])": 14}),
+        _card, 0.7, "card|visa|credit|debit",
+    ),
+    Kind(
+        "short_card",
+        _card_pattern({"4": 12, "3(?:0[0-5]|[689][0-9])": 11, "3[47]": 13, "(?:2131|1800)": 11}, "[0-9](?:[ -]?[0-9]){12,14}+"),
+        _short_card, 0.4, "card|visa|credit|debit|amex",
+    ),
     Kind(
         "social_security", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
         lambda x: ~x.rlike("^(?:000|666|9)|-00-|-0000$"), 0.4, "ssn|social security", needs="-",

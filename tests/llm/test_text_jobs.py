@@ -61,6 +61,17 @@ def test_personal_data_is_found_and_redacted(spark):
     assert [r["found"] for r in out[1:]] == [[]] * 4 and out[1]["clean"] is None
 
 
+def test_numbers_end_before_the_next_word_or_date(spark):
+    # Made-up texts around well-known example numbers.
+    numbers = {
+        "DE89 3704 0044 0532 0130 00": "The rest", "DE89370400440532013000": "BIC COBADEFFXXX", "GB82 WEST 1234 5698 7654 32": "2025",
+        "4222222222222": "12/25", "30569309025904": "12/25", "3782 822463 10005": "12/25", "4111 1111 1111 1111": "12/25",
+    }
+    frame = spark.createDataFrame([(f"card or account {n} {after}", n) for n, after in numbers.items()], "text string, number string")
+    rows = frame.select("text", "number", personal_data.personal_data(F.col("text")).alias("found")).collect()
+    assert [[r["text"][s["start"] : s["end"]] for s in r["found"]] for r in rows] == [[n] for n in numbers]
+
+
 def test_shards_are_even_and_slots_gapless(spark, docs, empty):
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("text"))
     rows = sharding.shard_evenly(many, 4).collect()
