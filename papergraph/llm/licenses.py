@@ -7,6 +7,21 @@ from pyspark.sql import functions as F
 
 from papergraph.llm.expressions import let, read_table
 
+#: Names and versions of the GNU licences, with the words that only their full text has.
+_APPLIES = "This License Agreement applies to any software library or other program which contains a notice placed by the copyright holder or other authorized party saying it may be distributed under the terms of this"
+GNU = {
+    "GPL-2.0": ("General", "2", "This License applies to any program or other work which contains a notice placed by the copyright holder saying it may be distributed under the terms of this General Public License."),
+    "GPL-3.0": ("General", "3", '"This License" refers to version 3 of the GNU General Public License.'),
+    "LGPL-2.0": ("Library General", "2", f'{_APPLIES.replace("software library or other program", "software library")} Library General Public License (also called "this License").'),
+    "LGPL-2.1": ("Lesser General", "2.1", f'{_APPLIES} Lesser General Public License (also called "this License").'),
+    "LGPL-3.0": ("Lesser General", "3", 'As used herein, "this License" refers to version 3 of the GNU Lesser General Public License, and the "GNU GPL" refers to version 3 of the GNU General Public License.'),
+    "AGPL-3.0": ("Affero General", "3", '"This License" refers to version 3 of the GNU Affero General Public License.'),
+}
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
 #: Sentences of licence texts and notices by identifier.
 SENTENCES = {
     "mit-notice": "Released under the MIT License.",
@@ -21,15 +36,40 @@ SENTENCES = {
     "apache-notice": "Licensed under the Apache License, Version 2.0.",
     "apache-header": 'Licensed under the Apache License, Version 2.0 (the "License");',
     "apache-comply": "you may not use this file except in compliance with the License.",
-    "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
     "gpl-free": "This program is free software:",
-    "gpl3-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "cc-by-notice": "Licensed under CC BY 4.0.",
-    "cc-by-sa-notice": "Licensed under CC BY-SA 4.0.",
-    "cc-by-nc-notice": "Licensed under CC BY-NC 4.0.",
     "unlicense-domain": "This is free and unencumbered software released into the public domain.",
+    "apache-text": '"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1 through 9 of this document.',
+    "mpl2-text": '"Covered Software" means Source Code Form to which the initial Contributor has attached the notice in Exhibit A, the Executable Form of such Source Code Form, and Modifications of such Source Code Form, in each case including portions thereof.',
+    "cc0-text": 'A Work made available under CC0 may be protected by copyright and related or neighboring rights ("Copyright and Related Rights").',
+    "cc0-notice": "Licensed under CC0 1.0.",
+    "cc0-notice-2": "This work is licensed under CC0 1.0 Universal.",
 }
+for _id, (_name, _version, _text) in GNU.items():
+    _terms = f"you can redistribute it and/or modify it under the terms of the GNU {_name} Public License"
+    SENTENCES |= {
+        f"{_id}-text": _text,
+        f"{_id}-notice": f"This work is licensed under the GNU {_name} Public License, version {_version}.",
+        f"{_id}-later": f"{_terms} as published by the Free Software Foundation, either version {_version} of the License, or (at your option) any later version.",
+        f"{_id}-only": f"{_terms} as published by the Free Software Foundation, version {_version} of the License.",
+        f"{_id}-only-2": f"{_terms} version {_version} as published by the Free Software Foundation.",
+    }
+for _id, _name in CREATIVE_COMMONS.items():
+    SENTENCES |= {
+        f"{_id}-notice": f"Licensed under CC {_id} 4.0.",
+        f"{_id}-notice-2": f"This work is licensed under CC {_id} 4.0.",
+        f"{_id}-notice-3": f"This work is licensed under a Creative Commons {_name} 4.0 International License.",
+        f"{_id}-notice-4": f"This work is licensed under the Creative Commons {_name} 4.0 International License.",
+        f"{_id}-text": f'By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this Creative Commons {_name} 4.0 International Public License ("Public License").',
+    }
+
+#: Wordings that differ by holder, program or edition, and the one that the sentences have.
+WORDINGS = (
+    (r"(?i)\bneither the names? of [^\r\n]{1,200}? nor the names of (?:(?:its|their|any|other) )?contributors may", "Neither the name of the copyright holder nor the names of its contributors may"),
+    (r"(?i)\bis free software[;:,](?= you can redistribute)", ". This program is free software:"),
+    (r"(?i)\bfree software foundation;", "Free Software Foundation,"),
+    (r"(?i)\bhas waived all copyright and related or neighbou?ring rights to\b", ". Licensed under CC0 1.0. "),
+)
 
 #: Licences and the identifiers that must follow each other; the identifier left out tells BSD apart.
 RULES = (
@@ -41,16 +81,21 @@ RULES = (
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("Apache-2.0", ("apache-notice",)),
     ("Apache-2.0", ("apache-header", "apache-comply")),
-    ("GPL-3.0", ("gpl3-notice",)),
-    ("GPL-3.0-or-later", ("gpl-free", "gpl3-terms")),
     ("MPL-2.0", ("mpl2-notice",)),
-    ("CC-BY-4.0", ("cc-by-notice",)),
-    ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
-    ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
     ("Unlicense", ("unlicense-domain",)),
+    ("Apache-2.0", ("apache-text",)),
+    ("MPL-2.0", ("mpl2-text",)),
+    *[("CC0-1.0", (i,)) for i in ("cc0-text", "cc0-notice", "cc0-notice-2")],
+    *[(i, (f"{i}-{part}",)) for i in GNU for part in ("text", "notice")],
+    *[(i, ("gpl-free", f"{i}-{part}")) for i in GNU for part in ("only", "only-2")],
+    *[(f"{i}-or-later", ("gpl-free", f"{i}-later")) for i in GNU],
+    # Full texts end in a sample of the notice, which grants nothing.
+    *[(i, (f"{i}-text", "gpl-free", f"{i}-later")) for i in GNU],
+    *[(f"CC-{i}-4.0", (f"{i}-{part}",)) for i in CREATIVE_COMMONS for part in ("notice", "notice-2", "notice-3", "notice-4", "text")],
 )
 
-SENTENCE_END = r"(?<=[.;:!?])\s+"
+#: The full stop of "v. 2.0" ends no sentence.
+SENTENCE_END = r"(?<=[.;:!?])(?<!\bv\.)\s+"
 
 
 def normalised(sentence: Column) -> Column:
@@ -67,12 +112,12 @@ def sentence_ids(text: Column, known: dict[str, str]) -> Column:
 
 
 def matched(ids: Column) -> Column:
-    """Licences whose rule matches; a longer rule hides the shorter ones that it begins with."""
+    """Licences whose rule matches; a longer rule hides the shorter ones that it contains."""
     line = F.concat(F.lit(" "), F.array_join(ids, " "), F.lit(" "))
     found = []
     for name, rule in RULES:
         text = " " + " ".join(rule) + " "
-        longer = [" " + " ".join(r) + " " for _, r in RULES if len(r) > len(rule) and r[: len(rule)] == rule]
+        longer = [" " + " ".join(r) + " " for _, r in RULES if len(r) > len(rule) and text in " " + " ".join(r) + " "]
         rest = line
         for other in longer:
             rest = F.replace(rest, F.lit(other), F.lit(" "))
@@ -92,6 +137,8 @@ def licenses(spark: SparkSession, text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
 
     def of(source: Column) -> Column:
+        for pattern, wording in WORDINGS:
+            source = F.regexp_replace(source, pattern, wording)
         return let(sentence_ids(source, known), lambda ids: F.when(F.size(ids) > 0, matched(ids)).otherwise(F.array().cast("array<string>")))
 
     by_line = F.regexp_replace(text, r"[^\S\n]*\n\s*", ".\n")

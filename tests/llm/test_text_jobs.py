@@ -201,6 +201,26 @@ def test_licenses(spark):
     assert got == [["MIT"], ["BSD-2-Clause"], ["BSD-3-Clause"], ["MIT"], [], []]
 
 
+def test_common_licence_notices_and_texts(spark):
+    # Made-up documents around real licence sentences.
+    bsd = " ".join(licenses.SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"))
+    gpl = "{} is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as published by\nthe Free Software Foundation; either version {} of the License, or\n(at your option) any later version."
+    rows = {
+        bsd.replace("the copyright holder nor", "Example Inc. nor"): "BSD-3-Clause",
+        gpl.format("This program", "General", "2"): "GPL-2.0-or-later",
+        gpl.format("This library", "Lesser General", "2.1"): "LGPL-2.1-or-later",
+        gpl.format("Example", "Affero General", "3"): "AGPL-3.0-or-later",
+        "0. Definitions.\n\n  \"This License\" refers to version 3 of the GNU General Public License.\n\n" + gpl.format("This program", "General", "3"): "GPL-3.0",
+        licenses.SENTENCES["apache-text"]: "Apache-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": "MPL-2.0",
+        "To the extent possible under law, A. Person has waived all copyright and related or neighboring rights to Example.": "CC0-1.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+    }
+    frame = spark.createDataFrame(list(rows.items()), "text string, licence string")
+    got = frame.select("licence", licenses.licenses(spark, F.col("text")).alias("found")).collect()
+    assert [r["found"] for r in got] == [[r["licence"]] for r in got]
+
+
 def test_jobs_run_over_sample_tables_with_odd_rows(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     n = spark.read.parquet(f"{folder}/documents.parquet").count()
