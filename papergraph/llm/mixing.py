@@ -11,6 +11,10 @@ from papergraph.runtime import fresh_work_path
 MAX_EPOCHS = 3
 CELLS = 1024
 SEED = 17
+DRAWS = 1 << 62
+#: A document over this part of what a source has still to give counts as long.
+LONG = 0.01
+STEPS = "array<struct<low:double,high:double,last:long>>"
 
 
 def cycling_weights(sources: DataFrame) -> DataFrame:
@@ -39,15 +43,46 @@ def fill(sources: DataFrame, max_epochs: float = MAX_EPOCHS) -> DataFrame:
         level, clamped = (total - (held or 0.0)) / weight, n
 
 
+def _taken(steps: Column, size: Column, draw: Column) -> Column:
+    """Whether a step takes the document: each takes one range of sizes up to a point of the seeded order."""
+    return F.exists(steps, lambda s: (size > s["low"]) & (size <= s["high"]) & (draw <= s["last"]))
+
+
+def _next_step(rows: DataFrame) -> DataFrame:
+    """How far each source's ``rows`` fit into its ``gap`` in the seeded order, and the size that stopped them."""
+    bounds = [F.first(c).alias(c) for c in ("gap", "low", "high")]
+    cells = rows.groupBy("source", "cell").agg(F.sum("size").alias("n"), F.max("draw").alias("end"), *bounds)
+    cells = cells.withColumn("upto", F.expr("sum(n) over (partition by source order by cell)"))
+    fits = F.col("upto") <= F.col("gap")
+    whole = cells.groupBy("source").agg(F.max(F.when(fits, F.col("end"))).alias("end"), F.max(F.when(fits, F.col("upto"))).alias("upto"), *bounds)
+    edge = cells.filter(~fits & (F.col("upto") - F.col("n") <= F.col("gap"))).select("source", "cell", (F.col("upto") - F.col("n")).alias("before"))
+    same = F.col("a.source").eqNullSafe(F.col("b.source"))
+    ranked = (
+        rows.alias("a").join(edge.alias("b"), same & (F.col("a.cell") == F.col("b.cell")))
+        .groupBy("a.source", "draw").agg(F.sum("size").alias("n"), F.max("size").alias("size"), F.first("before").alias("before"), F.first("gap").alias("gap"))
+        .withColumn("sum", F.expr("before + sum(n) over (partition by source order by draw)"))
+    )
+    fits = F.col("sum") <= F.col("gap")
+    cuts = ranked.groupBy("source").agg(
+        F.max(F.when(fits, F.col("draw"))).alias("draw"), F.max(F.when(fits, F.col("sum"))).alias("sum"),
+        F.min(F.when(~fits, F.struct("draw", "size")))["size"].alias("blocked"),
+    )
+    return whole.alias("a").join(cuts.alias("b"), same, "left").select(
+        "a.source", "low", "high", F.coalesce("draw", "end", F.lit(-1)).alias("last"), F.coalesce("sum", "upto", F.lit(0)).alias("added"), "blocked"
+    )
+
+
 def mix(docs: DataFrame, size: Column, weigh=cycling_weights, max_epochs: int = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
     """Adds ``size``, ``source_size``, ``target`` and ``copies`` to every document.
 
-    Every document of a source is taken as often as the target holds the source whole. What is
-    left of the target is filled with documents in a seeded random order, then with the one
-    document that fits the remaining gap best. No window sees a whole source: sums over cells of
-    the random order find the cell in which the target is met, and only that cell's rows are
-    ranked. Reruns take the same documents. Null is a source of its own; rows with equal ids and
-    sources are taken or left together. Columns of these names in ``docs`` are replaced.
+    Every document of a source is taken as often as the target holds the source whole. The rest is
+    filled in a seeded random order: first with documents that are long against it, by their share
+    of the source, then with short ones, then with whatever still fits, and last with the document
+    that brings the source closer. So a long document leaves no gap that short ones could fill. No window sees a
+    whole source: sums over cells of the random order find the cell in which the rest is met, and
+    only that cell's rows are ranked. Reruns take the same documents. Null is a source of its own;
+    rows with equal ids, sources and sizes are taken or left together. Columns of these names in
+    ``docs`` are replaced.
     """
     spark = docs.sparkSession
     new = ("size", "source_size", "target", "copies")
@@ -55,7 +90,7 @@ def mix(docs: DataFrame, size: Column, weigh=cycling_weights, max_epochs: int =
     sized = docs.select(*[c for c in docs.columns if c not in new], size.cast("long").alias("size"))
     path = fresh_work_path(spark, "mixing")
     sized.select("source", "size", draw.alias("draw")).write.parquet(f"{path}/sizes")
-    sizes = spark.read.parquet(f"{path}/sizes").withColumn("cell", F.expr(f"draw div {(1 << 62) // CELLS}L"))
+    sizes = spark.read.parquet(f"{path}/sizes").withColumn("cell", F.expr(f"draw div {DRAWS // CELLS}L"))
 
     weigh(sizes.groupBy("source").agg(F.sum("size").alias("source_size"))).write.parquet(f"{path}/sources")
     sources = fill(spark.read.parquet(f"{path}/sources"), max_epochs)
@@ -63,47 +98,55 @@ def mix(docs: DataFrame, size: Column, weigh=cycling_weights, max_epochs: int =
     sources = sources.withColumn("whole", whole.cast("long"))
     sources = sources.withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
 
-    same = F.col("a.source").eqNullSafe(F.col("b.source"))
-    cells = sizes.groupBy("source", "cell").agg(F.sum("size").alias("n")).withColumn(
-        "before", F.expr("sum(n) over (partition by source order by cell) - n")
-    )
-    edge = (
-        cells.alias("a").join(sources.alias("b"), same)
-        .filter("a.before < b.rest and a.before + a.n >= b.rest")
-        .select("a.source", "a.cell", "a.before", "b.rest")
-    )
-    ranked = (
-        sizes.alias("a").join(edge.alias("b"), same & (F.col("a.cell") == F.col("b.cell")))
-        .groupBy("a.source", "draw").agg(F.sum("size").alias("n"), F.first("before").alias("before"), F.first("rest").alias("rest"))
-        .withColumn("taken", F.expr("before + sum(n) over (partition by source order by draw)"))
-    )
-    cuts = ranked.groupBy("source").agg(
-        F.max(F.when(F.col("taken") <= F.col("rest"), F.col("draw"))).alias("in_cell"),
-        F.max(F.when(F.col("taken") <= F.col("rest"), F.col("taken"))).alias("taken"),
-        F.min("draw").alias("first_draw"),
-        F.first("before").alias("before"),
-    )
-    plan = sources.alias("a").join(cuts.alias("b"), same, "left").select(
-        "a.*",
-        F.coalesce("in_cell", F.col("first_draw") - 1, F.lit(-1)).alias("last_draw"),
-        (F.col("rest") - F.coalesce("taken", "before", F.lit(0))).alias("gap"),
-    )
-    plan.write.parquet(f"{path}/cuts")
+    share = F.when(F.col("source_size") > 0, F.col("rest") / F.col("source_size")).otherwise(0.0)
+    sources = sources.withColumn("share", share * float(DRAWS))
 
-    # One more document fills the gap that the seeded order leaves, if it brings the source closer.
-    plan = spark.read.parquet(f"{path}/cuts")
+    same = F.col("a.source").eqNullSafe(F.col("b.source"))
+    plan = sources.select("*", F.col("rest").alias("gap"), F.col("rest").alias("limit"), F.array().cast(STEPS).alias("steps"))
+    turn = 0
+    while True:
+        plan.write.parquet(f"{path}/plan_{turn}")
+        plan = spark.read.parquet(f"{path}/plan_{turn}")
+        # First long documents by their share, then short ones, then whatever still fits.
+        long = F.col("rest") * LONG
+        low = long if turn == 0 else F.lit(0.0)
+        high = F.least("limit", F.greatest(long, F.lit(1.0))) if turn == 1 else F.col("limit")
+        until = F.col("share") if turn == 0 else F.lit(float(DRAWS))
+        bounds = plan.select("source", "gap", "steps", low.alias("low"), high.alias("high"), until.alias("until"))
+        rows = (
+            sizes.alias("a").join(bounds.alias("b"), same)
+            .filter((F.col("size") > F.col("low")) & (F.col("size") <= F.col("high")) & (F.col("draw") < F.col("until")))
+            .filter(~_taken(F.col("steps"), F.col("size"), F.col("draw")))
+            .select("a.source", "size", "draw", "cell", "gap", "low", "high")
+        )
+        _next_step(rows).write.parquet(f"{path}/steps_{turn}")
+        step = spark.read.parquet(f"{path}/steps_{turn}")
+        if turn > 1 and step.isEmpty():
+            break
+        gap = F.col("gap") - F.coalesce("added", F.lit(0))
+        # Later steps leave out sizes that did not fit, so that they come to an end.
+        limit = F.least(gap, F.col("blocked") - 1) if turn > 1 else gap
+        steps = F.when(F.col("last") >= 0, F.concat("steps", F.array(F.struct("low", "high", "last")).cast(STEPS))).otherwise(F.col("steps"))
+        plan = plan.alias("a").join(step.alias("b"), same, "left").select(
+            *[f"a.{c}" for c in sources.columns], gap.alias("gap"), limit.alias("limit"), steps.alias("steps")
+        )
+        turn += 1
+
+    # One more document fills the gap that is left, if it brings the source closer.
     miss = F.abs(F.col("gap") - F.col("size"))
     fillers = (
         sizes.alias("a").join(plan.alias("b"), same)
-        .filter((F.col("draw") > F.col("last_draw")) & (miss < F.col("gap")))
+        .filter((miss < F.col("gap")) & ~_taken(F.col("steps"), F.col("size"), F.col("draw")))
         .groupBy("a.source").agg(F.min(F.struct(miss, "draw"))["draw"].alias("filler"))
     )
     plan.alias("a").join(fillers.alias("b"), same, "left").select("a.*", "filler").write.parquet(f"{path}/plan")
 
     plan = spark.read.parquet(f"{path}/plan").withColumnRenamed("source", "mixed_source")
     joined = sized.join(plan, sized["source"].eqNullSafe(plan["mixed_source"]))
-    copies = F.col("whole") + F.when((draw <= F.col("last_draw")) | (draw == F.col("filler")), 1).otherwise(0)
-    return joined.select(*sized.columns, "source_size", "target", copies.alias("copies"))
+    # Documents of no size cost nothing and come by their share.
+    once = _taken(plan["steps"], sized["size"], draw) | (draw == plan["filler"]) | ((sized["size"] == 0) & (draw < plan["share"]))
+    copies = plan["whole"] + F.when(once, 1).otherwise(0)
+    return joined.select(*[sized[c] for c in sized.columns], plan["source_size"], plan["target"], copies.alias("copies"))
 
 
 def word_count(text: Column) -> Column:

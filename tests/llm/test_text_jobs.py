@@ -95,6 +95,16 @@ def test_mix_clamps_and_reshares(spark, docs, empty):
     assert mixing.repeat_to_weights(empty).count() == 0
 
 
+def test_mix_meets_its_target_beside_a_very_long_document(spark):
+    # Forty sources, so forty orders, of 300 short documents and a long one each.
+    size = F.when(F.col("id") % 301 == 0, 30_000).otherwise(100 + F.col("id") * 7919 % 401)
+    many = spark.range(40 * 301).select(F.col("id").alias("doc_id"), F.expr("id div 301").alias("source"), size.alias("words"))
+    mixed = mixing.mix(many, F.col("words"), max_epochs=0.3)
+    sums = mixed.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.first("target").alias("target"), F.max(F.col("copies") * F.col("size")).alias("most")).collect()
+    assert len(sums) == 40 and all(abs(r["taken"] - r["target"]) <= 100 for r in sums)
+    assert 0 < sum(r["most"] == 30_000 for r in sums) < 40
+
+
 def test_near_duplicates(spark, docs, empty):
     got = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert got == {1: (1, 2), 2: (1, 2), 3: (1, 2), 4: (4, 1), 5: (5, 1), 6: (5, 1), 7: (7, 0)}
