@@ -79,3 +79,12 @@ def test_namesake_report_counts_spellings(spark):
     pairs = entities.author_pairs(cleaning.clean_records(tables.paper_records()))
     for row in pairs.groupBy("author_id").agg({"family": "count"}).limit(5).collect():
         assert row[1] >= 1
+
+
+def test_concept_communities_settle_on_a_long_path_of_single_links(spark):
+    path = [(f"c{i:02}", f"c{i + 1:02}", 1) for i in range(8)]
+    links = spark.createDataFrame(path, "concept_a string, concept_b string, papers long")
+    label = {r["concept"]: r["community"] for r in communities.concept_communities(links).collect()}
+    near = {c: [label[b if c == a else a] for a, b, _ in path if c in (a, b)] for c in label}
+    assert len(label) == 9
+    assert all(label[c] == min(set(n), key=lambda x: (-n.count(x), x)) for c, n in near.items())
