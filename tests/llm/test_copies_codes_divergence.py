@@ -121,4 +121,4 @@ def test_divergence_by_hand(spark):
     assert got["de", "a", "pair", ""][0] == gap(a, none) and got["de", "a", "pair", "c"][0] == gap(a, c)
     assert got["", "a", "pair", "b"] == (0, 1)
     assert got["de", "a", "term", "Éa"] == (share(1, 5) - share(1, 7), 1)
-    assert ("de", "a", "term", "rot") not in got and got["de", "", "term", "rot"][0] == share(1, 2) - share(4, 7)
+    assert ("de", "a", "term", "rot") not in got and got["de", "", "term", "blau"][0] == share(1, 2) - share(2, 7)
