@@ -34,9 +34,11 @@ def survivor_order(year_col: str = "pub_year") -> list[Column]:
 
     The newest year first, then title, abstract, categories, author entries and
     journal reference ascending, nulls last throughout. Rows that tie on all of
-    these are told apart by the newer update date, the longer version list and
-    the remaining raw columns, so the choice never depends on input order.
+    these are told apart by the newer update date, the longer version list, the
+    later last and the earlier first version date and the remaining raw columns,
+    so the choice never depends on input order.
     """
+    created = F.transform(F.col("versions"), lambda v: parse_created(v.getField("created")))
     return [
         F.col(year_col).desc_nulls_last(),
         F.col("title").asc_nulls_last(),
@@ -46,6 +48,8 @@ def survivor_order(year_col: str = "pub_year") -> list[Column]:
         F.col("journal_ref").asc_nulls_last(),
         F.col("update_date").desc_nulls_last(),
         F.size(F.col("versions")).desc(),
+        F.array_max(created).desc_nulls_last(),
+        F.array_min(created).asc_nulls_last(),
         F.col("versions").asc_nulls_last(),
         F.col("authors_parsed").asc_nulls_last(),
         F.col("submitter").asc_nulls_last(),
@@ -162,18 +166,6 @@ def quarantine_reasons(raw: DataFrame) -> DataFrame:
     return null_ids.unionByName(flagged)
 
 
-def quarantine_rejected_records(raw: DataFrame, side_path: str | None = None) -> DataFrame:
-    """Flags rejected raw rows; writes them in full to ``side_path`` when given.
-
-    Returns ``(id, reason, raw_year)``, one row per flagged raw row.
-    """
-    flagged = quarantine_reasons(raw)
-    if side_path is not None:
-        flagged.write.mode("overwrite").parquet(side_path)
-        flagged = flagged.sparkSession.read.parquet(side_path)
-    return flagged.select("id", "reason", "raw_year")
-
-
 def duplicate_id_report(raw: DataFrame) -> DataFrame:
     """Ids that occur in more than one raw row, with how many rows and distinct rows."""
     keyed = raw.where(F.col("id").isNotNull()).select(
@@ -227,7 +219,9 @@ dated AS (
 ranked AS (
     SELECT *,
            string_split(categories, ' ') AS split_categories,
-           list_transform(authors_parsed, lambda e: e[1:2]) AS authors_parsed_cleaned
+           list_transform(authors_parsed, lambda e: e[1:2]) AS authors_parsed_cleaned,
+           list_transform(versions, lambda v: try_strptime(v.created, '%a, %-d %b %Y %H:%M:%S GMT'))
+               AS created
     FROM dated
     WHERE id IS NOT NULL
 ),
@@ -239,6 +233,7 @@ survivors AS (
                         abstract ASC NULLS LAST, split_categories ASC NULLS LAST,
                         authors_parsed_cleaned ASC NULLS LAST, journal_ref ASC NULLS LAST,
                         update_date DESC NULLS LAST, len(versions) DESC NULLS LAST,
+                        list_max(created) DESC NULLS LAST, list_min(created) ASC NULLS LAST,
                         versions ASC NULLS LAST, authors_parsed ASC NULLS LAST,
                         submitter ASC NULLS LAST, authors ASC NULLS LAST,
                         comments ASC NULLS LAST, doi ASC NULLS LAST,

@@ -1,18 +1,10 @@
-"""Graph operators over the seven tables: unified views, integrity checks and lookups.
-
-Lookups take a DataFrame of requests, so one job answers a whole batch. Seeds
-are matched exactly; they are small next to the graph and joined onto it
-before any fan-out, so work grows with the answers, never with all pairs of
-papers.
-"""
+"""Graph operators over the seven tables: unified views, integrity checks and shape."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from papergraph.operators import entities
-
 NODE_TABLES = ("papers", "authors", "categories", "concepts")
 
 
@@ -180,87 +172,11 @@ def check_integrity(graph, fail: bool = True) -> DataFrame:
     return report.sparkSession.createDataFrame(rows, report.schema)
 
 
-# Lookups ---------------------------------------------------------------------
-
-
 def seeds(requests: DataFrame, kind: str) -> DataFrame:
     """``(request_id, value)`` of one kind of lookup request."""
     return requests.where(F.col("kind") == kind).select("request_id", "value")
 
 
-def papers_in_category(graph, requests: DataFrame) -> DataFrame:
-    """``(request_id, category, paper_id, title, pub_year)`` for category lookups."""
-    asked = seeds(requests, "category").withColumnRenamed("value", "category")
-    members = (
-        graph.contains.select(F.col("id").alias("paper_id"), "category")
-        .join(asked, on="category")
-        .select("request_id", "category", "paper_id")
-        .distinct()
-    )
-    return members.join(
-        graph.papers.select(F.col("id").alias("paper_id"), "title", "pub_year"), on="paper_id"
-    ).select("request_id", "category", "paper_id", "title", "pub_year")
-
-
-def authors_of_paper(graph, requests: DataFrame) -> DataFrame:
-    """``(request_id, paper_id, author_id, full_name_normalised)`` for paper lookups."""
-    asked = seeds(requests, "paper").withColumnRenamed("value", "paper_id")
-    return (
-        graph.wrote.join(asked, on="paper_id")
-        .select("request_id", "paper_id", "author_id", "full_name_normalised")
-        .distinct()
-    )
-
-
-def other_papers_by_author(graph, requests: DataFrame) -> DataFrame:
-    """``(request_id, paper_id, author_id, other_paper_id)``: what else a paper's authors wrote."""
-    seed_authors = authors_of_paper(graph, requests).select("request_id", "paper_id", "author_id")
-    written = graph.wrote.select("author_id", F.col("paper_id").alias("other_paper_id")).distinct()
-    return (
-        seed_authors.join(written, on="author_id")
-        .where(F.col("other_paper_id") != F.col("paper_id"))
-        .select("request_id", "paper_id", "author_id", "other_paper_id")
-        .distinct()
-    )
-
-
-def papers_of_author(graph, requests: DataFrame) -> DataFrame:
-    """``(request_id, author_id, paper_id, pub_year)`` for lookups by canonical name."""
-    asked = seeds(requests, "author").withColumnRenamed("value", "full_name_normalised")
-    matched = graph.authors.join(asked, on="full_name_normalised").select("request_id", "author_id")
-    written = graph.wrote.select("author_id", "paper_id").distinct()
-    return (
-        matched.join(written, on="author_id")
-        .join(graph.papers.select(F.col("id").alias("paper_id"), "pub_year"), on="paper_id")
-        .select("request_id", "author_id", "paper_id", "pub_year")
-        .distinct()
-    )
-
-
-def related_papers(graph, requests: DataFrame, level: str) -> DataFrame:
-    """``(request_id, paper_id, other_paper_id)``: papers sharing the seed's field or subcategory.
-
-    ``level`` is ``"field"`` or ``"subcategory"``; the latter matches on the
-    (field, subcategory) pair. Labels are compared exactly and a null label
-    matches nothing. The seed's own labels are found first, so only papers
-    carrying one of them are ever touched.
-    """
-    keys = {"field": ["field"], "subcategory": ["field", "subcategory"]}[level]
-    labels = entities.paper_labels(graph.contains, graph.mapping).select("paper_id", *keys)
-    for key in keys:
-        labels = labels.where(F.col(key).isNotNull())
-    labels = labels.distinct()
-    asked = seeds(requests, "paper").withColumnRenamed("value", "paper_id")
-    seed_labels = asked.join(labels, on="paper_id").select("request_id", "paper_id", *keys)
-    others = labels.withColumnRenamed("paper_id", "other_paper_id")
-    return (
-        seed_labels.join(others, on=keys)
-        .where(F.col("other_paper_id") != F.col("paper_id"))
-        .select("request_id", "paper_id", "other_paper_id")
-        .distinct()
-    )
-
-
 # Shape of the graph -----------------------------------------------------------
 
 

@@ -1,10 +1,11 @@
 """Iterative graph algorithms: PageRank, coauthorship, components and distances.
 
 All of them iterate joins and aggregations over edge tables. Each round moves
-only vertex-sized state (ranks, labels, frontiers) across the shuffle next to
-an edge table that stays put, and lineage is cut regularly with reliable
-checkpoints in the shared folder, so a lost executor never replays more than a
-few rounds and plans stay small.
+only vertex-sized state (ranks, labels, frontiers) across the shuffle, and
+lineage is cut regularly with reliable checkpoints in the shared folder, so a
+lost executor never replays more than a few rounds and plans stay small.
+PageRank keeps its edges bucketed on disk by the end that a round starts from,
+so that they are read in place (see :func:`stored_edges`).
 
 PageRank here is the undamped-sum form of Brin and Page (1998):
 ``r(v) = (1 - d) + d * sum(r(u) / degree(u))`` over neighbours ``u``, starting
@@ -17,10 +18,15 @@ updating every vertex every round.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from papergraph.runtime import cut_lineage
+from papergraph.runtime import cut_lineage, fresh_work_path
 
 DAMPING = 0.85
 ROUNDS = 20
@@ -32,6 +38,9 @@ MAX_SWEEPS = 10_000
 
 GROUP = "grp"
 
+# A vertex with more than one in so many edges is dealt over several tasks.
+SHARE = 1000
+
 
 def paper_graph_edges(wrote: DataFrame, has_concept: DataFrame) -> DataFrame:
     """``(paper, other)``: distinct undirected paper-author and paper-concept pairs.
@@ -53,25 +62,63 @@ def paper_graph_edges(wrote: DataFrame, has_concept: DataFrame) -> DataFrame:
     )
 
 
-def _half_step(weights: DataFrame, edges: DataFrame, source: str, target: str, damping: float):
+@dataclass(frozen=True)
+class StoredEdges:
+    """Edges in buckets of their ``ends``; heavy vertices' edges have several values of ``deal``."""
+
+    table: DataFrame
+    ends: tuple[str, ...]
+    limit: int
+
+    def join(self, weights: DataFrame) -> DataFrame:
+        """Every edge with the weight ``w`` of its vertex; ``weights`` also has the vertex's degree ``deg``."""
+        last = F.ceil(F.col("deg") / self.limit).cast("int") - 1
+        dealt = weights.select(*self.ends, "w", F.explode(F.sequence(F.lit(0), last)).alias("deal"))
+        return self.table.join(dealt, on=[*self.ends, "deal"])
+
+
+@contextmanager
+def stored_edges(edges: DataFrame, *ends: tuple[str, ...]) -> Iterator[list[StoredEdges]]:
+    """Writes ``edges`` once for each of ``ends``, the columns that name a vertex to start from.
+
+    The tables are bucketed by these columns, so joining a round's weights to them shuffles the
+    weights only. A vertex with more than a thousandth of all edges, of which there are fewer than
+    a thousand, is cut: its edges are dealt over several buckets and its weight is sent to each.
+    """
+    spark = edges.sparkSession
+    edges = cut_lineage(edges)
+    limit = max(1, edges.count() // SHARE)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    names, stored = [], []
+    for end in ends:
+        heavy = edges.groupBy(*end).agg(F.count(F.lit(1)).alias("deg")).where(F.col("deg") > limit)
+        deal = F.pmod(F.xxhash64(*edges.columns), F.ceil(F.col("deg") / limit)).cast("int")
+        dealt = edges.join(F.broadcast(heavy), on=list(end), how="left").select(*edges.columns, F.coalesce(deal, F.lit(0)).alias("deal"))
+        names.append(f"edges_{uuid.uuid4().hex}")
+        writer = dealt.repartition(buckets, *end, "deal").write.bucketBy(buckets, *end, "deal").sortBy(*end, "deal")
+        writer.option("path", fresh_work_path(spark, "edges")).saveAsTable(names[-1])
+        stored.append(StoredEdges(spark.table(names[-1]), end, limit))
+    try:
+        yield stored
+    finally:
+        for name in names:
+            spark.sql(f"DROP TABLE {name}")
+
+
+def _half_step(weights: DataFrame, edges: StoredEdges, target: str, damping: float) -> DataFrame:
     """One side's new ranks from the other side's ``rank / degree`` weights.
 
-    Returns ``(grp, target, rank, weight)``; a vertex's degree is the number of
+    Returns ``(grp, target, rank, w, deg)``; a vertex's degree is the number of
     its (distinct) edges, counted in the same aggregation.
     """
-    spread = (
-        edges.join(weights, on=[GROUP, source])
-        .groupBy(GROUP, target)
-        .agg(F.sum("w").alias("s"), F.count(F.lit(1)).alias("deg"))
-    )
+    spread = edges.join(weights).groupBy(GROUP, target).agg(F.sum("w").alias("s"), F.count(F.lit(1)).alias("deg"))
     rank = F.lit(1.0 - damping) + F.lit(damping) * F.col("s")
-    return spread.select(
-        GROUP, target, rank.alias("rank"), (rank / F.col("deg")).alias("w"), "deg"
-    )
+    return spread.select(GROUP, target, rank.alias("rank"), (rank / F.col("deg")).alias("w"), "deg")
 
 
-def _initial_weights(edges: DataFrame, side: str) -> DataFrame:
-    return edges.groupBy(GROUP, side).agg((F.lit(1.0) / F.count(F.lit(1))).alias("w"))
+def _initial_weights(edges: StoredEdges) -> DataFrame:
+    degree = edges.table.groupBy(*edges.ends).agg(F.count(F.lit(1)).alias("deg"))
+    return degree.withColumn("w", F.lit(1.0) / F.col("deg"))
 
 
 def _finish(papers: DataFrame, ranks: DataFrame, damping: float) -> DataFrame:
@@ -94,19 +141,14 @@ def bipartite_pagerank(
     """
     if rounds < 1:
         raise ValueError("rounds must be at least 1")
-    edges = cut_lineage(edges.repartition(GROUP, "paper"))
-    # Round 0 is all ones; walk the chain that ends at the papers' round.
-    side = "paper" if rounds % 2 == 0 else "other"
-    weights = _initial_weights(edges, side)
-    ranks = None
-    for step in range(1, rounds + 1):
-        target = "other" if side == "paper" else "paper"
-        ranks = _half_step(weights, edges, side, target, damping)
-        weights = ranks.select(GROUP, target, "w")
-        side = target
-        if step % CHECKPOINT_EVERY == 0 and step < rounds:
-            ranks = cut_lineage(ranks)
-            weights = ranks.select(GROUP, target, "w")
+    with stored_edges(edges, (GROUP, "paper"), (GROUP, "other")) as (by_paper, by_other):
+        # Round 0 is all ones; walk the chain that ends at the papers' round.
+        turns = [(by_other, "paper"), (by_paper, "other")]
+        ranks = _initial_weights(turns[(rounds - 1) % 2][0])
+        for step in range(1, rounds + 1):
+            ranks = _half_step(ranks, *turns[(rounds - step) % 2], damping)
+            if step % CHECKPOINT_EVERY == 0 or step == rounds:
+                ranks = cut_lineage(ranks)
     return _finish(papers, ranks, damping)
 
 
@@ -130,34 +172,31 @@ def bipartite_pagerank_converged(
     ``P + rho / (1 - rho) * (P - P_previous)`` before sweeping on.
     """
     rho = damping * damping
-    edges = cut_lineage(edges.repartition(GROUP, "paper"))
-    weights = _initial_weights(edges, "paper")
     previous = None
-    ranks = None
-    for sweep in range(1, MAX_SWEEPS + 1):
-        others = _half_step(weights, edges, "paper", "other", damping)
-        ranks = _half_step(others.select(GROUP, "other", "w"), edges, "other", "paper", damping)
-        check = sweep % check_every == 0
-        if check or sweep % check_every == check_every - 1:
-            ranks = cut_lineage(ranks)
-        if check and previous is not None:
-            change = (
-                ranks.join(previous, on=[GROUP, "paper"])
-                .agg(F.max(F.abs(F.col("rank") - F.col("prev_rank"))).alias("d"))
-                .first()["d"]
-            )
-            if change is None or change <= tolerance:
-                break
-            jump = F.col("rank") + F.lit(rho / (1.0 - rho)) * (F.col("rank") - F.col("prev_rank"))
-            ranks = cut_lineage(
-                ranks.join(previous, on=[GROUP, "paper"]).select(
-                    GROUP, "paper", jump.alias("rank"), (jump / F.col("deg")).alias("w"), "deg"
+    with stored_edges(edges, (GROUP, "paper"), (GROUP, "other")) as (by_paper, by_other):
+        ranks = _initial_weights(by_paper)
+        for sweep in range(1, MAX_SWEEPS + 1):
+            ranks = _half_step(_half_step(ranks, by_paper, "other", damping), by_other, "paper", damping)
+            check = sweep % check_every == 0
+            if check or sweep % check_every == check_every - 1:
+                ranks = cut_lineage(ranks)
+            if check and previous is not None:
+                change = (
+                    ranks.join(previous, on=[GROUP, "paper"])
+                    .agg(F.max(F.abs(F.col("rank") - F.col("prev_rank"))).alias("d"))
+                    .first()["d"]
                 )
-            )
-        previous = ranks.select(GROUP, "paper", F.col("rank").alias("prev_rank"))
-        weights = ranks.select(GROUP, "paper", "w")
-    else:
-        raise RuntimeError(f"PageRank did not converge to {tolerance} in {MAX_SWEEPS} sweeps")
+                if change is None or change <= tolerance:
+                    break
+                jump = F.col("rank") + F.lit(rho / (1.0 - rho)) * (F.col("rank") - F.col("prev_rank"))
+                ranks = cut_lineage(
+                    ranks.join(previous, on=[GROUP, "paper"]).select(
+                        GROUP, "paper", jump.alias("rank"), (jump / F.col("deg")).alias("w"), "deg"
+                    )
+                )
+            previous = ranks.select(GROUP, "paper", F.col("rank").alias("prev_rank"))
+        else:
+            raise RuntimeError(f"PageRank did not converge to {tolerance} in {MAX_SWEEPS} sweeps")
     return _finish(papers, ranks, damping)
 
 
@@ -173,20 +212,18 @@ def pagerank(
     directions of every undirected edge once. Returns ``(id, score)``; a vertex
     without edges scores ``1 - damping``.
     """
-    edges = cut_lineage(edges.repartition("src"))
-    degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weights = degree.select(F.col("src"), (F.lit(1.0) / F.col("deg")).alias("w"))
-    ranks = None
-    for step in range(1, rounds + 1):
-        sums = edges.join(weights, on="src").groupBy("dst").agg(F.sum("w").alias("s"))
-        ranks = sums.join(degree.withColumnRenamed("src", "dst"), on="dst").select(
-            F.col("dst").alias("id"),
-            (F.lit(1.0 - damping) + F.lit(damping) * F.col("s")).alias("rank"),
-            "deg",
-        )
-        if step % CHECKPOINT_EVERY == 0 and step < rounds:
-            ranks = cut_lineage(ranks)
-        weights = ranks.select(F.col("id").alias("src"), (F.col("rank") / F.col("deg")).alias("w"))
+    with stored_edges(edges, ("src",)) as (by_src,):
+        weights = _initial_weights(by_src)
+        degree = weights.select(F.col("src").alias("dst"), "deg")
+        for step in range(1, rounds + 1):
+            sums = by_src.join(weights).groupBy("dst").agg(F.sum("w").alias("s"))
+            ranks = sums.join(degree, on="dst").select(
+                F.col("dst").alias("src"), (F.lit(1.0 - damping) + F.lit(damping) * F.col("s")).alias("rank"), "deg"
+            )
+            if step % CHECKPOINT_EVERY == 0 or step == rounds:
+                ranks = cut_lineage(ranks)
+            weights = ranks.withColumn("w", F.col("rank") / F.col("deg"))
+        ranks = ranks.withColumnRenamed("src", "id")
     return vertices.join(ranks.select("id", "rank"), on="id", how="left").select(
         "id", F.coalesce("rank", F.lit(1.0 - damping)).alias("score")
     )

@@ -3,8 +3,8 @@
 Each function takes a session and a folder holding ``<table>.parquet`` files
 (``paper_records``, ``category_map``, ``paper_vectors``, ``record_changes``,
 ``lookup_requests``, ``tag_lexicon``) and returns the job's result as a
-DataFrame. Jobs that write tables (exports, staged copies, side tables) write
-under the shared folder named by ``spark.checkpoint.dir``.
+DataFrame. Jobs that write tables (exports, staged copies, side tables) publish
+them as releases under the shared folder named by ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from papergraph.operators import (
     embeddings,
     entities,
     learning,
+    lookups,
     network,
     refresh,
     similarity,
@@ -32,6 +33,7 @@ from papergraph.operators import changes as change_ops
 from papergraph.operators import graph as graph_ops
 from papergraph.operators.text import abstract_tokens, noun_tokens
 from papergraph.plans import graph_build
+from papergraph.releases import current, new_release, source_state
 from papergraph.runtime import cut_lineage, work_path
 from papergraph.sinks import csv_export
 from papergraph.streaming import changefeed
@@ -41,6 +43,7 @@ from papergraph.sources import TableFolder, read_staged_records
 LOG = logging.getLogger(__name__)
 
 FILES_PER_YEAR = 4
+SELECTED_YEARS = 2015, 2019
 
 
 def output_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
@@ -50,6 +53,13 @@ def output_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     return work_path(spark, name, *parts)
 
 
+def _published(spark: SparkSession, tables_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """Stores ``rows`` as the new release of a table and returns what was stored."""
+    with new_release(spark, output_path(spark, tables_dir, *name.split("/"))) as folder:
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_records(TableFolder(spark, tables_dir).paper_records())
 
@@ -72,35 +82,32 @@ def clean_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _cleaned(spark, tables_dir)
 
 
+def _staged(spark: SparkSession, tables_dir: str) -> str:
+    """Stages the dump by year in a new release and returns its folder."""
+    with new_release(spark, output_path(spark, tables_dir, "staged", "paper_records")) as folder:
+        cleaning.stage_by_year(TableFolder(spark, tables_dir).paper_records(), folder, FILES_PER_YEAR)
+    return folder
+
+
 def stage_records_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the raw dump partitioned by year and returns what reading it back gives."""
-    path = output_path(spark, tables_dir, "staged", "paper_records")
-    cleaning.stage_by_year(TableFolder(spark, tables_dir).paper_records(), path, FILES_PER_YEAR)
-    return read_staged_records(spark, path)
+    return read_staged_records(spark, _staged(spark, tables_dir))
 
 
 def clean_staged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stages the dump, then cleans the staged copy using its partition column as the year."""
-    path = output_path(spark, tables_dir, "staged", "paper_records")
-    cleaning.stage_by_year(TableFolder(spark, tables_dir).paper_records(), path, FILES_PER_YEAR)
-    return cleaning.clean_staged(spark, path)
+    return cleaning.clean_staged(spark, _staged(spark, tables_dir))
 
 
-def clean_selected_years(
-    spark: SparkSession, tables_dir: str, first_year: int = 2015, last_year: int = 2019
-) -> DataFrame:
-    """Cleaned papers of a range of years, from the staged copy without its earlier years."""
-    path = output_path(spark, tables_dir, "staged", "selected_years")
-    cleaning.stage_by_year(TableFolder(spark, tables_dir).paper_records(), path, FILES_PER_YEAR)
-    return cleaning.clean_staged(spark, path, first_year, last_year)
+def clean_selected_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned papers of :data:`SELECTED_YEARS`, from the staged copy without its earlier years."""
+    return cleaning.clean_staged(spark, _staged(spark, tables_dir), *SELECTED_YEARS)
 
 
 def quarantine_rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rows cleaning drops or cannot date; full rows go to a side folder."""
-    return cleaning.quarantine_rejected_records(
-        TableFolder(spark, tables_dir).paper_records(),
-        side_path=output_path(spark, tables_dir, "quarantine", "rejected_records"),
-    )
+    """Raw rows cleaning drops or cannot date; full rows go to a side table."""
+    flagged = cleaning.quarantine_reasons(TableFolder(spark, tables_dir).paper_records())
+    return _published(spark, tables_dir, "quarantine/rejected_records", flagged).select("id", "reason", "raw_year")
 
 
 def duplicate_id_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,16 +204,20 @@ def export_has_concept_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_export.has_concept_edges(_graph(spark, tables_dir).has_concept)
 
 
+def _exported(spark: SparkSession, tables_dir: str, graph: graph_build.GraphTables) -> DataFrame:
+    """Publishes the seven CSV folders together, in place of the last ones, and returns rows per table."""
+    with new_release(spark, output_path(spark, tables_dir, "exports", "graph")) as folder:
+        counts = graph_build.export_graph(graph, folder)
+    return spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint")
+
+
 def build_graph_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole job: writes the seven CSV folders and returns rows written per table."""
     tables = TableFolder(spark, tables_dir)
     graph = graph_build.materialized_graph(
         cleaning.clean_records(tables.paper_records()), tables.category_map()
     )
-    counts = graph_build.export_graph(graph, output_path(spark, tables_dir, "exports", "graph"))
-    return spark.createDataFrame(
-        sorted(counts.items()), "table_name string, row_count bigint"
-    )
+    return _exported(spark, tables_dir, graph)
 
 
 # Graph views, checks and lookups --------------------------------------------
@@ -231,32 +242,48 @@ def validate_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.select("table_name", "rule", "violations")
 
 
-def _lookup(spark: SparkSession, tables_dir: str):
-    return _graph(spark, tables_dir), TableFolder(spark, tables_dir).lookup_requests()
+def _lookup(spark: SparkSession, tables_dir: str, *names: str) -> tuple[lookups.StoredNeighbours, DataFrame]:
+    """The stored neighbours that a lookup needs, and the requests.
+
+    Tables are stored by the first lookup that needs them and again once the inputs change.
+    """
+    tables = TableFolder(spark, tables_dir)
+    state = source_state(spark, tables.path("paper_records"), tables.path("category_map"))
+    folders = {}
+    for name in names:
+        root = output_path(spark, tables_dir, "neighbours", name)
+        stored = current(spark, root)
+        if stored and stored.source == state:
+            folders[name] = stored.folder
+            continue
+        with new_release(spark, root, state) as folder:
+            lookups.store_neighbours(_graph(spark, tables_dir), name, folder)
+        folders[name] = folder
+    return lookups.StoredNeighbours(spark, folders), tables.lookup_requests()
 
 
 def papers_in_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph_ops.papers_in_category(*_lookup(spark, tables_dir))
+    return lookups.papers_in_category(*_lookup(spark, tables_dir, "papers_by_category"))
 
 
 def authors_of_paper(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph_ops.authors_of_paper(*_lookup(spark, tables_dir))
+    return lookups.authors_of_paper(*_lookup(spark, tables_dir, "authors_by_paper"))
 
 
 def other_papers_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph_ops.other_papers_by_author(*_lookup(spark, tables_dir))
+    return lookups.other_papers_by_author(*_lookup(spark, tables_dir, "authors_by_paper", "papers_by_author"))
 
 
 def papers_of_author(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph_ops.papers_of_author(*_lookup(spark, tables_dir))
+    return lookups.papers_of_author(*_lookup(spark, tables_dir, "papers_by_author"))
 
 
 def related_papers_by_subcategory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph_ops.related_papers(*_lookup(spark, tables_dir), level="subcategory")
+    return lookups.related_papers(*_lookup(spark, tables_dir, "fields_by_paper", "papers_by_field"), level="subcategory")
 
 
 def related_papers_by_field(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph_ops.related_papers(*_lookup(spark, tables_dir), level="field")
+    return lookups.related_papers(*_lookup(spark, tables_dir, "fields_by_paper", "papers_by_field"), level="field")
 
 
 def isolated_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -428,10 +455,8 @@ def author_publication_summary(spark: SparkSession, tables_dir: str) -> DataFram
 
 def late_change_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes that arrived more than two days late, also written to a side table."""
-    return change_ops.quarantine_late_changes(
-        TableFolder(spark, tables_dir).record_changes(),
-        side_path=output_path(spark, tables_dir, "quarantine", "late_changes"),
-    )
+    late = change_ops.late_changes(TableFolder(spark, tables_dir).record_changes())
+    return _published(spark, tables_dir, "quarantine/late_changes", late)
 
 
 def _merged_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -444,9 +469,7 @@ def _merged_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_record_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upserts the change feed into the cleaned paper table and stores the result."""
-    path = output_path(spark, tables_dir, "tables", "papers")
-    _merged_papers(spark, tables_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _published(spark, tables_dir, "tables/papers", _merged_papers(spark, tables_dir))
 
 
 def incremental_graph_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -455,8 +478,7 @@ def incremental_graph_exports(spark: SparkSession, tables_dir: str) -> DataFrame
     graph = graph_build.materialized_graph(
         _merged_papers(spark, tables_dir), tables.category_map()
     )
-    counts = graph_build.export_graph(graph, output_path(spark, tables_dir, "exports", "graph"))
-    return spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint")
+    return _exported(spark, tables_dir, graph)
 
 
 def stream_record_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -500,9 +522,7 @@ def embedding_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     issues = embeddings.embedding_issues(
         tables.paper_vectors(), cleaning.clean_records(tables.paper_records())
     )
-    path = output_path(spark, tables_dir, "quarantine", "embedding_issues")
-    issues.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _published(spark, tables_dir, "quarantine/embedding_issues", issues)
 
 
 def _units(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -528,11 +548,8 @@ def approximate_embedding_neighbors(spark: SparkSession, tables_dir: str) -> Dat
 def field_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trains a field classifier on title and abstract and labels held-out papers."""
     tables = TableFolder(spark, tables_dir)
-    run = learning.train_field_classifier(
-        cleaning.clean_records(tables.paper_records()),
-        tables.category_map(),
-        output_path(spark, tables_dir, "models", "field_classifier"),
-    )
+    with new_release(spark, output_path(spark, tables_dir, "models", "field_classifier")) as folder:
+        run = learning.train_field_classifier(cleaning.clean_records(tables.paper_records()), tables.category_map(), folder)
     LOG.info("field classifier test accuracy %.4f, model at %s", run.accuracy, run.model_path)
     return run.predictions
 

@@ -42,13 +42,16 @@ def fresh_work_path(spark: SparkSession, *parts: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialises ``df`` as a reliable checkpoint in the shared folder.
+    """Materialises ``df`` as a Parquet table in the shared folder and returns that table.
 
-    Used by iterative jobs so a lost executor recomputes from the last
-    checkpoint instead of the whole lineage, and plans stay small.
+    Used by iterative jobs and for tables with several readers. A lost executor
+    reads the table again instead of recomputing it, readers take only the
+    columns that they need, and a plan starts anew: a checkpoint would hand on
+    its constraints, which multiply from round to round until planning stalls.
     """
-    checkpoint_base(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_work_path(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:

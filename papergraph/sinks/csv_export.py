@@ -3,7 +3,7 @@
 Each table is first shaped with plain column names (what ``*_nodes`` and
 ``*_edges`` return), then written with the header a graph bulk importer expects.
 All tables share one dialect: a header line, double quotes escaped by doubling,
-LF line ends, and overwrite on rerun. Text that may hold line breaks is
+LF line ends, white space as it is, and overwrite on rerun. Text that may hold line breaks is
 scrubbed first. Parts are written in parallel unless one file is requested.
 Row counts come from an observation on the writing job itself, so counting
 never reruns the lineage.
@@ -124,7 +124,8 @@ def write_csv(df: DataFrame, spec: ExportSpec, path: str, single_file: bool = Fa
     counted = shaped.observe(observed, F.count(F.lit(1)).alias("rows"))
     (
         counted.write.mode("overwrite").csv(
-            path, header=True, quote='"', escape='"', lineSep="\n"
+            path, header=True, quote='"', escape='"', lineSep="\n",
+            ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
         )
     )
     return int(observed.get["rows"])

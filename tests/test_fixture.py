@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixture import CATEGORY_MAP, RECORDS, write_jsonl
-from papergraph.operators import cleaning, concepts, network
+from papergraph.operators import cleaning, concepts, lookups, network
 from papergraph.operators import graph as graph_ops
 from papergraph.operators.text import abstract_tokens
 from papergraph.plans import graph_build
@@ -98,7 +98,7 @@ def test_paper_export_header_and_row(graph, tmp_path):
     with open(os.path.join(out, part), encoding="utf-8") as handle:
         lines = handle.read().split("\n")
     assert lines[0] == "id:ID(Paper),abstract,title,pub_year,:LABEL"
-    assert 'p1,The graph search: graph model in 3D.,"Graph search, ""revisited""",2007,Paper' in lines
+    assert 'p1,  The graph search: graph model in 3D. ,"Graph search, ""revisited""",2007,Paper' in lines
 
 
 def _requests(spark, rows):
@@ -108,22 +108,27 @@ def _requests(spark, rows):
     )
 
 
-def test_lookups(spark, graph):
-    asked = _requests(spark, [("category", "cs.DB"), ("paper", "p2"), ("author", "kim brandt")])
-    in_cat = {r["paper_id"] for r in graph_ops.papers_in_category(graph, asked).collect()}
+@pytest.fixture
+def stored(spark, graph, tmp_path):
+    for name in lookups.TABLES:
+        lookups.store_neighbours(graph, name, f"{tmp_path}/{name}")
+    return lookups.StoredNeighbours(spark, {name: f"{tmp_path}/{name}" for name in lookups.TABLES})
+
+
+def test_lookups(spark, stored):
+    asked = _requests(spark, [("category", "cs.DB"), ("paper", "p2"), ("author", "kim brandt"), ("paper", " p2"), ("author", "nobody")])
+    in_cat = {r["paper_id"] for r in lookups.papers_in_category(stored, asked).collect()}
     assert in_cat == {"p1", "p2"}
-    wrote = graph_ops.authors_of_paper(graph, asked).collect()
+    wrote = lookups.authors_of_paper(stored, asked).collect()
     assert [r["full_name_normalised"] for r in wrote] == ["ada okafor"]
-    by_author = {r["paper_id"] for r in graph_ops.papers_of_author(graph, asked).collect()}
+    by_author = {r["paper_id"] for r in lookups.papers_of_author(stored, asked).collect()}
     assert by_author == {"p1", "p4"}
     seed_p1 = _requests(spark, [("paper", "p1")])
-    others = {
-        (r["other_paper_id"]) for r in graph_ops.other_papers_by_author(graph, seed_p1).collect()
-    }
+    others = {r["other_paper_id"] for r in lookups.other_papers_by_author(stored, seed_p1).collect()}
     assert others == {"p2", "p4"}
     seed_p4 = _requests(spark, [("paper", "p4")])
-    sub = {r["other_paper_id"] for r in graph_ops.related_papers(graph, seed_p4, "subcategory").collect()}
-    field = {r["other_paper_id"] for r in graph_ops.related_papers(graph, seed_p4, "field").collect()}
+    sub = {r["other_paper_id"] for r in lookups.related_papers(stored, seed_p4, "subcategory").collect()}
+    field = {r["other_paper_id"] for r in lookups.related_papers(stored, seed_p4, "field").collect()}
     assert sub == {"p1"}
     assert field == {"p1", "p2"}
 
