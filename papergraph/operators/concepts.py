@@ -3,8 +3,8 @@
 Instead of fitting vectorizer models on the driver, term frequencies are a long
 table ``(paper_id, term, tf)``. The vocabulary is a top-k over per-term totals
 (partially aggregated before the shuffle, so common words never pile up in one
-task) and is bounded by ``vocab_size`` rows, which is what makes it safe to
-broadcast back onto the term table. Per-paper ranking is a window partitioned
+task). One of up to ``BROADCAST_TERMS`` terms is broadcast back onto the term
+table; a larger one is ranked and joined in parts. Per-paper ranking is a window partitioned
 by paper id; the term table inherits the cleaned table's partitioning by paper,
 so ranking adds no shuffle.
 """
@@ -16,12 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from papergraph.runtime import cut_lineage
+
 VOCAB_SIZE = 10_000
 TOP_N = 10
 # Scores are compared after rounding, so last-bit differences never reorder ties.
 SCORE_DIGITS = 9
-# A vocabulary is broadcast to every task; refuse sizes that would not fit.
-MAX_BROADCAST_VOCAB = 5_000_000
+# Vocabularies of up to so many terms are ranked in one task and broadcast: a few megabytes.
+BROADCAST_TERMS = 100_000
 
 
 def term_counts(tokens: DataFrame, tokens_col: str = "tokens") -> DataFrame:
@@ -38,6 +40,39 @@ def paper_count(papers: DataFrame) -> Column:
     return papers.select(F.count(F.lit(1))).scalar()
 
 
+def term_totals(counts: DataFrame) -> DataFrame:
+    """``(term, corpus_count, doc_freq)``: occurrences of each term, and papers that have it."""
+    return counts.groupBy("term").agg(F.sum("tf").alias("corpus_count"), F.count(F.lit(1)).alias("doc_freq"))
+
+
+def ranked_terms(totals: DataFrame, vocab_size: int) -> DataFrame:
+    """Adds ``term_idx``, the zero-based rank, to the ``vocab_size`` most frequent terms.
+
+    A large vocabulary is sorted into ranges, each ranked by a task of its own and moved on by the
+    number of terms in the ranges before it.
+    """
+    order = [F.col("corpus_count").desc(), F.col("term").asc()]
+    if vocab_size <= BROADCAST_TERMS:
+        top = totals.orderBy(*order).limit(vocab_size)
+        ranked = top.withColumn("term_idx", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int"))
+        return F.broadcast(ranked)
+    ranges = cut_lineage(totals.orderBy(*order).withColumn("range", F.spark_partition_id()))
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy("range").agg(F.count(F.lit(1)).alias("terms"))
+    starts = sizes.select("range", F.coalesce(F.sum("terms").over(before), F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy("range").orderBy(*order))
+    ranked = ranges.join(F.broadcast(starts), on="range").withColumn("term_idx", (F.col("start") + within - 1).cast("int"))
+    return ranked.where(F.col("term_idx") < vocab_size).drop("range", "start")
+
+
+def weighted_terms(totals: DataFrame, n_papers: Column, vocab_size: int = VOCAB_SIZE) -> DataFrame:
+    """The vocabulary of term totals; see :func:`vocabulary`."""
+    if vocab_size < 1:
+        raise ValueError("vocab_size must be at least 1")
+    idf = F.ln((n_papers + F.lit(1)) / (F.col("doc_freq") + F.lit(1)))
+    return ranked_terms(totals, vocab_size).select("term", "term_idx", "corpus_count", "doc_freq", idf.alias("idf"))
+
+
 def vocabulary(counts: DataFrame, n_papers: Column, vocab_size: int = VOCAB_SIZE) -> DataFrame:
     """``(term, term_idx, corpus_count, doc_freq, idf)`` for the ``vocab_size`` most frequent terms.
 
@@ -45,25 +80,12 @@ def vocabulary(counts: DataFrame, n_papers: Column, vocab_size: int = VOCAB_SIZE
     zero-based rank. ``idf = ln((N + 1) / (doc_freq + 1))`` with N all papers,
     including those without tokens.
     """
-    if not 0 < vocab_size <= MAX_BROADCAST_VOCAB:
-        raise ValueError(f"vocab_size must be in 1..{MAX_BROADCAST_VOCAB}")
-    totals = counts.groupBy("term").agg(
-        F.sum("tf").alias("corpus_count"), F.count(F.lit(1)).alias("doc_freq")
-    )
-    top = totals.orderBy(F.col("corpus_count").desc(), F.col("term").asc()).limit(vocab_size)
-    rank = Window.orderBy(F.col("corpus_count").desc(), F.col("term").asc())
-    return top.select(
-        "term",
-        (F.row_number().over(rank) - 1).cast("int").alias("term_idx"),
-        "corpus_count",
-        "doc_freq",
-        F.ln((n_papers + F.lit(1)) / (F.col("doc_freq") + F.lit(1))).alias("idf"),
-    )
+    return weighted_terms(term_totals(counts), n_papers, vocab_size)
 
 
 def term_scores(counts: DataFrame, vocab: DataFrame) -> DataFrame:
     """``(paper_id, term, term_idx, tf, tfidf_score)`` for every vocabulary term of every paper."""
-    return counts.join(F.broadcast(vocab.select("term", "term_idx", "idf")), on="term").select(
+    return counts.join(vocab.select("term", "term_idx", "idf"), on="term").select(
         "paper_id",
         "term",
         "term_idx",

@@ -31,6 +31,7 @@ from papergraph.operators import (
 )
 from papergraph.operators import changes as change_ops
 from papergraph.operators import graph as graph_ops
+from papergraph.operators import graph_changes
 from papergraph.operators.text import abstract_tokens, noun_tokens
 from papergraph.plans import graph_build
 from papergraph.releases import current, new_release, source_state
@@ -605,10 +606,64 @@ def author_disambiguation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _concept_states(spark: SparkSession, tables_dir: str) -> tuple[refresh.ConceptState, refresh.ConceptState]:
+    """Saved concept statistics without the change feed and with it.
+
+    A state is computed when its inputs changed. The second one then starts from its last saved
+    version, so that a feed that has grown costs work for its new changes only.
+    """
+    tables = TableFolder(spark, tables_dir)
+    records = source_state(spark, tables.path("paper_records"))
+    both = f"{records} {source_state(spark, tables.path('record_changes'))}"
+    root = output_path(spark, tables_dir, "concept_state")
+    first, last = current(spark, f"{root}/first"), current(spark, f"{root}/last")
+    if not first or first.source != records:
+        with new_release(spark, f"{root}/first", records) as folder:
+            refresh.initial_state(cleaning.clean_records(tables.paper_records())).save(folder)
+        first = current(spark, f"{root}/first")
+    before = refresh.ConceptState.load(spark, first.folder)
+    if not last or last.source != both:
+        known = last and last.source.startswith(f"{records} ")
+        state = refresh.ConceptState.load(spark, last.folder) if known else before
+        with new_release(spark, f"{root}/last", both) as folder:
+            refresh.refresh(state, tables.record_changes()).save(folder)
+        last = current(spark, f"{root}/last")
+    return before, refresh.ConceptState.load(spark, last.folder)
+
+
 def incremental_concept_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Concepts after applying the change feed, re-mining only the changed papers."""
+    """Concepts after applying the change feed, re-mining only papers changed since the last run."""
+    return _concept_states(spark, tables_dir)[1].paper_concepts
+
+
+def graph_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What to add, remove or update in the loaded graph after the change feed.
+
+    The list is published together with the export rows of everything added or updated.
+    """
     tables = TableFolder(spark, tables_dir)
+    old, new = _concept_states(spark, tables_dir)
+    changed = cut_lineage(change_ops.latest_changes(tables.record_changes()))
+    ids = changed.select("id")
     cleaned = cut_lineage(cleaning.clean_records(tables.paper_records()))
-    state = refresh.initial_state(cleaned)
-    updated = refresh.refresh(state, cleaned, tables.record_changes())
-    return updated.paper_concepts
+    papers = cut_lineage(cleaned.join(ids, on="id", how="left_semi"))
+
+    def frames(rows: DataFrame, state: refresh.ConceptState) -> dict[str, DataFrame]:
+        mined = state.paper_concepts.join(ids.withColumnRenamed("id", "paper_id"), on="paper_id", how="left_semi")
+        return graph_build.build_graph(rows, tables.category_map(), mined=mined).export_frames()
+
+    others = cleaned.join(ids, on="id", how="left_anti")
+    rest = graph_build.build_graph(others, tables.category_map(), mined=old.paper_concepts.join(ids.withColumnRenamed("id", "paper_id"), on="paper_id", how="left_anti"))
+    nodes = (
+        rest.wrote.select(F.lit("Author").alias("element"), F.col("author_id").alias("start_id"))
+        .union(rest.contains.select(F.lit("Category"), "category_id"))
+        .union(rest.has_concept.select(F.lit("Concept"), "concept_id"))
+    )
+    after = frames(cut_lineage(change_ops.merge_changes(papers, changed)), new)
+    with new_release(spark, output_path(spark, tables_dir, "exports", "changes")) as folder:
+        graph_changes.change_set(frames(papers, old), after, nodes).write.parquet(f"{folder}/changes")
+        listed = spark.read.parquet(f"{folder}/changes")
+        specs = {spec.name: spec for spec in csv_export.ALL_SPECS}
+        for name, rows in graph_changes.new_values(after, listed).items():
+            csv_export.write_csv(rows, specs[name], f"{folder}/{name}")
+    return listed

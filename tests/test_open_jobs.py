@@ -11,7 +11,7 @@ def test_refreshed_statistics_equal_a_full_recount(spark):
     cleaned = cleaning.clean_records(tables.paper_records()).cache()
     feed = tables.record_changes()
     state = refresh.initial_state(cleaned)
-    updated = refresh.refresh(state, cleaned, feed)
+    updated = refresh.refresh(state, feed)
 
     merged = changes.merge_changes(cleaned, feed)
     counts = concepts.term_counts(abstract_tokens(merged))
