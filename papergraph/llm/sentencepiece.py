@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -38,6 +39,9 @@ EARLY = 1 << 62
 BLOCK_BYTES = 32 << 20
 SLICE_ROWS = 500
 
+#: The distinct words are dealt into so many shares at least, and four for each shuffle partition.
+LEAST_SHARES = 256
+
 #: A task has fewer blocks than this.
 TASK_BLOCKS = 1 << 20
 
@@ -101,9 +105,9 @@ def merge_long(unit: str, pieces: Pieces) -> list[int]:
 
 
 def lattice(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """``unit`` and ``edge`` for each piece of two or more characters that occurs in a word.
+    """``share``, ``unit`` and ``edge`` for each piece of two or more characters that occurs in a word.
 
-    ``words`` has one row per distinct ``unit`` of ``chars`` characters. Its substrings, no longer than the longest piece,
+    ``words`` has one row per distinct ``unit`` of ``chars`` characters, with the share that it is in. Its substrings, no longer than the longest piece,
     are joined to the piece table, whose size the model bounds. An edge is one number: the piece's
     rank by score, then where it starts and ends.
     """
@@ -111,10 +115,10 @@ def lattice(words: DataFrame, pieces: Pieces) -> DataFrame:
     rows = [(p, order[score]) for p, score in pieces.scores.items() if len(p) > 1]
     table = words.sparkSession.createDataFrame(rows, "piece string, rank long")
     longest = max(map(len, pieces.ids))
-    starts = words.select("unit", F.explode(F.sequence(F.lit(0), F.col("chars") - 2)).alias("start"))
+    starts = words.select("share", "unit", F.explode(F.sequence(F.lit(0), F.col("chars") - 2)).alias("start"))
     ends = F.explode(F.sequence(F.col("start") + 2, F.least(F.length("unit"), F.col("start") + longest)))
-    cut = starts.select("unit", "start", ends.alias("end")).withColumn("piece", F.expr("substr(unit, start + 1, end - start)"))
-    return cut.join(F.broadcast(table), "piece").selectExpr("unit", f"rank * {1 << 12} + start * {1 << 6} + end as edge")
+    cut = starts.select("share", "unit", "start", ends.alias("end")).withColumn("piece", F.expr("substr(unit, start + 1, end - start)"))
+    return cut.join(F.broadcast(table), "piece").selectExpr("share", "unit", f"rank * {1 << 12} + start * {1 << 6} + end as edge")
 
 
 def _bit(at: Column) -> Column:
@@ -171,9 +175,9 @@ def fold(edges: Column, length: Column) -> Column:
 
 
 def cut_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """``unit`` and ``cuts`` of the distinct words that hold a piece of several characters."""
-    edges = lattice(words, pieces).groupBy("unit").agg(F.collect_list("edge").alias("edges"))
-    return edges.select("unit", fold(F.col("edges"), F.length("unit")).alias("cuts"))
+    """``share``, ``unit`` and ``cuts`` of the distinct words that hold a piece of several characters."""
+    edges = lattice(words, pieces).groupBy("share", "unit").agg(F.collect_list("edge").alias("edges"))
+    return edges.select("share", "unit", fold(F.col("edges"), F.length("unit")).alias("cuts"))
 
 
 @lru_cache(maxsize=1 << 16)
@@ -209,14 +213,23 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, SLICE_ROWS)
 
 
-def _block(part: int, doc_ids: list[pa.Array], sizes: list[np.ndarray], words: list[pa.Array]) -> pa.RecordBatch:
+def _block(part: int, shares: int, doc_ids: list[pa.Array], sizes: list[np.ndarray], words: list[pa.Array]) -> pa.RecordBatch:
     """One row for a block of texts: its distinct words, and the texts as numbers of these words.
 
-    The empty word is always the first. The lowest bytes of all numbers come first, then the next
-    ones, which compresses better.
+    Words are dealt into shares by a hash and numbered share by share. A share is one string, with
+    spaces between its words, as no word has one. Of the numbers, all lowest bytes come first, then
+    the next ones, which compresses better.
     """
     coded = pa.chunked_array([pa.array([""], pa.large_string()).dictionary_encode(), *words]).unify_dictionaries()
-    numbers = np.concatenate([c.indices.to_numpy() for c in coded.chunks[1:]]).astype("<u4")
+    distinct = coded.chunk(0).dictionary.cast(pa.string())
+    share = pd.util.hash_array(distinct.to_numpy(zero_copy_only=False), categorize=False) % shares
+    order = np.argsort(share, kind="stable")
+    place = np.empty(len(order), "<u4")
+    place[order] = np.arange(len(order))
+    numbers = place[np.concatenate([c.indices.to_numpy() for c in coded.chunks[1:]])]
+    counts = np.bincount(share.astype(np.int64), minlength=shares)
+    lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), distinct.take(pa.array(order)))
+    dealt = pc.if_else(pa.array(counts > 0), pc.binary_join(lists, " "), None)
 
     def whole(values: pa.Array) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
@@ -227,79 +240,84 @@ def _block(part: int, doc_ids: list[pa.Array], sizes: list[np.ndarray], words: l
         "doc_ids": whole(pa.concat_arrays(doc_ids)),
         "ends": whole(pa.array(np.cumsum(np.concatenate(sizes)), pa.int64())),
         "numbers": pa.array([numbers.view(np.uint8).reshape(-1, 4).T.tobytes()], pa.binary()),
-        "words": whole(coded.chunk(0).dictionary.cast(pa.string())),
+        "shares": whole(dealt),
     }
     return pa.RecordBatch.from_arrays(list(row.values()), list(row))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], shares: int) -> Iterator[pa.RecordBatch]:
     part, size, rows = 0, 0, []
     for batch in _slices(batches):
         lists = split_words(batch["text"])
         rows.append((batch["doc_id"], np.diff(lists.offsets.to_numpy()), lists.flatten().dictionary_encode()))
         size += batch["text"].nbytes
         if size >= BLOCK_BYTES:
-            yield _block(part, *map(list, zip(*rows, strict=True)))
+            yield _block(part, shares, *map(list, zip(*rows, strict=True)))
             part, size, rows = part + 1, 0, []
     if rows:
-        yield _block(part, *map(list, zip(*rows, strict=True)))
+        yield _block(part, shares, *map(list, zip(*rows, strict=True)))
 
 
-def encode(docs: DataFrame, model: str) -> DataFrame:
+def encode(docs: DataFrame, model: str, with_text: bool = False) -> DataFrame:
     """``doc_id`` and ``tokens``, the ids that the model's own encoder gives, for every row of ``docs``.
 
     Texts are written once, in blocks, as numbers of the block's words. Each distinct word of the
     corpus is encoded once, and every block gets the ids of its own words, so that texts are never
-    shuffled and a task holds one block. A null or empty text has no tokens.
+    shuffled and a task holds one block. Words travel in shares, many to a row, with a task for each
+    share. A null or empty text has no tokens. ``with_text`` adds the ``text`` that the tokens say,
+    as :func:`decode` does, in the same task.
     """
     spark = docs.sparkSession
     pieces = Pieces.load(model)
     shared = spark.sparkContext.broadcast(pieces)
     id_type = dict(docs.dtypes)["doc_id"]
     id_size = np.min_scalar_type(len(pieces.names))
+    shares = max(LEAST_SHARES, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     folder = fresh_work_path(spark, "texts_to_encode")
-    row = f"task long, part long, doc_ids array<{id_type}>, ends array<long>, numbers binary, words array<string>"
-    blocks = docs.select("doc_id", "text").mapInArrow(_blocks, row)
+    row = f"task long, part long, doc_ids array<{id_type}>, ends array<long>, numbers binary, shares array<string>"
+    blocks = docs.select("doc_id", "text").mapInArrow(lambda batches: _blocks(batches, shares), row)
     blocks.write.partitionBy("task", "part").option("compression", "zstd").parquet(folder)
 
     listed = spark.read.schema(row).parquet(folder)
     first = listed.select("_metadata.file_path").head()
     root = first["file_path"].partition("/task=")[0] if first else folder
     block = (F.col("task") * TASK_BLOCKS + F.col("part")).alias("block")
-    found = listed.select(block, F.posexplode("words").alias("number", "unit")).filter("unit is not null").repartition("unit")
+    dealt = listed.select(block, F.posexplode("shares").alias("share", "words")).filter("words is not null").repartition("share")
+    found = dealt.select("block", "share", F.posexplode(F.split("words", " ")).alias("number", "unit"))
     # Both uses of the found words need all rows and columns, so that Spark can shuffle them once for
     # both: a filter on "chars" can't move below the shuffle, as it also needs "first".
-    distinct = found.groupBy("unit").agg(F.min(F.col("block") + F.col("number")).alias("first"))
-    sized = distinct.select("unit", F.when(F.col("first") >= 0, F.length("unit")).alias("chars"))
+    distinct = found.groupBy("share", "unit").agg(F.min(F.col("block") + F.col("number")).alias("first"))
+    sized = distinct.select("share", "unit", F.when(F.col("first") >= 0, F.length("unit")).alias("chars"))
     cut = cut_words(sized.filter(F.col("chars").between(2, LATTICE_CHARS)), pieces)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, ids = "", b""
-        for batch in batches:
-            packed = []
-            for unit, cuts in zip(batch["unit"].to_pylist(), batch["cuts"].to_pylist(), strict=True):
-                if unit != last:
-                    last, ids = unit, np.array(word_ids(unit, cuts, shared.value), dtype=id_size).tobytes()
-                packed.append(ids)
-            yield pa.RecordBatch.from_arrays([batch["block"], batch["number"], pa.array(packed, pa.binary())], ["block", "number", "ids"])
+    def pack(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = pa.Table.from_batches(found).sort_by("number")
+        ids = [word_ids(unit, cuts, shared.value) for unit, cuts in zip(words["unit"].to_pylist(), words["cuts"].to_pylist(), strict=True)]
+        sizes, data = np.array([len(i) for i in ids], "<u4"), np.array([i for word in ids for i in word], id_size)
+        columns = [words["block"].chunk(0)[:1], words["share"].chunk(0)[:1], pa.array([sizes.tobytes()], pa.binary()), pa.array([data.tobytes()], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["block", "share", "sizes", "ids"])
 
     def apply(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = pa.Table.from_batches(found)
+        words = pa.Table.from_batches(found).sort_by("share")
         task, part = divmod(words["block"][0].as_py(), TASK_BLOCKS)
         store, path = fs.FileSystem.from_uri(f"{root}/task={task}/part={part}")
         texts = pq.read_table(path, filesystem=store, partitioning=None, columns=["doc_ids", "ends", "numbers"])
         numbers = np.frombuffer(texts["numbers"][0].as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
         doc_ids, ends = texts["doc_ids"][0].values, texts["ends"][0].values.to_numpy()
-        by_number = words["ids"].cast(pa.large_binary()).combine_chunks().take(pa.array(np.argsort(words["number"].to_numpy())))
+        sizes = np.frombuffer(b"".join(words["sizes"].to_pylist()), "<u4")
+        starts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]) * id_size.itemsize
+        by_number = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(starts), pa.py_buffer(b"".join(words["ids"].to_pylist()))])
+        names = pa.array(_said(shared.value), pa.large_binary()) if with_text else None
         for start in range(0, len(ends), SLICE_ROWS):
             stops = np.concatenate([ends[start - 1 : start] if start else [0], ends[start : start + SLICE_ROWS]]).astype(np.int64)
             data, at = joined(by_number, numbers[stops[0] : stops[-1]])
             tokens = np.frombuffer(data, id_size).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(at[stops - stops[0]] // id_size.itemsize, pa.int32()), pa.array(tokens))
-            yield pa.RecordBatch.from_arrays([doc_ids.slice(start, SLICE_ROWS), lists], ["doc_id", "tokens"])
+            columns = [doc_ids.slice(start, SLICE_ROWS), lists, *([_texts(lists, names)] if with_text else [])]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "tokens", "text"][: len(columns)])
 
-    packed = found.join(cut, "unit", "left").mapInArrow(pack, "block long, number int, ids binary")
-    return packed.groupBy("block").applyInArrow(apply, f"doc_id {id_type}, tokens array<int>")
+    packed = found.join(cut, ["share", "unit"], "left").groupBy("block", "share").applyInArrow(pack, "block long, share int, sizes binary, ids binary")
+    return packed.groupBy("block").applyInArrow(apply, f"doc_id {id_type}, tokens array<int>" + (", text string" if with_text else ""))
 
 
 def joined(values: pa.Array, chosen: np.ndarray) -> tuple[bytes, np.ndarray]:
@@ -310,21 +328,27 @@ def joined(values: pa.Array, chosen: np.ndarray) -> tuple[bytes, np.ndarray]:
     return (data.slice(at[0], at[-1] - at[0]).to_pybytes() if data else b""), at - at[0]
 
 
+def _said(pieces: Pieces) -> list[bytes]:
+    """What each id stands for in a text."""
+    special = {pieces.byte_0 + b: bytes([b]) for b in range(256)}
+    return [special.get(i, p.replace(SPACE, " ").encode() if p in pieces.ids else b"") for i, p in enumerate(pieces.names)]
+
+
+def _texts(tokens: pa.ListArray, names: pa.Array) -> pa.Array:
+    ends = tokens.offsets.to_numpy()
+    data, at = joined(names, tokens.values.to_numpy()[ends[0] : ends[-1]])
+    cuts = at[ends - ends[0]].tolist()
+    return pa.array([data[a:b].decode(errors="replace")[1:] for a, b in zip(cuts, cuts[1:])], pa.string())
+
+
 def decode(encoded: DataFrame, model: str) -> DataFrame:
     """Adds ``text``, what the tokens say: pieces and bytes in a row, marks as spaces, the first space dropped."""
-    pieces = Pieces.load(model)
-    special = {pieces.byte_0 + b: bytes([b]) for b in range(256)}
-    raw = [special.get(i, p.replace(SPACE, " ").encode() if p in pieces.ids else b"") for i, p in enumerate(pieces.names)]
-    shared = encoded.sparkSession.sparkContext.broadcast(raw)
+    shared = encoded.sparkSession.sparkContext.broadcast(_said(Pieces.load(model)))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array(shared.value, pa.large_binary())
         for batch in _slices(batches):
-            ends = batch["tokens"].offsets.to_numpy()
-            data, at = joined(names, batch["tokens"].values.to_numpy()[ends[0] : ends[-1]])
-            cuts = at[ends - ends[0]].tolist()
-            texts = [data[a:b].decode(errors="replace")[1:] for a, b in zip(cuts, cuts[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, _texts(batch["tokens"], names)], [*batch.schema.names, "text"])
 
     schema = ", ".join(f"`{c}` {t}" for c, t in encoded.dtypes)
     return encoded.mapInArrow(apply, f"{schema}, text string")
@@ -336,6 +360,5 @@ def default_model() -> str:
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tokens of every document, and the checksum of the text that they decode to."""
-    model = default_model()
-    decoded = decode(encode(read_table(spark, tables_dir, "documents"), model), model)
+    decoded = encode(read_table(spark, tables_dir, "documents"), default_model(), with_text=True)
     return decoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens", F.crc32(F.col("text").cast("binary")).alias("decoded_crc32"))

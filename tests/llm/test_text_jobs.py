@@ -136,6 +136,8 @@ def test_tokens_equal_the_library_s(spark, docs, empty):
     library = sentencepiece.SentencePieceProcessor(model_file=model)
     assert {r["doc_id"]: r["tokens"] for r in encoded.collect()} == {i: library.encode(t or "") for i, t in enumerate(texts)}
     assert {r["doc_id"]: r["text"] for r in sentencepiece.decode(encoded, model).collect()} == {i: t or "" for i, t in enumerate(texts)}
+    both = sentencepiece.encode(rows, model, with_text=True).collect()
+    assert {r["doc_id"]: (r["tokens"], r["text"]) for r in both} == {i: (library.encode(t or ""), t or "") for i, t in enumerate(texts)}
     assert sentencepiece.encode(docs, model).count() == 8
     marks = ["a\u2581b \u2581 c", "\n  \n a   b\n\n", " \n", "   x"]
     for batch in (marks, [*marks, "cut\x01 here"]):
