@@ -33,7 +33,7 @@ def _first_of_each(parts: list[pa.Table]) -> pa.RecordBatch:
     return found.select(list(names.values())).rename_columns(list(names)).combine_chunks().to_batches()[0]
 
 
-def _next_parts(open_rows: DataFrame, root: str, id_type: str, start: int, stop: int) -> DataFrame:
+def _next_parts(open_rows: DataFrame, root: str, blocks: int, id_type: str, start: int, stop: int) -> DataFrame:
     """Bytes start to stop of every open text, equal ones of a block already merged.
 
     Each task reads the stored blocks whose rows it was given, so texts that are settled don't move.
@@ -61,7 +61,8 @@ def _next_parts(open_rows: DataFrame, root: str, id_type: str, start: int, stop:
             yield _first_of_each(held)
 
     columns = f"group long, size long, part binary, id {id_type}, row long, rows array<long>"
-    return open_rows.select("block", "row", "group", "size").groupBy("block").applyInArrow(cut, columns)
+    # Few bytes ask for much reading here, so tasks go by blocks and not by size.
+    return open_rows.select("block", "row", "group", "size").repartition(blocks, "block").groupBy("block").applyInArrow(cut, columns)
 
 
 def mark_duplicates(docs: DataFrame) -> DataFrame:
@@ -91,10 +92,11 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
     stored = spark.read.schema(texts.schema).parquet(f"{folder}/texts")
     first = stored.select("_metadata.file_path").head()
     root = first["file_path"].partition("/block=")[0] if first else folder
+    blocks = 1 + (stored.agg(F.max("block")).first()[0] or 0)
 
     open_rows, start, stop, turn = stored.select("block", "row", "size", F.lit(0).cast("long").alias("group")), 0, FIRST_BYTES, 0
     while turn == 0 or not open_rows.isEmpty():
-        _next_parts(open_rows, root, id_type, start, stop).write.parquet(f"{folder}/parts/{turn}")
+        _next_parts(open_rows, root, blocks, id_type, start, stop).write.parquet(f"{folder}/parts/{turn}")
         parts = spark.read.parquet(f"{folder}/parts/{turn}")
         alike = Window.partitionBy("group", "size", "part")
         groups = parts.select(
