@@ -22,6 +22,9 @@ CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+#: What the name of a Creative Commons licence ends in, by version.
+CC_EDITIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
 #: Sentences of licence texts and notices by identifier.
 SENTENCES = {
     "mit-notice": "Released under the MIT License.",
@@ -33,6 +36,12 @@ SENTENCES = {
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement:",
+    "json-good": "The Software shall be used for Good, not Evil.",
+    "isc-notice": "Licensed under the ISC License.",
+    "bsd2-notice": "Licensed under the BSD 2-Clause License.",
+    "bsd3-notice": "Licensed under the BSD 3-Clause License.",
+    "apache-notice-2": "Licensed under the Apache License 2.0.",
     "apache-notice": "Licensed under the Apache License, Version 2.0.",
     "apache-header": 'Licensed under the Apache License, Version 2.0 (the "License");',
     "apache-comply": "you may not use this file except in compliance with the License.",
@@ -55,19 +64,21 @@ for _id, (_name, _version, _text) in GNU.items():
         f"{_id}-only-2": f"{_terms} version {_version} as published by the Free Software Foundation.",
     }
 for _id, _name in CREATIVE_COMMONS.items():
-    SENTENCES |= {
-        f"{_id}-notice": f"Licensed under CC {_id} 4.0.",
-        f"{_id}-notice-2": f"This work is licensed under CC {_id} 4.0.",
-        f"{_id}-notice-3": f"This work is licensed under a Creative Commons {_name} 4.0 International License.",
-        f"{_id}-notice-4": f"This work is licensed under the Creative Commons {_name} 4.0 International License.",
-        f"{_id}-text": f'By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this Creative Commons {_name} 4.0 International Public License ("Public License").',
-    }
+    for _version, _edition in CC_EDITIONS.items():
+        SENTENCES |= {
+            f"{_id}-{_version}-notice": f"Licensed under CC {_id} {_version}.",
+            f"{_id}-{_version}-notice-2": f"This work is licensed under CC {_id} {_version}.",
+            f"{_id}-{_version}-notice-3": f"This work is licensed under a Creative Commons {_name} {_version} {_edition} License.",
+            f"{_id}-{_version}-notice-4": f"This work is licensed under the Creative Commons {_name} {_version} {_edition} License.",
+        }
+    SENTENCES[f"{_id}-4.0-text"] = f'By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this Creative Commons {_name} 4.0 International Public License ("Public License").'
 
 #: Wordings that differ by holder, program or edition, and the one that the sentences have.
 WORDINGS = (
-    (r"(?i)\bneither the names? of [^\r\n]{1,200}? nor the names of (?:(?:its|their|any|other) )?contributors may", "Neither the name of the copyright holder nor the names of its contributors may"),
+    (r"(?i)\bneither the names? of [^\r\n]+? nor the names of (?:(?:its|their|any|other) )?contributors may", "Neither the name of the copyright holder nor the names of its contributors may"),
     (r"(?i)\bis free software[;:,](?= you can redistribute)", ". This program is free software:"),
     (r"(?i)\bfree software foundation;", "Free Software Foundation,"),
+    (r"(?i)\b(?:is|are) (?:licensed|released|distributed|available) under (?:the terms of )?(?:the )?((?:MIT|ISC|BSD [23]-Clause|Apache) License(?:,? (?:Version )?2\.0)?)", ". Licensed under the $1. "),
     (r"(?i)\bhas waived all copyright and related or neighbou?ring rights to\b", ". Licensed under CC0 1.0. "),
 )
 
@@ -76,10 +87,16 @@ RULES = (
     ("MIT", ("mit-notice",)),
     ("MIT", ("mit-notice-2",)),
     ("MIT", ("mit-grant", "mit-condition")),
+    ("JSON", ("mit-grant", "mit-condition", "json-good")),
     ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-notice",)),
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names")),
+    ("BSD-3-Clause", ("bsd3-notice",)),
+    ("BSD-2-Clause", ("bsd2-notice",)),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("Apache-2.0", ("apache-notice",)),
+    ("Apache-2.0", ("apache-notice-2",)),
     ("Apache-2.0", ("apache-header", "apache-comply")),
     ("MPL-2.0", ("mpl2-notice",)),
     ("Unlicense", ("unlicense-domain",)),
@@ -91,9 +108,13 @@ RULES = (
     *[(f"{i}-or-later", ("gpl-free", f"{i}-later")) for i in GNU],
     # Full texts end in a sample of the notice, which grants nothing.
     *[(i, (f"{i}-text", "gpl-free", f"{i}-later")) for i in GNU],
-    *[(f"CC-{i}-4.0", (f"{i}-{part}",)) for i in CREATIVE_COMMONS for part in ("notice", "notice-2", "notice-3", "notice-4", "text")],
+    *[(f"CC-{i}-{v}", (f"{i}-{v}-{part}",)) for i in CREATIVE_COMMONS for v in CC_EDITIONS for part in ("notice", "notice-2", "notice-3", "notice-4")],
+    *[(f"CC-{i}-4.0", (f"{i}-4.0-text",)) for i in CREATIVE_COMMONS],
 )
 
+#: A tag that names licences in an expression, such as "MIT OR (GPL-2.0-only WITH Classpath-exception-2.0)".
+TAG = r"SPDX-License-Identifier:[ \t]*([A-Za-z0-9.+() -]*[A-Za-z0-9.+)])"
+
 #: The full stop of "v. 2.0" ends no sentence.
 SENTENCE_END = r"(?<=[.;:!?])(?<!\bv\.)\s+"
 
@@ -106,30 +127,48 @@ def normalised(sentence: Column) -> Column:
 
 def sentence_ids(text: Column, known: dict[str, str]) -> Column:
     """Identifiers of the known sentences of a text, in order. ``known`` maps normalised sentences."""
-    table = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-    found = F.filter(F.transform(F.split(text, SENTENCE_END), normalised), lambda s: s.isin(*known))
-    return F.transform(found, lambda s: F.element_at(table, s))
+    return _lookup(known, F.transform(F.split(text, SENTENCE_END), normalised))
+
+
+def _lookup(table: dict[str, str], keys: Column) -> Column:
+    """What the table has for those of the keys that it knows."""
+    values = F.create_map(*[F.lit(x) for pair in table.items() for x in pair])
+    return F.transform(F.filter(keys, lambda k: k.isin(*table)), lambda k: F.element_at(values, k))
 
 
 def matched(ids: Column) -> Column:
     """Licences whose rule matches; a longer rule hides the shorter ones that it contains."""
     line = F.concat(F.lit(" "), F.array_join(ids, " "), F.lit(" "))
+    in_long = {i for _, rule in RULES if len(rule) > 1 for i in rule}
+    alone = {rule[0]: name for name, rule in RULES if len(rule) == 1 and rule[0] not in in_long}
     found = []
     for name, rule in RULES:
+        if rule[0] in alone:
+            continue
         text = " " + " ".join(rule) + " "
         longer = [" " + " ".join(r) + " " for _, r in RULES if len(r) > len(rule) and text in " " + " ".join(r) + " "]
         rest = line
         for other in longer:
             rest = F.replace(rest, F.lit(other), F.lit(" "))
         found.append(F.when(F.contains(rest, F.lit(text)), F.lit(name)))
-    return F.array_compact(F.array(*found))
+    return F.concat(F.array_compact(F.array(*found)), _lookup(alone, ids))
+
+
+def tagged(text: Column) -> Column:
+    """Licences that tags name, under the same names as the others; exceptions after WITH are left out."""
+    def names(expression: Column) -> Column:
+        plain = F.regexp_replace(F.regexp_replace(expression, r"\bWITH +[A-Za-z0-9.-]+|[()]", " "), r"-only\b", "")
+        return F.filter(F.split(F.regexp_replace(plain, r"\+", "-or-later"), r" +(?:(?:OR|AND) +)?"), lambda n: n != "")
+
+    found = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(TAG), 1), names))
+    return F.when(F.contains(text, F.lit("SPDX-License-Identifier:")), found).otherwise(F.array().cast("array<string>"))
 
 
 def licenses(spark: SparkSession, text: Column) -> Column:
     """The licences a text names or contains, each once, sorted; none for null or empty texts.
 
     Sentences are looked for line by line, for notices after lines without a full stop, and across
-    line breaks, for wrapped licence texts. Case, punctuation and spacing don't matter.
+    line breaks, for wrapped licence texts. Tags name licences by themselves. Case, punctuation and spacing don't matter.
     """
     names = list(SENTENCES)
     row = spark.range(1).select(*[normalised(F.lit(SENTENCES[n])) for n in names]).first()
@@ -144,7 +183,7 @@ def licenses(spark: SparkSession, text: Column) -> Column:
     by_line = F.regexp_replace(text, r"[^\S\n]*\n\s*", ".\n")
     paragraphs = F.regexp_replace(text, r"\n[^\S\n]*\n\s*", ".\r")
     wrapped = F.regexp_replace(paragraphs, r"[^\S\n]*\n\s*(?:[*#/]+\s+)?", " ")
-    return F.array_sort(F.array_distinct(F.concat(of(by_line), of(wrapped))))
+    return F.array_sort(F.array_distinct(F.concat(of(by_line), of(wrapped), tagged(text))))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -233,6 +233,27 @@ def test_common_licence_notices_and_texts(spark):
     assert [r["found"] for r in got] == [[r["licence"]] for r in got]
 
 
+def test_close_licences_are_told_apart(spark):
+    # Made-up documents around real licence sentences.
+    s = licenses.SENTENCES
+    clauses = [s["bsd-grant"], "1. " + s["bsd-source"], "2. " + s["bsd-binary"], "3. " + s["bsd-advertising"], "This product includes software developed by the Example.", "4. " + s["bsd-names"]]
+    rows = {
+        "\n".join(clauses): ["BSD-4-Clause"],
+        f"{s['mit-grant']}\n\n{s['mit-condition']}\n\n{s['json-good']}": ["JSON"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) OR Apache-2.0\nimport x": ["Apache-2.0", "GPL-2.0"],
+        "This project is licensed under the MIT License - see the file LICENSE.": ["MIT"],
+        "The code is released under the terms of the Apache License, Version 2.0, and more.": ["Apache-2.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": ["CC-BY-SA-3.0"],
+        "Licensed under CC BY 3.0.": ["CC-BY-3.0"],
+        s["bsd-grant"] + " " + s["bsd-source"] + " " + s["bsd-binary"] + " " + s["bsd-names"].replace("the copyright holder", "Example " * 60): ["BSD-3-Clause"],
+        "The MIT building is licensed to sell under the Apache tent.": [],
+    }
+    frame = spark.createDataFrame([(t, n) for t, n in rows.items()], "text string, licences array<string>")
+    got = frame.select("licences", licenses.licenses(spark, F.col("text")).alias("found")).collect()
+    assert [r["found"] for r in got] == [r["licences"] for r in got]
+
+
 def test_jobs_run_over_sample_tables_with_odd_rows(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     n = spark.read.parquet(f"{folder}/documents.parquet").count()
