@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -254,8 +255,12 @@ def _blocks(batches: Iterator[pa.RecordBatch], shares: int) -> Iterator[pa.Recor
         if size >= BLOCK_BYTES:
             yield _block(part, shares, *map(list, zip(*rows, strict=True)))
             part, size, rows = part + 1, 0, []
+            pa.default_memory_pool().release_unused()
     if rows:
         yield _block(part, shares, *map(list, zip(*rows, strict=True)))
+    # Workers live on between tasks, beside those of the next stage.
+    rows = []
+    pa.default_memory_pool().release_unused()
 
 
 def encode(docs: DataFrame, model: str, with_text: bool = False) -> DataFrame:
@@ -284,18 +289,24 @@ def encode(docs: DataFrame, model: str, with_text: bool = False) -> DataFrame:
     block = (F.col("task") * TASK_BLOCKS + F.col("part")).alias("block")
     dealt = listed.select(block, F.posexplode("shares").alias("share", "words")).filter("words is not null").repartition("share")
     found = dealt.select("block", "share", F.posexplode(F.split("words", " ")).alias("number", "unit"))
-    # Both uses of the found words need all rows and columns, so that Spark can shuffle them once for
+    # Both uses of the dealt words need all rows and columns, so that Spark can shuffle them once for
     # both: a filter on "chars" can't move below the shuffle, as it also needs "first".
     distinct = found.groupBy("share", "unit").agg(F.min(F.col("block") + F.col("number")).alias("first"))
     sized = distinct.select("share", "unit", F.when(F.col("first") >= 0, F.length("unit")).alias("chars"))
     cut = cut_words(sized.filter(F.col("chars").between(2, LATTICE_CHARS)), pieces)
 
-    def pack(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = pa.Table.from_batches(found).sort_by("number")
-        ids = [word_ids(unit, cuts, shared.value) for unit, cuts in zip(words["unit"].to_pylist(), words["cuts"].to_pylist(), strict=True)]
-        sizes, data = np.array([len(i) for i in ids], "<u4"), np.array([i for word in ids for i in word], id_size)
-        columns = [words["block"].chunk(0)[:1], words["share"].chunk(0)[:1], pa.array([sizes.tobytes()], pa.binary()), pa.array([data.tobytes()], pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, ["block", "share", "sizes", "ids"])
+    def pack(dealt: pa.Table, cut: pa.Table) -> pa.Table:
+        """The ids of a share's words for each block, every distinct word encoded once."""
+        cuts, known, sizes, ids = dict(zip(cut["unit"].to_pylist(), cut["cuts"].to_pylist(), strict=True)), {}, [], []
+        for words in dealt["words"]:
+            coded = []
+            for unit in words.as_py().split(" "):
+                if unit not in known:
+                    known[unit] = array(id_size.char, word_ids(unit, cuts.get(unit), shared.value)).tobytes()
+                coded.append(known[unit])
+            sizes.append(np.fromiter(map(len, coded), "<u4", len(coded)).tobytes())
+            ids.append(b"".join(coded))
+        return pa.table([dealt["block"], dealt["share"], pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())], ["block", "share", "sizes", "ids"])
 
     def apply(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = pa.Table.from_batches(found).sort_by("share")
@@ -305,7 +316,7 @@ def encode(docs: DataFrame, model: str, with_text: bool = False) -> DataFrame:
         numbers = np.frombuffer(texts["numbers"][0].as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
         doc_ids, ends = texts["doc_ids"][0].values, texts["ends"][0].values.to_numpy()
         sizes = np.frombuffer(b"".join(words["sizes"].to_pylist()), "<u4")
-        starts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]) * id_size.itemsize
+        starts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
         by_number = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(starts), pa.py_buffer(b"".join(words["ids"].to_pylist()))])
         names = pa.array(_said(shared.value), pa.large_binary()) if with_text else None
         for start in range(0, len(ends), SLICE_ROWS):
@@ -315,8 +326,9 @@ def encode(docs: DataFrame, model: str, with_text: bool = False) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(at[stops - stops[0]] // id_size.itemsize, pa.int32()), pa.array(tokens))
             columns = [doc_ids.slice(start, SLICE_ROWS), lists, *([_texts(lists, names)] if with_text else [])]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "tokens", "text"][: len(columns)])
+        pa.default_memory_pool().release_unused()
 
-    packed = found.join(cut, ["share", "unit"], "left").groupBy("block", "share").applyInArrow(pack, "block long, share int, sizes binary, ids binary")
+    packed = dealt.groupBy("share").cogroup(cut.withColumnRenamed("share", "of").groupBy("of")).applyInArrow(pack, "block long, share int, sizes binary, ids binary")
     return packed.groupBy("block").applyInArrow(apply, f"doc_id {id_type}, tokens array<int>" + (", text string" if with_text else ""))
 
 
