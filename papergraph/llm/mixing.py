@@ -14,6 +14,7 @@ SEED = 17
 DRAWS = 1 << 62
 #: A document over this part of what a source has still to give counts as long.
 LONG = 0.01
+ADDED = ("size", "source_size", "target", "copies")
 STEPS = "array<struct<low:double,high:double,last:long>>"
 
 
@@ -85,9 +86,8 @@ def mix(docs: DataFrame, size: Column, weigh=cycling_weights, max_epochs: int =
     ``docs`` are replaced.
     """
     spark = docs.sparkSession
-    new = ("size", "source_size", "target", "copies")
     draw = F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit(seed)), 2)
-    sized = docs.select(*[c for c in docs.columns if c not in new], size.cast("long").alias("size"))
+    sized = docs.select(*[c for c in docs.columns if c not in ADDED], size.cast("long").alias("size"))
     path = fresh_work_path(spark, "mixing")
     sized.select("source", "size", draw.alias("draw")).write.parquet(f"{path}/sizes")
     sizes = spark.read.parquet(f"{path}/sizes").withColumn("cell", F.expr(f"draw div {DRAWS // CELLS}L"))
@@ -154,10 +154,11 @@ def word_count(text: Column) -> Column:
 
 
 def repeat_to_weights(docs: DataFrame) -> DataFrame:
-    """The mixed documents themselves, each as many times as the mix takes it."""
-    mixed = mix(docs, word_count(docs["text"]))
+    """The mixed documents themselves, each as many times as the mix takes it, with all their own columns."""
+    own = {c: f"{c} of the document" for c in docs.columns if c in ADDED}
+    mixed = mix(docs.withColumnsRenamed(own), word_count(docs["text"]))
     repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return mixed.select(*docs.columns, repeats.alias("mixing_repeat")).drop("mixing_repeat")
+    return mixed.select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns], repeats.alias("repeat of the mix")).drop("repeat of the mix")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

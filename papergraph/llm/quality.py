@@ -77,8 +77,13 @@ def quality(text: Column, lang: Column, rules: tuple[Rule, ...] = RULES) -> Colu
     the stop-word share of a language without a list, and a null ratio passes its rule.
     """
     text = F.coalesce(text, F.lit(""))
-    stop = F.create_map(*[F.lit(x) for code, ws in STOP_WORDS.items() for x in (code, ws)])
-    all_stop_words = sorted({w for ws in STOP_WORDS.values() for w in ws.split()})
+
+    def stop_words(ws: Column) -> Column:
+        """Stop words of the text's own language; null for a language without a list."""
+        count = F.lit(None).cast("int")
+        for code, stops in STOP_WORDS.items():
+            count = F.when(lang == code, F.size(F.filter(ws, lambda w: F.lower(w).isin(stops.split())))).otherwise(count)
+        return count
 
     def counts(ws: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.regexp_replace(x, WHITE_SPACE, "")) > 0)
@@ -91,7 +96,7 @@ def quality(text: Column, lang: Column, rules: tuple[Rule, ...] = RULES) -> Colu
                 (F.size(ls) - F.size(F.array_distinct(ls))).cast("long").alias("n_dup_lines"),
                 _repeated_words(ws).alias("n_repeat_words"),
                 F.size(ls).alias("n_lines"),
-                F.size(F.filter(ws, lambda w: F.lower(w).isin(all_stop_words))).alias("n_stop_words"),
+                stop_words(ws).alias("n_stop_words"),
             ),
         )
 
@@ -100,7 +105,7 @@ def quality(text: Column, lang: Column, rules: tuple[Rule, ...] = RULES) -> Colu
         ratios = {
             "word_length": c["word_chars"] / n,
             "symbols_per_word": c["n_symbols"] / n,
-            "stop_word_share": F.when(F.map_contains_key(stop, F.coalesce(lang, F.lit(""))), c["n_stop_words"] / n),
+            "stop_word_share": c["n_stop_words"] / n,
             "repeated_line_share": c["n_dup_lines"] / F.when(c["n_lines"] > 0, c["n_lines"]),
         }
         failed = (c["n_words"] < MIN_WORDS) | (100 * c["n_repeat_words"] > MAX_REPEATED_PERCENT * c["n_words"])

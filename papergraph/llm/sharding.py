@@ -15,6 +15,7 @@ PROBES = 256
 TOLERANCE = 0.002
 GROUP_TOLERANCE = 0.01
 SLOT_CELLS = 1024
+WORKING = ("group_key", "row_key", "cell", "first")
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ def keyed(docs: DataFrame) -> DataFrame:
     """Documents with their size and sort key: equal texts are neighbours, ordered by id."""
     text = F.coalesce(F.col("text"), F.lit(""))
     return docs.select(
-        *[c for c in docs.columns if c not in ("size", "group_key", "row_key")],
+        *[c for c in docs.columns if c != "size"],
         (F.octet_length(text) + 1).cast("long").alias("size"),
         _hash_key(text).alias("group_key"),
         _hash_key(F.col("doc_id")).alias("row_key"),
@@ -107,10 +108,13 @@ def shard_evenly(docs: DataFrame, shards: int = 16) -> DataFrame:
 
     Shards hold nearly equal sizes. Copies of a text stay in one shard unless their group is too
     large for an even cut. ``slot`` numbers a shard's rows from 0 without gaps. A null text counts
-    as empty. Rows that repeat both id and text stay together. Columns of these names in ``docs``
-    are replaced.
+    as empty. Rows that repeat both id and text stay together. Columns of these three
+    names in ``docs`` are replaced; all others stay as they are.
     """
     spark = docs.sparkSession
+    own = {c: f"{c} of the document" for c in docs.columns if c in WORKING}
+    kept = [c for c in docs.columns if c not in ("size", "shard", "slot")]
+    docs = docs.select(*[F.col(c).alias(own.get(c, c)) for c in kept])
     path = fresh_work_path(spark, "shard_keys")
     keyed(docs).select("group_key", "row_key", "size").write.parquet(path)
     keys = spark.read.parquet(path)
@@ -124,11 +128,11 @@ def shard_evenly(docs: DataFrame, shards: int = 16) -> DataFrame:
         "shard", "cell",
         "sum(n) over (partition by shard order by cell rows between unbounded preceding and current row) - n as first",
     )
-    dealt = keyed(docs).withColumns({"shard": shard, "cell": cell}).drop("slot", "first")
+    dealt = keyed(docs).withColumns({"shard": shard, "cell": cell})
     placed = dealt.join(starts, ["shard", "cell"]).withColumn(
         "slot", F.expr("first + row_number() over (partition by shard, cell order by row_key, group_key) - 1")
     )
-    return placed.select(*[c for c in docs.columns if c not in ("size", "shard", "slot")], "size", "shard", "slot")
+    return placed.select(*[F.col(own.get(c, c)).alias(c) for c in kept], "size", "shard", "slot")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

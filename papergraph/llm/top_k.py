@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+from pyarrow import dataset, fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papergraph.llm.expressions import read_table
+from papergraph.runtime import fresh_work_path
 
 QUERY_EVERY = 50
 
-#: Rows that one task compares: a block of queries with a block of candidates.
-QUERIES, CANDIDATES = 256, 1 << 16
+#: Candidates that one task sorts into lists, and queries that it reads at a time.
+CANDIDATES, QUERIES = 1 << 14, 1 << 10
 
 #: Lists are built over this many vectors; the first ones are short, as they start without a score to beat.
 FIRST_LISTS, LISTS = 512, 4096
@@ -48,9 +52,8 @@ class SortedLists:
         worst = np.where(down, self.values[:, 0], self.values[:, -1]) * query
         sorted_worst = np.concatenate([worst[down], worst[~down]])[:, None]
         lower, read, i, barred = np.full(n, float(worst.sum())), 0, 0, bar > -np.inf
-        # Read on until no vector that is in none of the lists so far can qualify, and further while
-        # unread entries can still raise a score, which leaves fewer scores to resolve.
-        while i < len(self.depths) - 1 and most_unread[i] >= min(bar, 0):
+        # Read on until no vector that is in none of the lists so far can qualify.
+        while i < len(self.depths) - 1 and most_unread[i] >= bar:
             if not barred:
                 rows, values = self._read(query, read, self.depths[i])
                 lower += np.bincount(rows.ravel(), (values - sorted_worst).ravel(), minlength=n)
@@ -66,22 +69,27 @@ class SortedLists:
         return self.ids[able], self.vectors[able] @ query
 
 
-def search_all(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> list[tuple[int, int, int]]:
+def sorted_lists(ids: np.ndarray, vectors: np.ndarray) -> list[SortedLists]:
+    """The lists of a block of vectors, in parts of bounded size."""
+    cuts = [0, *range(FIRST_LISTS, len(ids), LISTS), len(ids)]
+    return [SortedLists(ids[start:stop], vectors[start:stop]) for start, stop in zip(cuts, cuts[1:])]
+
+
+def search_all(query_ids: np.ndarray, queries: np.ndarray, parts: list[SortedLists], k: int) -> list[tuple[int, int, int]]:
     """(query, id, score) of each query's k best, ties to the smaller id.
 
     The k-th best score found in earlier lists is the bar for the next ones.
     """
-    best = [(np.empty(0, np.int64), np.empty(0, np.int64)) for _ in query_ids]
-    cuts = [0, *range(FIRST_LISTS, len(ids), LISTS), len(ids)]
-    for start, stop in zip(cuts, cuts[1:]):
-        lists = SortedLists(ids[start:stop], vectors[start:stop])
-        for i, (query_id, query) in enumerate(zip(query_ids, queries, strict=True)):
-            held, scores = best[i]
+    found = []
+    for query_id, query in zip(query_ids, queries, strict=True):
+        held, scores = np.empty(0, np.int64), np.empty(0, np.int64)
+        for lists in parts:
             more, new = lists.search(query_id, query, k, scores[-1] if len(scores) == k else -np.inf)
             held, scores = np.concatenate([held, more]), np.concatenate([scores, new])
             top = np.lexsort((held, -scores))[:k]
-            best[i] = held[top], scores[top]
-    return [(q, i, s) for q, (held, scores) in zip(query_ids, best, strict=True) for i, s in zip(held, scores, strict=True)]
+            held, scores = held[top], scores[top]
+        found += [(query_id, i, s) for i, s in zip(held, scores, strict=True)]
+    return found
 
 
 def fixed_point(vector: Column, scale: int = 256) -> Column:
@@ -91,10 +99,11 @@ def fixed_point(vector: Column, scale: int = 256) -> Column:
     return F.when(F.forall(vector, lambda x: F.coalesce(ok(x), F.lit(False))), whole)
 
 
-def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
+def _matrix(vectors: list[np.ndarray], width: int) -> np.ndarray:
+    """Vectors as rows of a width: shorter ones end in zeros, and longer ones are cut."""
     out = np.zeros((len(vectors), width))
     for row, v in zip(out, vectors, strict=True):
-        row[: len(v)] = v
+        row[: len(v)] = v[:width]
     return out
 
 
@@ -102,28 +111,32 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
     """The ``k`` highest inner products of each query row with all other rows, exactly.
 
     ``vectors`` has ``vec_id`` and ``vector``, an array of whole numbers; rows with a null in
-    either take no part, and shorter vectors count as padded with zeros. Ties go to the smaller
-    id. Queries and candidates meet block by block, each block pair in a task of its own; only the
-    k best of each pair move on.
+    either take no part, and shorter vectors count as padded with zeros. Of rows that repeat an id
+    the one with the least vector counts. Ties go to the smaller id. Each task sorts a block of
+    candidates into lists once and reads all queries past them, some at a time, from a table in
+    the shared folder; only the k best of each query and block move on.
     """
     rows = vectors.filter("vec_id is not null and vector is not null").select("vec_id", "vector")
-    asked = rows.filter(queries)
-    blocks, query_blocks = max(1, -(-rows.count() // CANDIDATES)), max(1, -(-asked.count() // QUERIES))
-    block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = asked.select("vec_id", "vector", block(query_blocks).alias("q"), every(blocks).alias("c"))
-    right = rows.select("vec_id", "vector", block(blocks).alias("c"), every(query_blocks).alias("q"))
-
-    def search(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(own) and len(others):
-            width = max(own["vector"].map(len).max(), others["vector"].map(len).max())
-            found = search_all(
-                own["vec_id"].to_numpy(), _matrix(own["vector"], width), others["vec_id"].to_numpy(), _matrix(others["vector"], width), k
-            )
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
-
-    best = left.groupBy("q", "c").cogroup(right.groupBy("q", "c")).applyInPandas(search, "query_id long, vec_id long, score long")
+    path = fresh_work_path(vectors.sparkSession, "queries")
+    rows.filter(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")).write.parquet(path)
+    blocks = max(1, -(-rows.count() // CANDIDATES))
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        least: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, v in zip(batch["vec_id"], batch["vector"], strict=True):
+                if i not in least or tuple(v) < tuple(least[i]):
+                    least[i] = v
+        width = max(map(len, least.values()))
+        parts = sorted_lists(np.array(list(least), np.int64), _matrix(list(least.values()), width))
+        least.clear()
+        store, name = fs.FileSystem.from_uri(path)
+        for asked in dataset.dataset(name, filesystem=store, format="parquet").to_batches(batch_size=QUERIES):
+            ids, own = asked["vec_id"].to_numpy(), asked["vector"].to_numpy(zero_copy_only=False)
+            yield pd.DataFrame(search_all(ids, _matrix(own, width), parts, k), columns=["query_id", "vec_id", "score"])
+
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")
+    best = rows.groupBy(block).applyInPandas(search, "query_id long, vec_id long, score long")
     rank = F.expr("row_number() over (partition by query_id order by score desc, vec_id)")
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
 

@@ -20,14 +20,16 @@ from papergraph.runtime import fresh_work_path
 ARCHIVE_BYTES = 64 << 20
 CHUNK = 1 << 20
 SALTS = 16
+#: Longest HTTP header; content without an end of the header by then counts as payload.
+HTTP_HEADER = 1 << 20
 PAGE_URN = "urn:x-page:"
-RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, digest_ok boolean"
+RECORD = "record_id string, url string, payload_bytes long, payload_digest string, record_type string, refers_to string, digest_ok boolean"
 
 
 def first_of_each_payload(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     """Adds ``payload`` and ``refers_to``: the smallest page id with the same payload, if that is another page.
 
-    Payloads under ``least_bytes`` refer to none. Rows of a payload that very many pages share are
+    Payloads under ``least_bytes`` refer to none, nor do pages without an id, and none refers to them. Rows of a payload that very many pages share are
     spread over salts, so that no task gets them all.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
@@ -42,16 +44,20 @@ def first_of_each_payload(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     return own.join(firsts, ["sha1", "salt"], "left").select("page_id", "url", "payload", refers.alias("refers_to"))
 
 
-def record_bytes(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
-    """One WARC record. A revisit has the HTTP header only, and names the record it repeats."""
+def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+    """One WARC record. A revisit has the HTTP header only, and names the record it repeats.
+
+    Records are named after their page, and after nothing but chance if the page has no id.
+    """
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-    target = re.sub(r"[\x00-\x20\x7f]", lambda c: f"%{ord(c[0]):02X}", url or f"{PAGE_URN}{page_id}")
+    name = uuid.uuid4().urn if page_id is None else f"{PAGE_URN}{page_id}"
+    target = re.sub(r"[\x00-\x20\x7f]", lambda c: f"%{ord(c[0]):02X}", url or name)
     body = http + payload if refers_to is None else http
     head = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <{PAGE_URN}{page_id}>",
+        f"WARC-Record-ID: <{name}>",
         f"WARC-Date: {date}",
         f"WARC-Target-URI: {target}",
         f"WARC-Payload-Digest: sha1:{digest}",
@@ -122,7 +128,7 @@ class Unzipped:
                 if self.data:
                     raise ValueError("the archive ends within a header")
                 return None
-        lines, self.data = self.data[:end].decode().split("\r\n"), self.data[end + 4 :]
+        lines, self.data = self.data[:end].decode(errors="replace").split("\r\n"), self.data[end + 4 :]
         return {"": lines[0]} | {k.lower(): v.strip() for k, _, v in (x.partition(":") for x in lines[1:])}
 
     def body(self, size: int) -> Iterator[bytes]:
@@ -134,45 +140,63 @@ class Unzipped:
             yield piece
 
 
+def digest_matches(stated: str | None, payload: dict[str, bytes]) -> bool | None:
+    """Whether a digest such as ``sha1:...``, in base32 or hex, is the payload's; null if there is none to compare."""
+    name, _, value = (stated or "").partition(":")
+    own = payload.get(name.lower())
+    if own is None:
+        return None
+    return value.upper().rstrip("=") in (base64.b32encode(own).decode().rstrip("="), own.hex().upper())
+
+
 def records(source) -> Iterator[dict]:
-    """Reads an archive front to back, checking each record's length and payload digest."""
+    """Reads an archive front to back, checking each record's length and payload digest.
+
+    Records of all types come out. The payload is what follows the HTTP header, or the whole
+    content where that is no HTTP message. A revisit has none; its size is the one its HTTP
+    header states, if any. ``digest_ok`` is null without a SHA-1, SHA-256 or MD5 digest.
+    """
     stream = Unzipped(source)
     while (head := stream.head()) is not None:
         if not head[""].startswith("WARC/"):
             raise ValueError(f"no WARC record where one should begin: {head['']!r:.80}")
-        digest, start, payload_at, size = hashlib.sha1(), b"", None, 0
+        digests = {n: hashlib.new(n, usedforsecurity=False) for n in ("sha1", "sha256", "md5") if f"{n}:" in head.get("warc-payload-digest", "").lower()}
+        start, size = b"", 0
+        in_header = head.get("content-type", "").lower().startswith("application/http")
         for piece in stream.body(int(head["content-length"])):
-            if payload_at is None:
+            if in_header:
                 start += piece
-                if (payload_at := start.find(b"\r\n\r\n") + 4) == 3:
-                    payload_at = None
+                end = start.find(b"\r\n\r\n")
+                if end < 0 and len(start) < HTTP_HEADER:
                     continue
-                piece = start[payload_at:]
-            digest.update(piece)
+                in_header, piece, start = False, start[end + 4 if end >= 0 else 0 :], start[: max(end, 0)]
+            for digest in digests.values():
+                digest.update(piece)
             size += len(piece)
         if b"".join(stream.body(4)) != b"\r\n\r\n":
             raise ValueError("a record is longer than its header says")
-        http = dict(x.lower().split(": ", 1) for x in start[: payload_at or 0].decode("latin-1").split("\r\n")[1:] if x)
-        stated = head["warc-payload-digest"].removeprefix("sha1:")
-        new = head["warc-type"] == "response"
-        refers = head.get("warc-refers-to")
+        revisit = head["warc-type"] == "revisit"
+        if revisit:
+            stated = re.search(rb"(?im)^content-length:\s*([0-9]+)\s*$", start)
+            size = int(stated[1]) if stated else None
+        refers, digest = head.get("warc-refers-to"), head.get("warc-payload-digest")
         yield {
-            "page_id": int(head["warc-record-id"].strip("<>").removeprefix(PAGE_URN)),
-            "url": head["warc-target-uri"],
-            "payload_bytes": size if new else int(http["content-length"]),
-            "payload_digest": stated,
+            "record_id": head["warc-record-id"].strip("<>"),
+            "url": head.get("warc-target-uri"),
+            "payload_bytes": size,
+            "payload_digest": digest,
             "record_type": head["warc-type"],
-            "refers_to": int(refers.strip("<>").removeprefix(PAGE_URN)) if refers else None,
-            "digest_ok": base64.b32encode(digest.digest()).decode() == stated if new else None,
+            "refers_to": refers and refers.strip("<>"),
+            "digest_ok": None if revisit else digest_matches(digest, {n: d.digest() for n, d in digests.items()}),
         }
 
 
 def read_archives(manifest: DataFrame) -> DataFrame:
-    """One row per record of the listed archives; ``digest_ok`` is null for revisits, which have no payload.
+    """One row per record of the listed gzipped archives, whoever wrote them.
 
     A broken or cut-off archive raises an error.
     """
-    types = {"page_id": pa.int64(), "payload_bytes": pa.int64(), "refers_to": pa.int64(), "digest_ok": pa.bool_()}
+    types = {"payload_bytes": pa.int64(), "digest_ok": pa.bool_()}
     schema = pa.schema([(c.split()[0], types.get(c.split()[0], pa.string())) for c in RECORD.split(", ")])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +215,16 @@ def read_archives(manifest: DataFrame) -> DataFrame:
     return manifest.select("path").repartition(tasks).mapInArrow(read, RECORD)
 
 
+def pages_of(records: DataFrame) -> DataFrame:
+    """Records of archived pages with the pages' own ids; ``page_id`` is null for pages without one."""
+    page = lambda name: F.when(F.startswith(name, F.lit(PAGE_URN)), F.substring(name, len(PAGE_URN) + 1, 20).cast("long"))
+    return records.select(
+        page(F.col("record_id")).alias("page_id"), "url", "payload_bytes", F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
+        "record_type", page(F.col("refers_to")).alias("refers_to"), "digest_ok",
+    )
+
+
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archives every page, repeated payloads as revisits, and reads the archives back."""
     pages = first_of_each_payload(read_table(spark, tables_dir, "pages"))
-    return read_archives(write_archives(pages, fresh_work_path(spark, "warc")))
+    return pages_of(read_archives(write_archives(pages, fresh_work_path(spark, "warc"))))

@@ -1,5 +1,7 @@
 """The text corpus jobs on small rows, with nulls, empty and long texts, ties and repeated rows."""
 
+import base64
+import gzip
 import hashlib
 import os
 import re
@@ -85,6 +87,23 @@ def test_shards_are_even_and_slots_gapless(spark, docs, empty):
     assert sharding.shard_evenly(empty, 4).count() == 0
 
 
+def test_documents_keep_their_own_columns(spark):
+    rows = [(i, "a b c", "s", -1, -2, -3, -4, -5) for i in range(9)]
+    names = "doc_id long, text string, source string"
+    mixed = mixing.repeat_to_weights(spark.createDataFrame(rows, f"{names}, size long, target long, copies long, gap long, whole long"))
+    assert {r["doc_id"] for r in mixed.collect()} == set(range(9)) and {tuple(r)[1:] for r in mixed.collect()} == {rows[0][1:]}
+    sharded = sharding.shard_evenly(spark.createDataFrame(rows, f"{names}, first long, cell long, group_key long, row_key long, n long"), 2)
+    assert sorted(tuple(r)[:8] for r in sharded.collect()) == rows
+
+
+def test_stop_words_count_in_their_own_language(spark):
+    # A made-up text with four English stop words.
+    text = " ".join(["the of and to house garden tree street", *[f"word{i}" for i in range(20)]])
+    frame = spark.createDataFrame([("en",), ("de",), ("xx",), (None,)], "lang string").withColumn("text", F.lit(text))
+    got = {r["lang"]: r["q"] for r in frame.select("lang", quality.quality(F.col("text"), F.col("lang")).alias("q")).collect()}
+    assert {k: (v["stop_word_share"], v["kept"]) for k, v in got.items()} == {"en": (4 / 28, True), "de": (0, False), "xx": (None, True), None: (None, True)}
+
+
 def test_mix_clamps_and_reshares(spark, docs, empty):
     sources = spark.createDataFrame([("a", 10, 1.0), ("b", 100, 1.0), ("c", 100, 2.0), ("d", 0, 1.0)], "source string, source_size long, weight double")
     targets = {r["source"]: r["target"] for r in mixing.fill(sources).collect()}
@@ -150,7 +169,7 @@ def test_top_k_equals_brute_force():
     draw = np.random.default_rng(3)
     vectors = draw.integers(-9, 9, (6000, 8)).astype(float)
     ids = draw.permutation(6000)
-    hits = top_k.search_all(ids[:20], vectors[:20], ids, vectors, 5)
+    hits = top_k.search_all(ids[:20], vectors[:20], top_k.sorted_lists(ids, vectors), 5)
     for q in range(20):
         scores = vectors @ vectors[q]
         best = [i for i in np.lexsort((ids, -scores)) if i != q][:5]
@@ -164,19 +183,58 @@ def test_top_k_leaves_out_broken_vectors(spark):
     assert [(r["vec_id"], r["score"]) for r in got] == [(4, 128 * 256), (5, 128 * 256)]
 
 
+def test_top_k_over_blocks_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "CANDIDATES", 100)
+    draw = np.random.default_rng(5)
+    table = {i: draw.integers(-5, 6, draw.integers(0, 7)).tolist() for i in range(700)}
+    # Some rows are there twice, and some ids have a second, greater vector.
+    rows = [*table.items(), *list(table.items())[:90], *[(i, [*table[i], 9]) for i in range(0, 300, 30)]]
+    got = top_k.top_k(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") % 20 == 0, 4).collect()
+    score = lambda a, b: sum(x * y for x, y in zip(table[a], table[b]))
+    want = {(q, rank, i, -s) for q in range(0, 700, 20) for rank, (s, i) in enumerate(sorted((-score(q, i), i) for i in table if i != q)[:4], 1)}
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+    assert top_k.top_k(spark.createDataFrame([], "vec_id long, vector array<long>"), F.lit(True)).count() == 0
+
+
 def test_archives_round_trip(spark, tmp_path):
-    rows = [(3, "http://a/ b", "é" * 9), (1, None, "é" * 9), (2, "u", None), (5, "u", ""), (9, "u", "y" * 3_000_000)]
+    rows = [(3, "http://a/ b", "é" * 9), (1, None, "é" * 9), (2, "u", None), (5, "u", ""), (9, "u", "y" * 3_000_000), (None, "u", "n")]
     pages = warc.first_of_each_payload(spark.createDataFrame(rows, "page_id long, url string, html string"))
-    got = {r["page_id"]: r for r in warc.read_archives(warc.write_archives(pages, f"file://{tmp_path}/w")).collect()}
+    got = {r["page_id"]: r for r in warc.pages_of(warc.read_archives(warc.write_archives(pages, f"file://{tmp_path}/w"))).collect()}
+    assert (got.pop(None)["payload_bytes"], len(got)) == (1, 5)
     assert {i: (r["payload_bytes"], r["record_type"], r["refers_to"]) for i, r in got.items()} == {
         1: (18, "response", None), 2: (0, "response", None), 3: (18, "revisit", 1), 5: (0, "revisit", 2), 9: (3_000_000, "response", None)
     }
     assert all(r["digest_ok"] for r in got.values() if r["record_type"] == "response")
 
 
-def test_cut_off_archive_is_an_error(tmp_path):
-    import gzip
+def test_archives_of_other_crawlers_are_read(spark, tmp_path):
+    # A made-up archive with the record types and ids that crawlers write.
+    http = b"HTTP/1.1 200 OK\r\nX-Odd\r\nContent-Type: text/html\r\n\r\n"
+    digest = {n: hashlib.new(n, b"<p>hi</p>").digest() for n in ("sha1", "sha256")}
+    parts = [
+        ("warcinfo", "application/warc-fields", None, b"software: example\r\n"),
+        ("request", "application/http; msgtype=request", None, b"GET / HTTP/1.1\r\nHost: a\r\n\r\n"),
+        ("response", "application/http; msgtype=response", "sha1:" + base64.b32encode(digest["sha1"]).decode(), http + b"<p>hi</p>"),
+        ("response", "application/http", "sha256:" + digest["sha256"].hex(), http + b"<p>hi</p>"),
+        ("response", "application/http", None, http + b"<p>hi</p>"),
+        ("response", "text/dns", "own:1", b"a. 60 IN A 10.0.0.1"),
+        ("response", "application/http", "sha1:" + "A" * 32, http),
+        ("revisit", "application/http", None, b""),
+    ]
+    out = b""
+    for i, (kind, content, stated, body) in enumerate(parts):
+        head = [f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{i}>", f"Content-Type: {content}", f"Content-Length: {len(body)}"]
+        head += [f"WARC-Payload-Digest: {stated}"] if stated else []
+        out += gzip.compress("\r\n".join(["WARC/1.0", *head]).encode() + b"\r\n\r\n" + body + b"\r\n\r\n")
+    (tmp_path / "a.warc.gz").write_bytes(out)
+    rows = warc.read_archives(spark.createDataFrame([(f"file://{tmp_path}/a.warc.gz",)], "path string")).orderBy("record_id").collect()
+    assert [r["record_id"] for r in rows] == [f"urn:uuid:{i}" for i in range(8)]
+    assert [r["record_type"] for r in rows] == [p[0] for p in parts]
+    assert [r["payload_bytes"] for r in rows] == [19, 0, 9, 9, 9, 19, 0, None]
+    assert [r["digest_ok"] for r in rows] == [None, None, True, True, None, None, False, None]
 
+
+def test_cut_off_archive_is_an_error(tmp_path):
     path = tmp_path / "cut.warc.gz"
     path.write_bytes(gzip.compress(warc.record_bytes(1, "u", b"text", None, "1970-01-01T00:00:00Z")[:-9]))
     with pytest.raises(ValueError), open(path, "rb") as source:
