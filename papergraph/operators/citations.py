@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from papergraph.operators.entities import GRAPH_TABLES_CTE
-from papergraph.runtime import cut_lineage
+from papergraph.runtime import cut_lineage, fresh_work_path
 
 DAMPING = 0.85
 #: Score of a paper that nobody cites.
@@ -92,6 +92,29 @@ def citation_edges(matched: DataFrame) -> DataFrame:
     )
 
 
+def reading_lists(seeds: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(paper_id, cited_id, hops)``: all papers that each seed cites, directly or through others.
+
+    ``seeds`` has a ``paper_id`` column. ``hops`` counts the citations of the shortest chain.
+    Every round follows one more citation from the papers found last, for all seeds at once, and is
+    written to the shared work folder. It drops papers that a list already has, so circles end.
+    """
+    spark, path = edges.sparkSession, fresh_work_path(edges.sparkSession, "reading_lists")
+    found = f"{path}/found"
+    start = seeds.select("paper_id", F.col("paper_id").alias("cited_id")).where(F.col("paper_id").isNotNull()).distinct()
+    start.write.parquet(f"{found}/hops=0")
+    hops = 0
+    while True:
+        known = spark.read.schema("paper_id string, cited_id string, hops int").parquet(found)
+        last = known.where(F.col("hops") == hops)
+        if last.isEmpty():
+            return known.where(F.col("hops") > 0)
+        hops += 1
+        onward = last.select("paper_id", F.col("cited_id").alias("citing_id")).join(edges.select("citing_id", "cited_id"), "citing_id")
+        new = onward.select("paper_id", "cited_id").distinct().join(known, ["paper_id", "cited_id"], "left_anti")
+        new.write.parquet(f"{found}/hops={hops}")
+
+
 def citation_pagerank(
     papers: DataFrame, edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING, base: float = BASE
 ) -> DataFrame:

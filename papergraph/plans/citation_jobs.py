@@ -52,3 +52,17 @@ def author_citation_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def papers_cited_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten papers most often cited together with each cited paper."""
     return citations.cited_together(_edges(spark, tables_dir))
+
+
+def reading_list_for_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each requested paper builds on: all papers that it cites, directly or through others."""
+    tables = TableFolder(spark, tables_dir)
+    papers = cut_lineage(clean_records(tables.paper_records()).select("id", "title", "pub_year"))
+    asked = tables.lookup_requests().where(F.col("kind") == "paper").select("request_id", F.col("value").alias("paper_id"))
+    known = asked.join(papers.select(F.col("id").alias("paper_id")), "paper_id", "left_semi")
+    lists = citations.reading_lists(known, _edges(spark, tables_dir))
+    return (
+        known.join(lists, "paper_id")
+        .join(papers.withColumnRenamed("id", "cited_id"), "cited_id")
+        .select("request_id", "paper_id", "cited_id", "hops", "title", "pub_year")
+    )

@@ -473,6 +473,16 @@ def merge_record_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _published(spark, tables_dir, "tables/papers", _merged_papers(spark, tables_dir))
 
 
+def paper_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores every past and present state of each paper, so that the graph can be rebuilt as of any day.
+
+    Each run publishes the whole history anew, so a rerun adds no state twice.
+    """
+    tables = TableFolder(spark, tables_dir)
+    cleaned = cut_lineage(cleaning.clean_records(tables.paper_records()))
+    return _published(spark, tables_dir, "tables/history", change_ops.record_history(cleaned, tables.record_changes()))
+
+
 def incremental_graph_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replaces the exported graph tables by those of the merged paper table."""
     tables = TableFolder(spark, tables_dir)
