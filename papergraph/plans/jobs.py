@@ -37,7 +37,7 @@ from papergraph.plans import graph_build
 from papergraph.releases import current, new_release, source_state
 from papergraph.runtime import cut_lineage, work_path
 from papergraph.sinks import csv_export
-from papergraph.streaming import changefeed
+from papergraph.streaming import alerts, changefeed
 from papergraph.sources import TableFolder, read_staged_records
 
 
@@ -517,6 +517,15 @@ def stream_category_daily_counts(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def stream_new_paper_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts everyone who asked for a category or an author when a new paper there arrives."""
+    tables = TableFolder(spark, tables_dir)
+    run = output_path(spark, tables_dir, "streams", "new_paper_alerts")
+    return alerts.run_new_paper_alerts(
+        spark, tables.path("record_changes"), tables.lookup_requests(), f"{run}/alerts", f"{run}/checkpoint"
+    )
+
+
 # Embeddings --------------------------------------------------------------------------
 
 

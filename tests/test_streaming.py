@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from compare import assert_same, data_dir, normalise
 from papergraph.operators import changes, cleaning
 from papergraph.sources import TableFolder, read_record_changes
-from papergraph.streaming import changefeed
+from papergraph.streaming import alerts, changefeed
 
 
 def _split_feed(source: str, folder: str, parts: int) -> list[str]:
@@ -128,3 +128,28 @@ def test_daily_counts_match_batch_definition(spark, tmp_path):
     assert_same(result, folder, changefeed.STREAM_CATEGORY_DAILY_COUNTS_SQL)
     late = spark.read.parquet(str(tmp_path / "late"))
     assert_same(late, folder, changes.LATE_CHANGE_QUARANTINE_SQL)
+
+
+def test_alerts_resume_without_loss_or_repeats(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    staging, feed = tmp_path / "staging", tmp_path / "feed"
+    staging.mkdir()
+    feed.mkdir()
+    changed = read_record_changes(spark, f"{folder}/record_changes.parquet").where("change_kind = 'new'")
+    # Every code and author of the new papers is asked for, one of them twice.
+    codes = {c for r in changed.collect() for c in r["categories"].split(" ")}
+    orders = spark.createDataFrame(
+        [*enumerate(sorted(codes)), (900, min(codes)), (901, "no such code")], "request_id bigint, value string"
+    ).selectExpr("request_id", "'category' AS kind", "value")
+    files = _split_feed(f"{folder}/record_changes.parquet", str(staging), 4)
+    for part in (files[:2], files[2:]):
+        for path in part:
+            os.rename(path, feed / os.path.basename(path))
+        # The whole feed so far is delivered again in one more file.
+        pq.write_table(pq.read_table(str(feed)), feed / f"again-{len(os.listdir(feed))}.parquet")
+        got = alerts.run_new_paper_alerts(
+            spark, str(feed), orders, str(tmp_path / "alerts"), str(tmp_path / "progress"), max_files_per_trigger=1
+        )
+    expected = alerts.new_paper_alerts(read_record_changes(spark, str(feed)), orders).drop("day")
+    assert expected.count() > len(codes)
+    assert normalise(got.collect()) == normalise(expected.collect())
