@@ -27,6 +27,7 @@ from papergraph.operators import (
     lookups,
     network,
     refresh,
+    reviewers,
     similarity,
 )
 from papergraph.operators import changes as change_ops
@@ -686,3 +687,21 @@ def graph_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
         for name, rows in graph_changes.new_values(after, listed).items():
             csv_export.write_csv(rows, specs[name], f"{folder}/{name}")
     return listed
+
+
+def suggest_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five reviewers for each paper that the change feed adds."""
+    tables = TableFolder(spark, tables_dir)
+    old, new = _concept_states(spark, tables_dir)
+    cleaned = cut_lineage(cleaning.clean_records(tables.paper_records()))
+    changed = change_ops.latest_changes(tables.record_changes()).where(F.col("change_kind") != "withdraw")
+    unknown = changed.join(cleaned.select("id"), on="id", how="left_anti")
+    arrived = cut_lineage(change_ops.changed_record(unknown, F.lit(None).cast("string")))
+    authorship = lambda papers: entities.author_pairs(papers).select("author_id", "paper_id").distinct()
+    arrived_concepts = new.paper_concepts.join(arrived.select(F.col("id").alias("paper_id")), on="paper_id", how="left_semi")
+    return reviewers.suggest_reviewers(
+        authorship(arrived),
+        arrived_concepts.select("paper_id", "concept"),
+        cut_lineage(authorship(cleaned)),
+        old.paper_concepts.select("paper_id", "concept"),
+    )
