@@ -18,6 +18,7 @@ updating every vertex every round.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -41,6 +42,9 @@ GROUP = "grp"
 # A vertex with more than one in so many edges is dealt over several tasks.
 SHARE = 1000
 
+# Coauthor pairs that one task counts: some hundred megabytes.
+CELL_PAIRS = 500_000
+
 
 def paper_graph_edges(wrote: DataFrame, has_concept: DataFrame) -> DataFrame:
     """``(paper, other)``: distinct undirected paper-author and paper-concept pairs.
@@ -232,20 +236,50 @@ def pagerank(
 # Coauthorship -------------------------------------------------------------------
 
 
+def _pair_cells(authorship: DataFrame) -> DataFrame:
+    """``(cell, same, left, right)``: groups of a paper's authors whose pairs are counted in ``cell``.
+
+    Authors are dealt into groups by hash. Any two groups have a cell of their own, and so has a
+    group with itself (``same``). All papers of a pair meet in one cell, which receives authors
+    instead of pairs: a paper sends each author once per group, not once per coauthor. There are
+    enough cells for about :data:`CELL_PAIRS` pairs each.
+    """
+    size = F.count(F.lit(1))
+    total = authorship.groupBy("paper_id").agg((size * (size - 1) / 2).alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
+    cells = max(int(authorship.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / CELL_PAIRS))
+    groups = math.ceil(math.sqrt(2 * cells))
+    part = F.pmod(F.xxhash64("author_id"), F.lit(groups)).cast("int")
+    dealt = authorship.groupBy("paper_id", part.alias("part")).agg(F.collect_list("author_id").alias("members"))
+    papers = dealt.groupBy("paper_id").agg(F.array_sort(F.collect_list(F.struct("part", "members"))).alias("parts"))
+    first = papers.select("parts", F.posexplode("parts").alias("pos", "a"))
+    both = first.select("a", F.explode(F.expr("slice(parts, pos + 1, size(parts))")).alias("b"))
+    same = F.col("a.part") == F.col("b.part")
+    return (
+        both.where(~same | (F.size("a.members") > 1))
+        .select(
+            (F.col("a.part") * groups + F.col("b.part")).alias("cell"),
+            same.alias("same"),
+            F.col("a.members").alias("left"),
+            F.col("b.members").alias("right"),
+        )
+        .repartition(cells, "cell")
+    )
+
+
 def coauthor_pairs(authorship: DataFrame) -> DataFrame:
     """``(author_a, author_b, papers)`` for every pair of coauthors, ``author_a < author_b``.
 
-    A self-join of distinct ``(author_id, paper_id)`` pairs on the paper. Large
-    collaborations yield many pairs, all kept; adaptive execution splits a
-    skewed paper's partition across tasks.
+    ``authorship`` has distinct ``(author_id, paper_id)`` rows. Large collaborations yield many
+    pairs, all kept. Each is formed and counted in the task of its cell (see :func:`_pair_cells`),
+    so pairs are never shuffled.
     """
-    left = authorship.select(F.col("author_id").alias("author_a"), "paper_id")
-    right = authorship.select(F.col("author_id").alias("author_b"), "paper_id")
+    known = cut_lineage(authorship.select("author_id", "paper_id").where("author_id is not null and paper_id is not null"))
+    one = _pair_cells(known).select("cell", "same", "right", F.explode("left").alias("x"))
+    two = one.select("cell", "same", "x", F.explode("right").alias("y")).where(~F.col("same") | (F.col("x") < F.col("y")))
     return (
-        left.join(right, on="paper_id")
-        .where(F.col("author_a") < F.col("author_b"))
-        .groupBy("author_a", "author_b")
+        two.groupBy("cell", F.least("x", "y").alias("author_a"), F.greatest("x", "y").alias("author_b"))
         .agg(F.count(F.lit(1)).alias("papers"))
+        .select("author_a", "author_b", "papers")
     )
 
 
