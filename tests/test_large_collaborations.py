@@ -2,6 +2,8 @@
 
 from itertools import combinations
 
+import pytest
+
 from papergraph.operators import network
 
 PAPERS = {"p1": range(0, 60), "p2": range(40, 90), "p3": [1, 2], "p4": [7], "p5": [200, 201]}
@@ -25,3 +27,15 @@ def test_pairs_are_counted_where_they_are_formed(spark):
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     above = plan[: plan.index("Generate explode(left")]
     assert "HashAggregate" in above and "Exchange" not in above
+
+
+def test_ranks_over_shared_papers_equal_ranks_over_pairs(spark):
+    authorship = _authorship(spark)
+    pairs = network.coauthor_pairs(authorship)
+    vertices = authorship.selectExpr("author_id as id").distinct()
+    expected = {r.id: r.score for r in network.pagerank(vertices, network.undirected(pairs), rounds=3).collect()}
+    repeats = pairs.where("papers > 1").selectExpr("*", "1 - papers as times")
+    papers = authorship.selectExpr("author_id as member", "paper_id as via")
+    found = {r.id: r.score for r in network.group_pagerank(vertices, papers, network.undirected(repeats, "times"), rounds=3).collect()}
+    assert found == pytest.approx(expected, abs=1e-12) and len(found) == 92
+    assert found["a007"] > 0.15 and found["a200"] == pytest.approx(1)
