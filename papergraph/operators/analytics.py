@@ -306,8 +306,7 @@ def author_publication_summary(
         )
     )
     partners = (
-        coauthor_pairs.select(F.col("author_a").alias("author_id"))
-        .unionAll(coauthor_pairs.select(F.col("author_b").alias("author_id")))
+        coauthor_pairs.select(F.explode(F.array("author_a", "author_b")).alias("author_id"))
         .groupBy("author_id")
         .agg(F.count(F.lit(1)).alias("coauthors"))
     )

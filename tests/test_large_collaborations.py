@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from papergraph.operators import network
+from papergraph.operators import analytics, network
 
 PAPERS = {"p1": range(0, 60), "p2": range(40, 90), "p3": [1, 2], "p4": [7], "p5": [200, 201]}
 
@@ -39,3 +39,12 @@ def test_ranks_over_shared_papers_equal_ranks_over_pairs(spark):
     found = {r.id: r.score for r in network.group_pagerank(vertices, papers, network.undirected(repeats, "times"), rounds=3).collect()}
     assert found == pytest.approx(expected, abs=1e-12) and len(found) == 92
     assert found["a007"] > 0.15 and found["a200"] == pytest.approx(1)
+
+
+def test_summary_forms_pairs_once(spark):
+    authorship = _authorship(spark)
+    authors = authorship.selectExpr("author_id", "author_id as full_name_normalised").distinct()
+    years = authorship.selectExpr("paper_id as id", "2000 as pub_year").distinct()
+    summary = analytics.author_publication_summary(authors, authorship, years, network.coauthor_pairs(authorship))
+    assert summary._jdf.queryExecution().executedPlan().toString().count("Generate explode(left") == 1
+    assert {r.author_id: r.coauthors for r in summary.collect()}["a041"] == 89
