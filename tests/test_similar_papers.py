@@ -2,7 +2,9 @@
 
 from itertools import combinations
 
-from papergraph.operators import analytics
+import numpy as np
+
+from papergraph.operators import analytics, embeddings
 
 
 def test_exploded_concepts_are_not_broadcast(spark):
@@ -13,3 +15,17 @@ def test_exploded_concepts_are_not_broadcast(spark):
     assert {(r.paper_a, r.paper_b): r.shared for r in similar.collect()} == {pair: n for pair, n in shared.items() if n >= 3}
     plan = similar._jdf.queryExecution().optimizedPlan().toString()
     assert "strategy=merge" in plan
+
+
+def test_vectors_are_sent_to_few_blocks(spark):
+    vectors = np.random.default_rng(3).standard_normal((200, 8))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    units = spark.createDataFrame([(f"p{n:03}", v.tolist()) for n, v in enumerate(vectors)], "paper_id string, unit array<double>")
+    # Every vector brings up to two neighbours from each block that it is sent to.
+    assert embeddings.grouped_top_k(units.selectExpr("0 as group", "*"), k=2, block_rows=4).count() <= 200 * 2 * embeddings.SPREAD
+    cosines = vectors @ vectors.T - 2 * np.eye(200)
+    best = {f"p{n:03}": [f"p{m:03}" for m in np.argsort(-row)[:2]] for n, row in enumerate(cosines)}
+    found = {}
+    for row in embeddings.nearest_neighbours(units, k=2, block_rows=4).orderBy("paper_id", "rank").collect():
+        found.setdefault(row.paper_id, []).append(row.neighbor_id)
+    assert found == best
