@@ -88,3 +88,18 @@ def test_concept_communities_settle_on_a_long_path_of_single_links(spark):
     near = {c: [label[b if c == a else a] for a, b, _ in path if c in (a, b)] for c in label}
     assert len(label) == 9
     assert all(label[c] == min(set(n), key=lambda x: (-n.count(x), x)) for c, n in near.items())
+
+
+def test_terms_are_counted_without_holding_a_part_of_the_corpus(spark, capsys):
+    tokens = spark.createDataFrame([("p1", ["b", "a", "b"]), ("p2", []), ("p3", None)], "paper_id string, tokens array<string>")
+    counts = concepts.term_counts(tokens)
+    assert {tuple(r) for r in counts.collect()} == {("p1", "a", 1), ("p1", "b", 2)}
+    counts.explain()
+    plan = capsys.readouterr().out
+    assert "Generate" in plan and "Aggregate" not in plan and "Exchange" not in plan
+
+
+def test_parts_of_papers_grow_in_number_and_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(concepts, "PART_PAPERS", 10)
+    tokens = spark.range(1000).selectExpr("cast(id as string) as paper_id", "array('a') as tokens")
+    assert concepts.dealt_papers(tokens).rdd.getNumPartitions() == 100
