@@ -3,6 +3,7 @@
 from collections import Counter
 
 from compare import data_dir
+from papergraph.operators import reviewers
 from papergraph.plans import jobs
 
 
@@ -36,3 +37,18 @@ def test_reviewers_equal_a_search_over_all_papers(spark):
         want |= {(paper, rank, a, -s, -n) for rank, (s, n, a) in enumerate(best, 1)}
     got = [tuple(r) for r in jobs.suggest_reviewers(spark, folder).collect()]
     assert want and len(got) == len(want) and set(got) == want
+
+
+def test_pairs_of_similar_papers_are_not_shuffled(spark, capsys, monkeypatch):
+    monkeypatch.setattr(reviewers, "BLOCK_PAPERS", 2)
+    # Made-up papers: all share a concept; "b" wrote with "a", who wrote each new paper.
+    authors = spark.createDataFrame([("a", "p1"), ("b", "p1"), ("c", "p2"), ("d", "p2"), ("d", "p3")], "author_id string, paper_id string")
+    known = spark.createDataFrame([("p1", "x"), ("p2", "x"), ("p3", "x"), ("p2", "y")], "paper_id string, concept string")
+    new = spark.createDataFrame([("a", f"n{i}") for i in range(5)], "author_id string, paper_id string")
+    about = spark.createDataFrame([(f"n{i}", "x") for i in range(6)], "paper_id string, concept string")
+    found = reviewers.suggest_reviewers(new, about, authors, known)
+    want = {(f"n{i}", 1, "d", 1, 2) for i in range(6)} | {(f"n{i}", 2, "c", 1, 1) for i in range(5)}
+    want |= {("n5", 2, "a", 1, 1), ("n5", 3, "b", 1, 1), ("n5", 4, "c", 1, 1)}
+    assert {tuple(r) for r in found.collect()} == want
+    found.explain()
+    assert "Join [concept#" not in capsys.readouterr().out
