@@ -90,6 +90,20 @@ def test_concept_communities_settle_on_a_long_path_of_single_links(spark):
     assert all(label[c] == min(set(n), key=lambda x: (-n.count(x), x)) for c, n in near.items())
 
 
+def test_namesakes_on_a_long_chain_of_papers_take_few_rounds(spark):
+    # Made-up papers: "lee" wrote all of them, each with one coauthor of the paper before.
+    rows = [(f"p{i:02}", "Lee", "A", "a lee", "lee") for i in range(48)]
+    rows += [(f"p{i + j:02}", f"C{i}", "B", f"b c{i}", f"c{i}") for i in range(47) for j in (0, 1)]
+    cleaned = spark.createDataFrame([(f"p{i:02}", ["x.A"]) for i in range(48)], "id string, categories array<string>")
+    mined = spark.createDataFrame([], "paper_id string, concept string, tfidf_score double")
+    spark.sparkContext.setJobGroup("long-chain", "namesakes")
+    result = communities.split_namesakes(_pairs(spark, rows), cleaned, mined).collect()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("long-chain")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {r["identities"] for r in result if r["author_id"] == "lee"} == {1}
+    assert len(jobs) < 150
+
+
 def test_terms_are_counted_without_holding_a_part_of_the_corpus(spark, capsys):
     tokens = spark.createDataFrame([("p1", ["b", "a", "b"]), ("p2", []), ("p3", None)], "paper_id string, tokens array<string>")
     counts = concepts.term_counts(tokens)
