@@ -4,7 +4,7 @@ from itertools import combinations
 
 import numpy as np
 
-from papergraph.operators import analytics, embeddings
+from papergraph.operators import analytics, embeddings, similarity
 
 
 def test_exploded_concepts_are_not_broadcast(spark):
@@ -29,3 +29,19 @@ def test_vectors_are_sent_to_few_blocks(spark):
     for row in embeddings.nearest_neighbours(units, k=2, block_rows=4).orderBy("paper_id", "rank").collect():
         found.setdefault(row.paper_id, []).append(row.neighbor_id)
     assert found == best
+
+
+def test_bitmaps_drop_unrelated_candidates_only(spark):
+    rng = np.random.default_rng(5)
+    # Made-up papers in pairs that share 0 to 59 of 60 terms, all in one band with everything else.
+    papers = {}
+    for n in range(60):
+        one = [f"w{t}" for t in rng.choice(2000, 60, replace=False)]
+        papers[f"a{n:02}"], papers[f"b{n:02}"] = one, one[:n] + [f"x{n}-{t}" for t in range(60 - n)]
+    sets = spark.createDataFrame(list(papers.items()), "paper_id string, terms array<string>")
+    keys = similarity.minhash_bands(sets, bands=1).cache()
+    a, b = (keys.selectExpr(f"paper_id AS {x}", f"n_terms AS {x}_n", f"bits AS {x}_bits") for x in "ab")
+    left = {(r.a, r.b) for r in a.crossJoin(b).where("a < b").where(similarity.may_reach(0.6)).select("a", "b").collect()}
+    jaccard = {(x, y): len({*papers[x]} & {*papers[y]}) / len({*papers[x]} | {*papers[y]}) for x, y in combinations(sorted(papers), 2)}
+    assert {pair for pair, j in jaccard.items() if j >= 0.6} <= left
+    assert not {pair for pair, j in jaccard.items() if j < 0.3} & left
