@@ -45,3 +45,19 @@ def test_bitmaps_drop_unrelated_candidates_only(spark):
     jaccard = {(x, y): len({*papers[x]} & {*papers[y]}) / len({*papers[x]} | {*papers[y]}) for x, y in combinations(sorted(papers), 2)}
     assert {pair for pair, j in jaccard.items() if j >= 0.6} <= left
     assert not {pair for pair, j in jaccard.items() if j < 0.3} & left
+
+
+def test_approximate_neighbours_send_vectors_to_few_groups(spark):
+    rng = np.random.default_rng(3)
+    # Made-up vectors around 40 centres.
+    vectors = rng.standard_normal((40, 32)).repeat(50, axis=0) + 0.5 * rng.standard_normal((2000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    units = spark.createDataFrame([(f"p{n:04}", v.tolist()) for n, v in enumerate(vectors)], "paper_id string, unit array<double>")
+    pivots = embeddings.choose_pivots(units, 64, seed=7)
+    assert pivots.shape == (64, 32)
+    assert 1 <= embeddings.probes_for(units, pivots, k=5, recall=0.95, seed=7) <= 16
+    cosines = np.round(vectors @ vectors.T - 2 * np.eye(2000), 6)
+    best = {(f"p{n:04}", f"p{m:04}") for n, row in enumerate(cosines) for m in np.argsort(-row)[:5]}
+    found = [(r.paper_id, r.neighbor_id) for r in embeddings.approximate_neighbours(units, bits=6).collect()]
+    assert len(found) == len({*found}) == 10_000
+    assert len(best & {*found}) >= 9_000
