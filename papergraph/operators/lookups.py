@@ -113,14 +113,18 @@ def related_papers(stored: StoredNeighbours, requests: DataFrame, level: str) ->
     ``level`` is ``"field"`` or ``"subcategory"``; the latter matches on the (field, subcategory)
     pair. Labels are compared exactly and a null label matches nothing. There are few labels, some
     on a large share of all papers, so both sides of the join carry a number that deals each
-    label's papers over several tasks.
+    label's papers over several tasks. Two papers may share several labels; only the least of them
+    links the papers, so no answer comes twice and the answers, which grow with requests times
+    papers, are neither shuffled nor held in memory.
     """
     keys = {"field": ["field"], "subcategory": ["field", "subcategory"]}[level]
+    known = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    all_labels = F.collect_set(F.struct(*keys))
     asked = seeds(requests, "paper").withColumnRenamed("value", "paper_id")
-    labels = asked.join(stored.of("fields_by_paper", asked), "paper_id").select("request_id", "paper_id", *keys).distinct()
-    every = labels.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    others = stored.of("papers_by_field", labels).select(
-        *keys, F.col("paper_id").alias("other_paper_id"), F.pmod(F.xxhash64("paper_id"), F.lit(SPREAD)).cast("int").alias("deal")
-    )
-    found = every.join(others, [*keys, "deal"]).where("other_paper_id != paper_id")
-    return found.select("request_id", "paper_id", "other_paper_id").distinct()
+    labels = asked.join(stored.of("fields_by_paper", asked), "paper_id").where(known)
+    own = labels.groupBy("request_id", "paper_id").agg(all_labels.alias("own"))
+    every = own.select("*", F.explode("own").alias("label"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("deal"))
+    others = stored.of("papers_by_field", labels).where(known).groupBy(F.col("paper_id").alias("other_paper_id")).agg(all_labels.alias("theirs"))
+    dealt = others.select("*", F.explode("theirs").alias("label"), F.pmod(F.xxhash64("other_paper_id"), F.lit(SPREAD)).cast("int").alias("deal"))
+    found = every.join(dealt, ["label", "deal"]).where("other_paper_id != paper_id")
+    return found.where(F.col("label") == F.array_min(F.array_intersect("own", "theirs"))).select("request_id", "paper_id", "other_paper_id")
