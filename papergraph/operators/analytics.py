@@ -29,17 +29,14 @@ def _rank_within(df: DataFrame, part: str, order: list, limit: int) -> DataFrame
 def concept_cooccurrence(paper_concepts: DataFrame) -> DataFrame:
     """``(concept_a, concept_b, papers)``: how many papers have both concepts.
 
-    A paper has at most ``top_n`` concepts, so it contributes a bounded number
-    of pairs however hot its concepts are.
+    Pairs are formed within a paper's list, so each paper brings a pair once and papers needn't be
+    told apart when counting. A paper has at most ``top_n`` concepts, so it contributes a bounded
+    number of pairs however hot its concepts are.
     """
-    left = paper_concepts.select("paper_id", F.col("concept").alias("concept_a"))
-    right = paper_concepts.select("paper_id", F.col("concept").alias("concept_b"))
-    return (
-        left.join(right, on="paper_id")
-        .where(F.col("concept_a") < F.col("concept_b"))
-        .groupBy("concept_a", "concept_b")
-        .agg(F.count_distinct("paper_id").alias("papers"))
-    )
+    listed = paper_concepts.where(F.col("paper_id").isNotNull()).groupBy("paper_id").agg(F.array_sort(F.collect_set("concept")).alias("listed"))
+    first = listed.select("listed", F.posexplode("listed").alias("pos", "concept_a"))
+    pairs = first.select("concept_a", F.explode(F.expr("slice(listed, pos + 2, size(listed))")).alias("concept_b"))
+    return pairs.groupBy("concept_a", "concept_b").agg(F.count(F.lit(1)).alias("papers"))
 
 
 def concept_trends_by_year(paper_concepts: DataFrame, cleaned: DataFrame) -> DataFrame:
