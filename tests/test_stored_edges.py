@@ -23,3 +23,19 @@ def test_rounds_do_not_shuffle_edges(spark):
     join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
     scan = next(i for i in range(join, len(lines)) if "FileScan" in lines[i])
     assert not any("Exchange" in line for line in lines[join:scan])
+
+
+def test_rounds_do_not_sort_stored_edges(spark):
+    """A made-up ring of papers and authors."""
+    edges = spark.range(600).selectExpr("'' AS grp", "CAST(id AS string) AS paper", "CAST(id DIV 2 AS string) AS other")
+    order = spark.conf.get(network.STORED_ORDER)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with network.stored_edges(edges, ("grp", "other")) as (by_other,):
+            plan = by_other.join(network._initial_weights(by_other))._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert spark.conf.get(network.STORED_ORDER) == order
+    join = next(i for i, line in enumerate(plan) if "SortMergeJoin" in line)
+    scan = next(i for i in range(join, len(plan)) if "FileScan" in plan[i])
+    assert not any("Sort " in line for line in plan[join + 1 : scan])
