@@ -29,12 +29,12 @@ BROADCAST_TERMS = 100_000
 PART_PAPERS = 20_000
 
 
-def dealt_papers(tokens: DataFrame) -> DataFrame:
-    """A token table divided by paper into parts of about :data:`PART_PAPERS` papers.
+def dealt_papers(tokens: DataFrame, paper_rows: int = 1) -> DataFrame:
+    """A table with up to ``paper_rows`` rows per paper, divided into parts of about :data:`PART_PAPERS` papers.
 
     Counts the table first, so one that costs much to compute should be stored.
     """
-    parts = max(int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(tokens.count() / PART_PAPERS))
+    parts = max(int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(tokens.count() / (paper_rows * PART_PAPERS)))
     return tokens.repartition(parts, "paper_id")
 
 

@@ -619,7 +619,7 @@ def concept_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Communities of the concept co-occurrence graph by weighted label propagation."""
     mined = cut_lineage(graph_build.paper_concepts(_cleaned(spark, tables_dir)))
     return communities.concept_communities(
-        analytics.concept_cooccurrence(mined), all_concepts=mined.select("concept")
+        analytics.concept_cooccurrence(concepts.dealt_papers(mined, concepts.TOP_N)), all_concepts=mined.select("concept")
     )
 
 

@@ -117,3 +117,10 @@ def test_parts_of_papers_grow_in_number_and_not_in_size(spark, monkeypatch):
     monkeypatch.setattr(concepts, "PART_PAPERS", 10)
     tokens = spark.range(1000).selectExpr("cast(id as string) as paper_id", "array('a') as tokens")
     assert concepts.dealt_papers(tokens).rdd.getNumPartitions() == 100
+    # Ten rows for each of 100 papers.
+    assert concepts.dealt_papers(tokens, 10).rdd.getNumPartitions() == 10
+
+
+def test_term_totals_of_token_lists(spark):
+    tokens = spark.createDataFrame([("p1", ["b", "a", "b"]), ("p2", ["b"]), ("p3", []), ("p4", None)], "paper_id string, tokens array<string>")
+    assert {tuple(r) for r in concepts.token_totals(tokens).collect()} == {("a", 1, 1), ("b", 3, 2)}
